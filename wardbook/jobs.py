@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.plans import clinical, patients, rooms, staff
-from wardbook.schema import Hospital
+from wardbook.operators import integrity as _integrity
+from wardbook.operators import load as _load
+from wardbook.schema import Feeds, Hospital, read_feed
+from wardbook.session import scratch_folder
+from wardbook.sources import feeds as _feeds
+from wardbook.sources import tables as _tables
 
 
 def _db(spark: SparkSession, folder: str) -> Hospital:
@@ -192,3 +197,124 @@ def employee_monthly_workload(spark: SparkSession, folder: str) -> DataFrame:
 
 def readmission_rate_by_doctor(spark: SparkSession, folder: str) -> DataFrame:
     return staff.readmission_rate_by_doctor(_db(spark, folder))
+
+
+# Feeds and loading ---------------------------------------------------------------
+
+
+def _delivery(spark: SparkSession, folder: str) -> Feeds:
+    return Feeds.read(spark, folder)
+
+
+def parse_person_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return _feeds.parse_person_feed(read_feed(spark, folder, "person_feed"))
+
+
+def parse_assignment_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return _feeds.parse_assignment_feed(read_feed(spark, folder, "assignment_feed"))
+
+
+def parse_treatment_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return _feeds.parse_treatment_feed(read_feed(spark, folder, "treatment_feed"))
+
+
+def route_person_records(spark: SparkSession, folder: str) -> DataFrame:
+    return _feeds.route_person_records(read_feed(spark, folder, "person_feed"))
+
+
+def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return _feeds.assign_surrogate_keys(read_feed(spark, folder, "treatment_feed"))
+
+
+def late_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _feeds.late_feed_lines(read_feed(spark, folder, "person_feed"), read_feed(spark, folder, "treatment_feed"))
+
+
+def load_employees(spark: SparkSession, folder: str) -> DataFrame:
+    return _load.DeliveryLoad(_delivery(spark, folder)).employees
+
+
+def load_patients(spark: SparkSession, folder: str) -> DataFrame:
+    return _load.DeliveryLoad(_delivery(spark, folder)).patients
+
+
+def load_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    return _load.DeliveryLoad(_delivery(spark, folder)).admissions
+
+
+def load_emergency_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    return _load.DeliveryLoad(_delivery(spark, folder)).emergency_contacts
+
+
+def load_insurance(spark: SparkSession, folder: str) -> DataFrame:
+    return _load.DeliveryLoad(_delivery(spark, folder)).insurance
+
+
+def load_assigned_doctors(spark: SparkSession, folder: str) -> DataFrame:
+    return _load.DeliveryLoad(_delivery(spark, folder)).assigned_doctors
+
+
+def load_treatments(spark: SparkSession, folder: str) -> DataFrame:
+    return _load.DeliveryLoad(_delivery(spark, folder)).treatments
+
+
+def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return _load.DeliveryLoad(_delivery(spark, folder)).rejects
+
+
+def resolve_lastnames(spark: SparkSession, folder: str) -> DataFrame:
+    return _load.resolve_lastnames(_delivery(spark, folder), _db(spark, folder))
+
+
+def name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return _load.name_conflicts(read_feed(spark, folder, "person_feed"), _db(spark, folder))
+
+
+def full_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the folder's delivery into fresh tables under the session's checkpoint folder."""
+    target = scratch_folder(spark, "full-feed-load")
+    return _load.full_feed_load(_delivery(spark, folder), _db(spark, folder).rooms, target)
+
+
+def export_parquet_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the folder's eight tables to a fresh store under the checkpoint folder and read them back."""
+    return _tables.export_parquet_tables(_db(spark, folder), scratch_folder(spark, "export"))
+
+
+# Integrity -----------------------------------------------------------------------
+def check_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return _integrity.check_keys(_db(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return _integrity.check_foreign_keys(_db(spark, folder))
+
+
+def check_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    return _integrity.check_lengths(_db(spark, folder))
+
+
+def duplicate_stays(spark: SparkSession, folder: str) -> DataFrame:
+    return _integrity.duplicate_stays(_db(spark, folder))
+
+
+def duplicate_treatments(spark: SparkSession, folder: str) -> DataFrame:
+    return _integrity.duplicate_treatments(_db(spark, folder))
+
+
+def overlapping_stays(spark: SparkSession, folder: str) -> DataFrame:
+    return _integrity.overlapping_stays(_db(spark, folder))
+
+
+def treatments_outside_stays(spark: SparkSession, folder: str) -> DataFrame:
+    return _integrity.treatments_outside_stays(_db(spark, folder))
+
+
+def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean and quarantined rows under the checkpoint folder; return the quarantined rows."""
+    target = scratch_folder(spark, "quarantine")
+    clean, reasons = _integrity.quarantine_invalid_rows(_db(spark, folder))
+    for table, df in clean.items():
+        _tables.write_table(df, target + "/clean", table, mode="overwrite")
+    reasons.write.mode("overwrite").parquet(target + "/quarantine")
+    return spark.read.schema("table_name string, key string, reasons string").parquet(target + "/quarantine")

@@ -321,7 +321,7 @@ flagged AS (
 )
 SELECT patient_id, episode_no, arg_min(admit_id, (arrival_date, admit_id)) AS first_admit_id,
   count(*) AS stays, min(arrival_date) AS episode_start,
-  arg_max(discharge_date, (arrival_date, admit_id)) AS episode_end
+  arg_max_null(discharge_date, (arrival_date, admit_id)) AS episode_end
 FROM flagged GROUP BY patient_id, episode_no"""
 
 
