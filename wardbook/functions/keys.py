@@ -11,6 +11,7 @@ frozen if an executor is lost and a stage is recomputed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +26,12 @@ def number_in_order(df: DataFrame, order: list[str], id_col: str, start: int = 1
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(max(1, n), *order).sortWithinPartitions(*order)
+    # Sampling the range bounds and writing the checkpoint both read the input;
+    # keep it for the duration so the upstream plan runs once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = source.repartitionByRange(max(1, n), *order).sortWithinPartitions(*order)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    source.unpersist()
     part = F.shiftright(F.col("_mid"), _POS_BITS)
     pos = F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,9 +66,16 @@ def _next_id(df: DataFrame | None, id_col: str) -> int:
 class DeliveryLoad:
     """All tables and rejects of one delivery, each computed once and on demand."""
 
-    def __init__(self, feeds: Feeds, stored: Hospital | None = None):
+    def __init__(self, feeds: Feeds, stored: Hospital | None = None,
+                 people: tuple[DataFrame, DataFrame] | None = None,
+                 known_treatments: DataFrame | None = None):
+        """``people`` optionally supplies ready (patient_index, employee_index) frames, and
+        ``known_treatments`` facts already loaded, so that stream micro-batches reuse both."""
         self.feeds = feeds
         self.stored = stored
+        self.known_treatments = known_treatments
+        if people is not None:
+            self.__dict__["patient_index"], self.__dict__["employee_index"] = people
 
     def _stored(self, name: str) -> DataFrame | None:
         return None if self.stored is None else self.stored.table(name)
@@ -75,7 +83,8 @@ class DeliveryLoad:
     # Person feed -------------------------------------------------------------------
     @cached_property
     def person(self) -> DataFrame:
-        return parse_person_feed(self.feeds.person)
+        """Parsed person feed, kept for the five tables and the rejects that read it."""
+        return parse_person_feed(self.feeds.person).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def _staff_winners(self) -> DataFrame:
@@ -231,7 +240,7 @@ class DeliveryLoad:
         fact = ["patient_id", "employee_id", "treatment_type", "treatment_name", "treated_at"]
         ok = lines.filter(F.col("_pre").isNull())
         firsts = first_in_feed_order(ok, fact, [])
-        stored = self._stored("treatments")
+        stored = self.known_treatments if self.known_treatments is not None else self._stored("treatments")
         if stored is not None:
             known = stored.select("patient_id", "employee_id",
                                   F.upper(strip_ctl("treatment_type")).alias("treatment_type"),
@@ -246,7 +255,8 @@ class DeliveryLoad:
     def treatments(self) -> DataFrame:
         """Accepted treatment facts numbered in feed order."""
         accepted = self._treatment_verdicts.filter(F.col("reason").isNull())
-        start = _next_id(self._stored("treatments"), "treatment_id")
+        known = self.known_treatments if self.known_treatments is not None else self._stored("treatments")
+        start = _next_id(known, "treatment_id")
         numbered = number_in_order(accepted.select(*_POS, "patient_id", "employee_id", "treatment_name",
                                                    "treatment_type", "treated_at"), _POS, "treatment_id", start)
         return numbered.select("treatment_id", "patient_id", "employee_id", "treatment_name", "treatment_type",
@@ -358,15 +368,15 @@ def incremental_load(feeds: Feeds, store: str) -> DataFrame:
     create_tables(spark, store)
     snapshot = read_store(spark, store)
     load = DeliveryLoad(feeds, snapshot)
-    rejects = load.rejects.checkpoint(eager=True)
     added = []
     for name, df in load.tables().items():
-        new_rows = df.checkpoint(eager=True)
-        n = new_rows.count()
+        # Numbered tables already rest on a checkpoint; the rest are
+        # deterministic functions of the snapshot, so a recount is exact.
+        n = df.count()
         if n:
-            write_table(new_rows, store, name, mode="append")
+            write_table(df, store, name, mode="append")
         added.append((name, n))
-    rejects.write.mode("overwrite").parquet(table_path(store, "rejects"))
+    load.rejects.write.mode("overwrite").parquet(table_path(store, "rejects"))
     return spark.createDataFrame(added, "table_name string, n_added bigint")
 
 
@@ -493,3 +503,94 @@ UNION ALL SELECT 'assigned_doctors', count(*) FROM (SELECT DISTINCT patient_id,
 UNION ALL SELECT 'treatments', count(*) FROM treatments
 UNION ALL SELECT 'rooms', count(*) FROM rooms
 UNION ALL SELECT 'rejects', count(*) FROM rejects WHERE reason IS NOT NULL"""
+
+
+def _incremental_ctes() -> str:
+    from wardbook.functions.sqltext import name_key_sql, trim_sql
+    from wardbook.sources.feeds import PARSE_ASSIGNMENT_FEED_SQL, PARSE_PERSON_FEED_SQL, PARSE_TREATMENT_FEED_SQL
+
+    def nk(x: str) -> str:
+        return name_key_sql(x)
+
+    return f"""WITH pf AS ({PARSE_PERSON_FEED_SQL}),
+semp AS (SELECT DISTINCT employee_id, {nk('lastname')} AS k FROM employees WHERE employee_id IS NOT NULL AND lastname IS NOT NULL),
+staff AS (SELECT *, {nk('lastname')} AS k FROM pf WHERE problem IS NULL AND tag IN ('D', 'N', 'T', 'A')),
+emp_lines AS (
+  SELECT * FROM staff QUALIFY row_number() OVER (PARTITION BY k ORDER BY feed_file, line_no) = 1
+),
+new_emp AS (
+  SELECT (SELECT coalesce(max(employee_id), 0) FROM employees) + row_number() OVER (ORDER BY feed_file, line_no)
+    AS employee_id, k, feed_file, line_no
+  FROM emp_lines WHERE k NOT IN (SELECT k FROM semp)
+),
+emp_idx AS (SELECT k, min(employee_id) AS employee_id FROM (
+  SELECT k, employee_id FROM new_emp UNION ALL SELECT k, employee_id FROM semp) GROUP BY k),
+stays AS (
+  SELECT pf.*, {nk('pf.lastname')} AS k, e.employee_id FROM pf
+  LEFT JOIN emp_idx e ON e.k = {nk('pf.doctor_lastname')}
+  WHERE pf.problem IS NULL AND pf.tag = 'P'
+),
+spat AS (
+  SELECT patient_id, {nk('lastname')} AS k, {trim_sql('firstname')} AS firstname FROM patients
+  WHERE patient_id IS NOT NULL AND lastname IS NOT NULL
+),
+pat_lines AS (
+  SELECT * FROM stays WHERE employee_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY k ORDER BY feed_file, line_no) = 1
+),
+new_pat AS (
+  SELECT (SELECT coalesce(max(patient_id), 0) FROM patients) + row_number() OVER (ORDER BY feed_file, line_no)
+    AS patient_id, k, firstname
+  FROM pat_lines WHERE k NOT IN (SELECT k FROM spat)
+),
+pat_idx AS (
+  SELECT k, min(patient_id) AS patient_id, arg_min(firstname, patient_id) AS firstname FROM (
+    SELECT patient_id, k, firstname FROM new_pat UNION ALL SELECT patient_id, k, firstname FROM spat) GROUP BY k
+),
+verd AS (
+  SELECT s.*, p.patient_id,
+    CASE WHEN s.employee_id IS NULL THEN 'unknown_employee'
+         WHEN lower(s.firstname) <> lower(p.firstname) THEN 'name_conflict' END AS pre
+  FROM stays s LEFT JOIN pat_idx p USING (k)
+),
+acc AS (
+  SELECT * FROM verd v WHERE pre IS NULL
+    AND NOT EXISTS (SELECT 1 FROM admissions a WHERE a.patient_id = v.patient_id AND a.arrival_date = v.arrival_date)
+  QUALIFY row_number() OVER (PARTITION BY patient_id, arrival_date ORDER BY feed_file, line_no) = 1
+),
+af AS ({PARSE_ASSIGNMENT_FEED_SQL}),
+ar AS (
+  SELECT a.*, p.patient_id, e.employee_id,
+    CASE WHEN a.problem IS NOT NULL THEN a.problem WHEN p.patient_id IS NULL THEN 'unknown_patient'
+         WHEN e.employee_id IS NULL THEN 'unknown_employee' END AS pre
+  FROM af a LEFT JOIN pat_idx p ON p.k = {nk('a.patient_lastname')}
+  LEFT JOIN emp_idx e ON e.k = {nk('a.doctor_lastname')}
+),
+new_pairs AS (
+  SELECT DISTINCT patient_id, employee_id FROM ar r WHERE pre IS NULL
+    AND NOT EXISTS (SELECT 1 FROM assigned_doctors d WHERE d.patient_id = r.patient_id AND d.employee_id = r.employee_id)
+),
+tf AS ({PARSE_TREATMENT_FEED_SQL}),
+tr AS (
+  SELECT t.*, p.patient_id, e.employee_id,
+    CASE WHEN t.problem IS NOT NULL THEN t.problem WHEN p.patient_id IS NULL THEN 'unknown_patient'
+         WHEN e.employee_id IS NULL THEN 'unknown_employee' END AS pre
+  FROM tf t LEFT JOIN pat_idx p ON p.k = {nk('t.patient_lastname')}
+  LEFT JOIN emp_idx e ON e.k = {nk('t.employee_lastname')}
+),
+new_facts AS (
+  SELECT DISTINCT patient_id, employee_id, treatment_type, treatment_name, treated_at FROM tr r WHERE pre IS NULL
+    AND NOT EXISTS (SELECT 1 FROM treatments s WHERE s.patient_id = r.patient_id AND s.employee_id = r.employee_id
+      AND upper({trim_sql('s.treatment_type')}) = r.treatment_type AND {trim_sql('s.treatment_name')} = r.treatment_name
+      AND s.treated_at = r.treated_at)
+)"""
+
+
+INCREMENTAL_LOAD_SQL = _incremental_ctes() + """
+SELECT 'employees' AS table_name, count(*) AS n_added FROM new_emp
+UNION ALL SELECT 'patients', count(*) FROM new_pat
+UNION ALL SELECT 'emergency_contacts', count(*) FROM new_pat
+UNION ALL SELECT 'insurance', count(*) FROM new_pat
+UNION ALL SELECT 'admissions', count(*) FROM acc
+UNION ALL SELECT 'assigned_doctors', count(*) FROM new_pairs
+UNION ALL SELECT 'treatments', count(*) FROM new_facts"""
