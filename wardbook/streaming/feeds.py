@@ -116,16 +116,17 @@ def streaming_room_occupancy(spark: SparkSession, landing: str, rooms_sink: str,
     return spark.read.schema("room_number bigint, open_stays bigint, latest_arrival timestamp_ntz").parquet(rooms_sink)
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _as_instant(ntz: str) -> F.Column:
     """A zone-free time as the instant with the same UTC wall clock (independent of the session zone)."""
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", _EPOCH, F.col(ntz)))
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch(), F.col(ntz)))
 
 
 def _as_wall_clock(instant: F.Column) -> F.Column:
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), _EPOCH)
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), _epoch())
 
 
 def windowed_treatment_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
