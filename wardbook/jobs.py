@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.plans import clinical, patients, rooms, staff
+from wardbook.operators import approx as _approx
+from wardbook.operators import households as _households
+from wardbook.operators import risk as _risk
 from wardbook.operators import integrity as _integrity
 from wardbook.operators import load as _load
 from wardbook.schema import Feeds, Hospital, read_feed
@@ -318,3 +321,26 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
         _tables.write_table(df, target + "/clean", table, mode="overwrite")
     reasons.write.mode("overwrite").parquet(target + "/quarantine")
     return spark.read.schema("table_name string, key string, reasons string").parquet(target + "/quarantine")
+
+
+# Sketches, graphs and models -----------------------------------------------------
+
+
+def approx_distinct_patients_per_employee(spark: SparkSession, folder: str) -> DataFrame:
+    return _approx.approx_distinct_patients_per_employee(_db(spark, folder))
+
+
+def approx_treatment_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    return _approx.approx_treatment_heavy_hitters(_db(spark, folder))
+
+
+def approx_length_of_stay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return _approx.approx_length_of_stay_quantiles(_db(spark, folder))
+
+
+def shared_contact_households(spark: SparkSession, folder: str) -> DataFrame:
+    return _households.shared_contact_households(_db(spark, folder))
+
+
+def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _risk.readmission_risk_model(_db(spark, folder))
