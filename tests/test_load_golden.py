@@ -95,21 +95,21 @@ def test_loader_agrees_with_sql_on_invented_feeds(spark, delivery, scratch):
         assert same_multiset(rows_of(df), expected)
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 13])
-def test_numbering_does_not_depend_on_partitioning(spark, partitions):
+@pytest.mark.parametrize("partitions,bucket_rows", [(1, 1000), (3, 7), (13, 1)])
+def test_numbering_does_not_depend_on_partitioning(spark, partitions, bucket_rows):
     rows = [(f"site{n % 5:03d}/treat_2031010{n % 3}.txt", n, f"line {n}") for n in range(1, 400)]
-    df = spark.createDataFrame(rows, FEED_SCHEMA).repartition(7)
-    got = number_in_order(df, ["feed_file", "line_no"], "seq", partitions=partitions)
+    df = spark.createDataFrame(rows, FEED_SCHEMA).repartition(partitions)
+    got = number_in_order(df, ["feed_file", "line_no"], "seq", bucket_rows=bucket_rows)
     expected = sorted(rows, key=lambda r: (r[0], r[1]))
     assert [(r.feed_file, r.line_no) for r in got.orderBy("seq").collect()] == [(r[0], r[1]) for r in expected]
     assert [r.seq for r in got.orderBy("seq").collect()] == list(range(1, len(rows) + 1))
 
 
 def test_hot_feed_file_is_spread_over_tasks(spark):
-    """One file holding most lines still numbers correctly when split across many range partitions."""
+    """One file holding most lines still numbers correctly when cut into many buckets."""
     rows = [("site000/treat_20310101.txt", n, "x") for n in range(1, 3000)] + [("site001/a.txt", 1, "y")]
     df = spark.createDataFrame(rows, FEED_SCHEMA)
-    got = number_in_order(df, ["feed_file", "line_no"], "seq", partitions=8)
+    got = number_in_order(df, ["feed_file", "line_no"], "seq", bucket_rows=100)
     per_line = {(r.feed_file, r.line_no): r.seq for r in got.collect()}
     assert per_line[("site000/treat_20310101.txt", 2999)] == 2999
     assert per_line[("site001/a.txt", 1)] == 3000

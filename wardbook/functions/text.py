@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020 (controls and space) are trimmed from both ends of
 # every feed field and every name or diagnosis that is grouped or compared.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CHARACTERS = "".join(chr(c) for c in range(0x21))
 
 # A feed time: four-digit year, one- or two-digit month and day, two-digit hour
 # and minute, separated by '-', ' ' and ':'. No zone, no seconds.
@@ -28,8 +28,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ctl(c: Column | str) -> Column:
-    """Trim characters U+0000 to U+0020 from both ends (Spark's trim keeps tabs and CR)."""
-    return F.regexp_replace(_col(c), _EDGE_CONTROLS, "")
+    """Trim characters U+0000 to U+0020 from both ends (Spark's plain trim keeps tabs and CR)."""
+    return F.btrim(_col(c), F.lit(EDGE_CHARACTERS))
 
 
 def name_key(c: Column | str) -> Column:
@@ -45,16 +45,24 @@ def is_blank(c: Column | str) -> Column:
     return strip_ctl(c) == F.lit("")
 
 
-def parse_feed_time(c: Column | str) -> Column:
-    """Parse ``yyyy-M-d HH:mm`` into timestamp_ntz; anything else, or an impossible date, is null.
+def feed_time_parts(c: Column | str) -> Column:
+    """Year, month, day, hour and minute of a ``yyyy-M-d HH:mm`` text as an array; null if it does not match."""
+    s = _col(c)
+    return F.when(s.rlike(FEED_TIME_PATTERN), F.split(s, "[- :]"))
+
+
+def time_from_parts(parts: Column | str) -> Column:
+    """timestamp_ntz from :func:`feed_time_parts`; an impossible date gives null, never an error.
 
-    Fields are extracted by pattern and assembled with try_make_timestamp_ntz, so
-    the result never depends on the session time zone and never raises.
+    Assembled with try_make_timestamp_ntz, so the session time zone plays no part.
     """
-    s = _col(c)
-    part = [F.regexp_extract(s, FEED_TIME_PATTERN, i).cast("int") for i in range(1, 6)]
-    ts = F.call_function("try_make_timestamp_ntz", *part, F.lit(0))
-    return F.when(s.rlike(FEED_TIME_PATTERN), ts)
+    p = _col(parts)
+    return F.call_function("try_make_timestamp_ntz", *[F.get(p, i).cast("int") for i in range(5)], F.lit(0))
+
+
+def parse_feed_time(c: Column | str) -> Column:
+    """Parse ``yyyy-M-d HH:mm`` into timestamp_ntz in one expression (for single use)."""
+    return time_from_parts(feed_time_parts(c))
 
 
 def parse_integer(c: Column | str) -> Column:

@@ -19,13 +19,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.keys import number_in_order
 from wardbook.functions.text import name_key, strip_ctl
 from wardbook.schema import Feeds, Hospital
+from wardbook.session import checkpoint_root
 from wardbook.sources.feeds import (
     STAFF_CATEGORIES, STAY_TAG, parse_assignment_feed, parse_person_feed, parse_treatment_feed,
 )
@@ -55,6 +55,17 @@ def _category(tag: Column) -> Column:
     return out
 
 
+def _stage(df: DataFrame) -> DataFrame:
+    """Materialise a loaded table in the session's checkpoint folder.
+
+    Several later tables and the rejects read each staged frame; cutting the
+    lineage here keeps their plans short, computes the frame once, and lets a
+    job resume from this stage after a lost executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _next_id(df: DataFrame | None, id_col: str) -> int:
     """One above the largest stored id (1 for an empty or absent table): a single scalar."""
     if df is None:
@@ -83,8 +94,8 @@ class DeliveryLoad:
     # Person feed -------------------------------------------------------------------
     @cached_property
     def person(self) -> DataFrame:
-        """Parsed person feed, kept for the five tables and the rejects that read it."""
-        return parse_person_feed(self.feeds.person).persist(StorageLevel.MEMORY_AND_DISK)
+        """Parsed person feed, materialised once for the five tables and the rejects that read it."""
+        return _stage(parse_person_feed(self.feeds.person))
 
     @cached_property
     def _staff_winners(self) -> DataFrame:
@@ -101,8 +112,8 @@ class DeliveryLoad:
         """New employees: the first valid staff line per person, numbered in feed order."""
         start = _next_id(self._stored("employees"), "employee_id")
         numbered = number_in_order(self._staff_winners, _POS, "employee_id", start)
-        return numbered.select("employee_id", "firstname", "lastname",
-                               _category(F.col("tag")).alias("category"))
+        return _stage(numbered.select("employee_id", "firstname", "lastname",
+                                      _category(F.col("tag")).alias("category")))
 
     @cached_property
     def employee_index(self) -> DataFrame:
@@ -119,7 +130,7 @@ class DeliveryLoad:
                  .withColumn("_key", name_key("lastname"))
                  .withColumn("_doc", name_key("doctor_lastname")))
         doctors = self.employee_index.select(F.col("_key").alias("_doc"), F.col("employee_id"))
-        return stays.join(doctors, "_doc", "left")
+        return _stage(stays.join(doctors, "_doc", "left"))
 
     @cached_property
     def _new_patient_lines(self) -> DataFrame:
@@ -137,9 +148,9 @@ class DeliveryLoad:
         con = _next_id(self._stored("emergency_contacts"), "emergency_contact_id")
         if stored is None:
             ins = con = pid
-        return (rank.withColumn("patient_id", F.col("_rank") + pid)
-                .withColumn("insurance_id", F.col("_rank") + ins)
-                .withColumn("emergency_contact_id", F.col("_rank") + con))
+        return _stage(rank.withColumn("patient_id", F.col("_rank") + pid)
+                      .withColumn("insurance_id", F.col("_rank") + ins)
+                      .withColumn("emergency_contact_id", F.col("_rank") + con))
 
     @cached_property
     def patients(self) -> DataFrame:
@@ -179,9 +190,9 @@ class DeliveryLoad:
             firsts = firsts.join(stored.select("patient_id", "arrival_date"), ["patient_id", "arrival_date"],
                                  "left_anti")
         firsts = firsts.select(*_POS).withColumn("_first", F.lit(True))
-        return (lines.join(firsts, _POS, "left")
-                .withColumn("reason", F.coalesce(
-                    F.col("_pre"), F.when(F.col("_first").isNull(), F.lit("duplicate")))))
+        return _stage(lines.join(firsts, _POS, "left")
+                      .withColumn("reason", F.coalesce(
+                          F.col("_pre"), F.when(F.col("_first").isNull(), F.lit("duplicate")))))
 
     @cached_property
     def admissions(self) -> DataFrame:
@@ -191,8 +202,8 @@ class DeliveryLoad:
         numbered = number_in_order(accepted.select(*_POS, "patient_id", "initial_diagnosis", "arrival_date",
                                                    "discharge_date", "room_number", "employee_id"),
                                    _POS, "admit_id", start)
-        return numbered.select("admit_id", "patient_id", "initial_diagnosis", "arrival_date", "discharge_date",
-                               "room_number", "employee_id")
+        return _stage(numbered.select("admit_id", "patient_id", "initial_diagnosis", "arrival_date",
+                                      "discharge_date", "room_number", "employee_id"))
 
     @cached_property
     def _person_verdicts(self) -> DataFrame:
@@ -225,9 +236,9 @@ class DeliveryLoad:
             firsts = firsts.join(stored.select("patient_id", "employee_id"), ["patient_id", "employee_id"],
                                  "left_anti")
         firsts = firsts.select(*_POS).withColumn("_first", F.lit(True))
-        return (lines.join(firsts, _POS, "left")
-                .withColumn("reason", F.coalesce(F.col("_pre"),
-                                                 F.when(F.col("_first").isNull(), F.lit("duplicate")))))
+        return _stage(lines.join(firsts, _POS, "left")
+                      .withColumn("reason", F.coalesce(F.col("_pre"),
+                                                       F.when(F.col("_first").isNull(), F.lit("duplicate")))))
 
     @cached_property
     def assigned_doctors(self) -> DataFrame:
@@ -247,9 +258,9 @@ class DeliveryLoad:
                                   strip_ctl("treatment_name").alias("treatment_name"), "treated_at")
             firsts = firsts.join(known, fact, "left_anti")
         firsts = firsts.select(*_POS).withColumn("_first", F.lit(True))
-        return (lines.join(firsts, _POS, "left")
-                .withColumn("reason", F.coalesce(F.col("_pre"),
-                                                 F.when(F.col("_first").isNull(), F.lit("duplicate")))))
+        return _stage(lines.join(firsts, _POS, "left")
+                      .withColumn("reason", F.coalesce(F.col("_pre"),
+                                                       F.when(F.col("_first").isNull(), F.lit("duplicate")))))
 
     @cached_property
     def treatments(self) -> DataFrame:
@@ -259,8 +270,8 @@ class DeliveryLoad:
         start = _next_id(known, "treatment_id")
         numbered = number_in_order(accepted.select(*_POS, "patient_id", "employee_id", "treatment_name",
                                                    "treatment_type", "treated_at"), _POS, "treatment_id", start)
-        return numbered.select("treatment_id", "patient_id", "employee_id", "treatment_name", "treatment_type",
-                               "treated_at")
+        return _stage(numbered.select("treatment_id", "patient_id", "employee_id", "treatment_name",
+                                      "treatment_type", "treated_at"))
 
     # Rejects -----------------------------------------------------------------------
     @cached_property
@@ -370,8 +381,8 @@ def incremental_load(feeds: Feeds, store: str) -> DataFrame:
     load = DeliveryLoad(feeds, snapshot)
     added = []
     for name, df in load.tables().items():
-        # Numbered tables already rest on a checkpoint; the rest are
-        # deterministic functions of the snapshot, so a recount is exact.
+        # Every table is a deterministic function of the snapshot and the
+        # delivery, so counting and then writing see the same rows.
         n = df.count()
         if n:
             write_table(df, store, name, mode="append")

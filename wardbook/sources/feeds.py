@@ -9,12 +9,12 @@ not dropped but carries the first problem found, so rejects can be reported.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.keys import number_in_order
 from wardbook.functions.text import (
-    MAX_FIELD_LENGTH, is_blank, parse_feed_time, parse_integer, strip_ctl,
+    MAX_FIELD_LENGTH, feed_time_parts, is_blank, parse_integer, strip_ctl, time_from_parts,
 )
 
 # Staff tags of the person feed and the job category each stands for.
@@ -32,36 +32,43 @@ PERSON_COLUMNS = ["feed_file", "line_no", "tag", "firstname", "lastname", "room_
 def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
     """Read delivery text files into positioned lines (feed_file, line_no, line).
 
-    Line numbers are positions within each file. A large file is split across
-    tasks, so positions come from range partitioning on (file, byte offset of
-    the split) plus each row's place in its split, not from a per-file window.
-    Mixed LF and CRLF endings are accepted; a trailing CR is stripped later
-    with the other edge controls.
+    Line numbers are positions within each file. A large file is read as
+    several splits; each line is ranked by its place in its split and the
+    splits of a file are ordered by byte offset, so no per-file window over
+    whole files is needed. Mixed LF and CRLF endings are accepted; a trailing
+    CR is removed later with the other edge controls.
     """
     raw = (spark.read.format("text").load(path)
            .select(F.col("_metadata.file_path").alias("feed_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_row"),
                    F.col("value").alias("line")))
-    numbered = number_in_order(raw, ["feed_file", "_block", "_row"], "_seq")
-    first = numbered.groupBy("feed_file").agg(F.min("_seq").alias("_first"))
-    return (numbered.join(first, "feed_file")
-            .select("feed_file", (F.col("_seq") - F.col("_first") + 1).alias("line_no"), "line"))
+    split_rank = F.row_number().over(Window.partitionBy("feed_file", "_block").orderBy("_row"))
+    ranked = raw.withColumn("_in_split", split_rank)
+    splits = ranked.groupBy("feed_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("feed_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("feed_file", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    return (ranked.join(offsets, ["feed_file", "_block"])
+            .select("feed_file", (F.col("_off") + F.col("_in_split")).cast("long").alias("line_no"), "line"))
 
 
-def _fields(line: Column | str = "line") -> Column:
-    return F.split(F.col(line) if isinstance(line, str) else line, ",", -1)
+def _split_fields(feed: DataFrame, count: int) -> DataFrame:
+    """Non-blank lines with the field count ``_n`` and trimmed fields ``_f0`` .. ``_f{count-1}``.
 
-
-def _field(i: int) -> Column:
-    return strip_ctl(F.get(F.col("_parts"), i))
+    Each later step reads these columns by name, so every field is split and
+    trimmed once per line however often the validation rules look at it.
+    """
+    parts = non_blank(feed).select("feed_file", "line_no", F.split("line", ",", -1).alias("_parts"))
+    return parts.select("feed_file", "line_no", F.size("_parts").alias("_n"),
+                        *[strip_ctl(F.get(F.col("_parts"), i)).alias(f"_f{i}") for i in range(count)])
 
 
-def _present(c: Column) -> Column:
+def _present(c: Column | str) -> Column:
+    c = F.col(c) if isinstance(c, str) else c
     return F.coalesce(c != F.lit(""), F.lit(False))
 
 
-def _any_too_long(cols: list[Column]) -> Column:
+def _any_too_long(cols: list[str]) -> Column:
     flags = [F.coalesce(F.length(c) > MAX_FIELD_LENGTH, F.lit(False)) for c in cols]
     out = flags[0]
     for f in flags[1:]:
@@ -83,77 +90,74 @@ def parse_person_feed(feed: DataFrame) -> DataFrame:
     discharge not before arrival. ``problem`` is null for a valid line, else
     the first of unknown_tag, malformed, too_long.
     """
-    lines = non_blank(feed).withColumn("_parts", _fields())
-    n = F.size("_parts")
-    tag = _field(0)
-    f = {i: _field(i) for i in range(STAY_FIELDS)}
-    is_staff = tag.isin(*STAFF_CATEGORIES)
-    is_stay = tag == F.lit(STAY_TAG)
-    room = parse_integer(f[3])
-    arrival = parse_feed_time(f[10])
-    open_stay = f[11] == F.lit("null")
-    discharge = parse_feed_time(f[11])
-    stay_ok = ((n == STAY_FIELDS) & room.isNotNull() & arrival.isNotNull()
-               & (open_stay | (discharge.isNotNull() & (discharge >= arrival))))
-    staff_ok = _present(f[1]) & _present(f[2])
-    long_stay = _any_too_long([f[i] for i in range(STAY_FIELDS)])
-    long_staff = _any_too_long([f[1], f[2]])
-    problem = (F.when(~is_staff & ~is_stay, F.lit("unknown_tag"))
-               .when(is_staff & ~staff_ok, F.lit("malformed"))
-               .when(is_stay & ~F.coalesce(stay_ok, F.lit(False)), F.lit("malformed"))
-               .when(is_staff & long_staff, F.lit("too_long"))
-               .when(is_stay & long_stay, F.lit("too_long")))
-
-    def stay_only(c: Column) -> Column:
-        return F.when(~is_staff, c)
-
-    return lines.select(
-        "feed_file", "line_no", tag.alias("tag"), f[1].alias("firstname"), f[2].alias("lastname"),
-        stay_only(room).alias("room_number"), stay_only(f[4]).alias("contact_name"),
-        stay_only(f[5]).alias("contact_phone"), stay_only(f[6]).alias("insurance_policy"),
-        stay_only(f[7]).alias("insurance_company"), stay_only(f[8]).alias("doctor_lastname"),
-        stay_only(f[9]).alias("initial_diagnosis"), stay_only(arrival).alias("arrival_date"),
-        stay_only(F.when(~open_stay, discharge)).alias("discharge_date"), problem.alias("problem"))
+    fields = _split_fields(feed, STAY_FIELDS)
+    staged = fields.select(
+        "*", F.col("_f0").isin(*STAFF_CATEGORIES).alias("_staff"), (F.col("_f0") == F.lit(STAY_TAG)).alias("_stay"),
+        parse_integer("_f3").alias("_room"), feed_time_parts("_f10").alias("_ap"), feed_time_parts("_f11").alias("_dp"),
+        (F.col("_f11") == F.lit("null")).alias("_open"))
+    typed = staged.select("*", time_from_parts("_ap").alias("_arr"), time_from_parts("_dp").alias("_dis"))
+    stay_ok = F.coalesce(
+        (F.col("_n") == STAY_FIELDS) & F.col("_room").isNotNull() & F.col("_arr").isNotNull()
+        & (F.col("_open") | (F.col("_dis") >= F.col("_arr"))), F.lit(False))
+    staff_ok = _present("_f1") & _present("_f2")
+    problem = (F.when(~F.col("_staff") & ~F.col("_stay"), F.lit("unknown_tag"))
+               .when(F.col("_staff") & ~staff_ok, F.lit("malformed"))
+               .when(F.col("_stay") & ~stay_ok, F.lit("malformed"))
+               .when(F.col("_staff") & _any_too_long(["_f1", "_f2"]), F.lit("too_long"))
+               .when(F.col("_stay") & _any_too_long([f"_f{i}" for i in range(STAY_FIELDS)]), F.lit("too_long")))
+
+    def stay_only(c: str) -> Column:
+        return F.when(~F.col("_staff"), F.col(c))
+
+    return typed.select(
+        "feed_file", "line_no", F.col("_f0").alias("tag"), F.col("_f1").alias("firstname"),
+        F.col("_f2").alias("lastname"), stay_only("_room").alias("room_number"),
+        stay_only("_f4").alias("contact_name"), stay_only("_f5").alias("contact_phone"),
+        stay_only("_f6").alias("insurance_policy"), stay_only("_f7").alias("insurance_company"),
+        stay_only("_f8").alias("doctor_lastname"), stay_only("_f9").alias("initial_diagnosis"),
+        stay_only("_arr").alias("arrival_date"),
+        F.when(~F.col("_staff") & ~F.col("_open"), F.col("_dis")).alias("discharge_date"),
+        problem.alias("problem"))
 
 
 def route_person_records(feed: DataFrame) -> DataFrame:
     """Label each non-blank person feed line as a patient stay, a staff record or unknown."""
-    tag = strip_ctl(F.substring_index(F.col("line"), ",", 1))
+    tagged = non_blank(feed).select("feed_file", "line_no",
+                                    strip_ctl(F.substring_index(F.col("line"), ",", 1)).alias("_tag"))
+    tag = F.col("_tag")
     category = F.lit(None).cast("string")
     for code, name in STAFF_CATEGORIES.items():
         category = F.when(tag == F.lit(code), F.lit(name)).otherwise(category)
     kind = (F.when(tag == F.lit(STAY_TAG), F.lit("patient"))
             .when(tag.isin(*STAFF_CATEGORIES), F.lit("staff"))
             .otherwise(F.lit("unknown")))
-    return non_blank(feed).select("feed_file", "line_no", kind.alias("record_kind"), category.alias("category"))
+    return tagged.select("feed_file", "line_no", kind.alias("record_kind"), category.alias("category"))
 
 
 def parse_assignment_feed(feed: DataFrame) -> DataFrame:
     """Trimmed (patient last name, doctor last name) pairs with position and verdict."""
-    lines = non_blank(feed).withColumn("_parts", _fields())
-    n = F.size("_parts")
-    patient, doctor = _field(0), _field(1)
-    well_formed = (n == 2) & _present(patient) & _present(doctor)
+    fields = _split_fields(feed, 2)
+    well_formed = (F.col("_n") == 2) & _present("_f0") & _present("_f1")
     problem = (F.when(~well_formed, F.lit("malformed"))
-               .when(_any_too_long([patient, doctor]), F.lit("too_long")))
-    return lines.select("feed_file", "line_no", patient.alias("patient_lastname"),
-                        doctor.alias("doctor_lastname"), problem.alias("problem"))
+               .when(_any_too_long(["_f0", "_f1"]), F.lit("too_long")))
+    return fields.select("feed_file", "line_no", F.col("_f0").alias("patient_lastname"),
+                         F.col("_f1").alias("doctor_lastname"), problem.alias("problem"))
 
 
 def parse_treatment_feed(feed: DataFrame) -> DataFrame:
     """Typed (patient, employee, type, name, time) treatment fields with position and verdict."""
-    lines = non_blank(feed).withColumn("_parts", _fields())
-    n = F.size("_parts")
-    patient, employee, name = _field(0), _field(1), _field(3)
-    ttype = F.upper(_field(2))
-    at = parse_feed_time(_field(4))
-    well_formed = ((n == TREATMENT_FIELDS) & _present(patient) & _present(employee) & _present(name)
-                   & ttype.isin(*TREATMENT_TYPES) & at.isNotNull())
-    problem = (F.when(~F.coalesce(well_formed, F.lit(False)), F.lit("malformed"))
-               .when(_any_too_long([patient, employee, ttype, name, _field(4)]), F.lit("too_long")))
-    return lines.select("feed_file", "line_no", patient.alias("patient_lastname"),
-                        employee.alias("employee_lastname"), ttype.alias("treatment_type"),
-                        name.alias("treatment_name"), at.alias("treated_at"), problem.alias("problem"))
+    fields = _split_fields(feed, TREATMENT_FIELDS)
+    staged = fields.select("*", F.upper("_f2").alias("_type"), feed_time_parts("_f4").alias("_tp"))
+    typed = staged.select("*", time_from_parts("_tp").alias("_at"))
+    well_formed = F.coalesce(
+        (F.col("_n") == TREATMENT_FIELDS) & _present("_f0") & _present("_f1") & _present("_f3")
+        & F.col("_type").isin(*TREATMENT_TYPES) & F.col("_at").isNotNull(), F.lit(False))
+    problem = (F.when(~well_formed, F.lit("malformed"))
+               .when(_any_too_long(["_f0", "_f1", "_type", "_f3", "_f4"]), F.lit("too_long")))
+    return typed.select("feed_file", "line_no", F.col("_f0").alias("patient_lastname"),
+                        F.col("_f1").alias("employee_lastname"), F.col("_type").alias("treatment_type"),
+                        F.col("_f3").alias("treatment_name"), F.col("_at").alias("treated_at"),
+                        problem.alias("problem"))
 
 
 def assign_surrogate_keys(feed: DataFrame) -> DataFrame:
