@@ -24,10 +24,20 @@ def distinct_stays(admissions: DataFrame) -> DataFrame:
 
     Whole repeated rows share an admit_id and collapse too. Taking the minimum
     of a struct led by admit_id keeps the rest of that row without a window.
+    Only the columns of the input are carried, so a caller that selects the
+    columns it needs first lets the scan read just those.
     """
-    rest = [c for c in _STAY_COLS if c not in ("patient_id", "arrival_date")]
+    cols = [c for c in _STAY_COLS if c in admissions.columns]
+    rest = [c for c in cols if c not in ("patient_id", "arrival_date")]
     best = admissions.groupBy("patient_id", "arrival_date").agg(F.min(F.struct(*rest)).alias("_s"))
-    return best.select(*[F.col(f"_s.{c}").alias(c) if c in rest else F.col(c) for c in _STAY_COLS])
+    return best.select(*[F.col(f"_s.{c}").alias(c) if c in rest else F.col(c) for c in cols])
+
+
+def stay_columns(admissions: DataFrame, *extra: str) -> DataFrame:
+    """The stay key columns plus ``extra``: the projection to apply before :func:`distinct_stays`."""
+    keep = ["admit_id", "patient_id", "arrival_date", *[c for c in extra if c not in ("admit_id", "patient_id",
+                                                                                      "arrival_date")]]
+    return admissions.select(*keep)
 
 
 def completed(stays: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.sqltext import FACTS_CTE, STAYS_CTE, trim_sql
 from wardbook.functions.stays import (
-    completed, diagnosis, distinct_stays, distinct_treatments, known_diagnosis, seconds_between,
+    completed, diagnosis, distinct_stays, distinct_treatments, known_diagnosis, seconds_between, stay_columns,
     treatment_facts,
 )
 from wardbook.functions.text import strip_ctl
@@ -19,7 +19,7 @@ _DIAG = trim_sql("initial_diagnosis")
 
 def _diagnosis_counts(db: Hospital) -> DataFrame:
     """Per known diagnosis: smallest admit_id, stays, open stays and latest arrival, in one aggregate."""
-    stays = distinct_stays(db.admissions).filter(known_diagnosis())
+    stays = distinct_stays(stay_columns(db.admissions, "initial_diagnosis", "discharge_date")).filter(known_diagnosis())
     return (stays.groupBy(diagnosis().alias("initial_diagnosis"))
             .agg(F.min("admit_id").alias("diagnosis_id"),
                  F.count(F.lit(1)).alias("occurrences"),
@@ -125,7 +125,7 @@ def top_patient_diagnoses(db: Hospital) -> DataFrame:
 
     The maximum is a scalar subquery, so no global sort or cross join is needed.
     """
-    stays = distinct_stays(db.admissions)
+    stays = distinct_stays(stay_columns(db.admissions, "initial_diagnosis"))
     per_patient = stays.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n"))
     top = per_patient.filter(F.col("n") == per_patient.agg(F.max("n")).scalar()).select("patient_id")
     return (stays.join(top, "patient_id", "left_semi").filter(F.col("initial_diagnosis").isNotNull())
@@ -164,7 +164,7 @@ WHERE t.treatment_id = (SELECT min(treatment_id) FROM treatments)"""
 
 def monthly_admissions(db: Hospital) -> DataFrame:
     """Stays per arrival month and trimmed diagnosis (null diagnoses form their own group)."""
-    stays = distinct_stays(db.admissions)
+    stays = distinct_stays(stay_columns(db.admissions, "initial_diagnosis"))
     month = F.trunc(F.to_date("arrival_date"), "month").alias("month")
     return stays.groupBy(month, diagnosis().alias("initial_diagnosis")).agg(F.count(F.lit(1)).alias("admissions"))
 
@@ -185,7 +185,8 @@ def length_of_stay_by_diagnosis(db: Hospital) -> DataFrame:
     (diagnosis, minute-precise duration) before a window takes running counts,
     so even a diagnosis holding most stays sorts only its distinct durations.
     """
-    stays = completed(distinct_stays(db.admissions)).filter(F.col("initial_diagnosis").isNotNull())
+    stays = (completed(distinct_stays(stay_columns(db.admissions, "initial_diagnosis", "discharge_date")))
+             .filter(F.col("initial_diagnosis").isNotNull()))
     values = (stays.groupBy(diagnosis().alias("initial_diagnosis"), _stay_hours().alias("h"))
               .agg(F.count(F.lit(1)).alias("c")))
     w = Window.partitionBy("initial_diagnosis").orderBy("h")
@@ -217,7 +218,7 @@ def insurer_stay_mix(db: Hospital) -> DataFrame:
     Stays are summed per patient before they meet the company, so the
     company grouping (companies are few and skewed) only sees one row per patient.
     """
-    stays = distinct_stays(db.admissions)
+    stays = distinct_stays(stay_columns(db.admissions, "discharge_date"))
     done = F.col("discharge_date") >= F.col("arrival_date")
     per_patient = (stays.groupBy("patient_id")
                    .agg(F.count(F.lit(1)).alias("n_stays"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.sqltext import STAYS_CTE, name_key_sql, trim_sql
 from wardbook.functions.stays import (
-    completed, distinct_stays, distinct_treatments, is_readmission, patient_order, seconds_between,
+    completed, distinct_stays, distinct_treatments, is_readmission, patient_order, seconds_between, stay_columns,
     with_previous_discharge,
 )
 from wardbook.functions.text import name_key, strip_ctl
@@ -24,7 +24,7 @@ def employee_names(db: Hospital) -> DataFrame:
 
 
 def selected_patients(db: Hospital, patient: int | str | None = None) -> DataFrame:
-    """patient_id values chosen by id, by last name (ignoring case and accents), or by default.
+    """patient_id values chosen by last name (ignoring case and accents) or by default.
 
     The default is the patient with the most distinct admit_id values, lowest
     id on a tie: a global top-1, which Spark computes as a per-partition top-1
@@ -33,12 +33,21 @@ def selected_patients(db: Hospital, patient: int | str | None = None) -> DataFra
     if patient is None:
         counts = db.admissions.groupBy("patient_id").agg(F.count_distinct("admit_id").alias("n"))
         return counts.orderBy(F.desc("n"), "patient_id").limit(1).select("patient_id")
-    if isinstance(patient, int):
-        return db.spark.createDataFrame([(patient,)], "patient_id bigint")
-    return (db.patients.filter(name_key("lastname") == name_key(F.lit(patient)))
+    return (db.patients.filter(name_key("lastname") == name_key(F.lit(str(patient))))
             .select("patient_id").distinct())
 
 
+def for_patients(df: DataFrame, db: Hospital, patient: int | str | None) -> DataFrame:
+    """Rows of ``df`` about the chosen patient(s).
+
+    An id becomes a plain filter, which reaches the Parquet scan; a name or
+    the default becomes a semi-join with the (small) set of chosen ids.
+    """
+    if isinstance(patient, int):
+        return df.filter(F.col("patient_id") == F.lit(patient))
+    return df.join(selected_patients(db, patient), "patient_id", "left_semi")
+
+
 def _selected_patients_sql(param: str = "patient") -> str:
     return """chosen AS (
   SELECT patient_id FROM admissions GROUP BY patient_id
@@ -110,9 +119,8 @@ WHERE patient_id IN (SELECT patient_id FROM admissions
 
 def patient_admissions(db: Hospital, patient: int | str | None = None) -> DataFrame:
     """Every stay of the chosen patient(s) with its diagnosis as stored."""
-    chosen = selected_patients(db, patient)
-    return (distinct_stays(db.admissions).join(chosen, "patient_id", "left_semi")
-            .select("admit_id", "patient_id", "arrival_date", "initial_diagnosis"))
+    mine = for_patients(stay_columns(db.admissions, "initial_diagnosis"), db, patient)
+    return distinct_stays(mine).select("admit_id", "patient_id", "arrival_date", "initial_diagnosis")
 
 
 PATIENT_ADMISSIONS_SQL = f"""WITH {STAYS_CTE}, {_selected_patients_sql()}
@@ -122,8 +130,9 @@ WHERE patient_id IN (SELECT patient_id FROM chosen)"""
 
 def treatments_by_stay(db: Hospital) -> DataFrame:
     """Every stored treatment with the stay it was given in (null if none holds it)."""
-    stays = distinct_stays(db.admissions)
-    held = assign_to_stays(distinct_treatments(db.treatments), stays, "treatment_id", "treated_at")
+    stays = distinct_stays(stay_columns(db.admissions, "discharge_date"))
+    treatments = distinct_treatments(db.treatments.select("treatment_id", "patient_id", "treated_at"))
+    held = assign_to_stays(treatments, stays, "treatment_id", "treated_at")
     return held.select("treatment_id", "patient_id", "admit_id")
 
 
@@ -146,9 +155,9 @@ def patient_treatments(db: Hospital, patient: int | str | None = None) -> DataFr
 
     Treatments outside every stay come last with null admit_id and arrival_date.
     """
-    chosen = selected_patients(db, patient)
-    stays = distinct_stays(db.admissions).join(chosen, "patient_id", "left_semi")
-    treatments = distinct_treatments(db.treatments).join(chosen, "patient_id", "left_semi")
+    stays = distinct_stays(for_patients(stay_columns(db.admissions, "discharge_date"), db, patient))
+    treatments = distinct_treatments(for_patients(
+        db.treatments.select("treatment_id", "patient_id", "treatment_name", "treated_at"), db, patient))
     held = assign_to_stays(treatments, stays, "treatment_id", "treated_at", keep=["treatment_name"])
     return (held.select("admit_id", "arrival_date", "treatment_id", "treatment_name", "treated_at")
             .orderBy(F.col("arrival_date").desc_nulls_last(), "treated_at", "treatment_id"))
@@ -162,8 +171,7 @@ ORDER BY arrival_date DESC NULLS LAST, treated_at, treatment_id"""
 
 def patient_distinct_treatments(db: Hospital, patient: int | str | None = None) -> DataFrame:
     """Each treatment name of the chosen patient once, in order of first use."""
-    chosen = selected_patients(db, patient)
-    mine = db.treatments.join(chosen, "patient_id", "left_semi")
+    mine = for_patients(db.treatments.select("patient_id", "treatment_id", "treatment_name", "treated_at"), db, patient)
     return (mine.groupBy(strip_ctl("treatment_name").alias("treatment_name"))
             .agg(F.min("treated_at").alias("first_treated_at"),
                  F.count_distinct("treatment_id").alias("n_given"))
@@ -183,7 +191,9 @@ def readmissions(db: Hospital, days: int = 30) -> DataFrame:
     The previous stay comes from a lag over the patient's stays in arrival
     order, so no self-join is needed. The doctor is the stay's admitting doctor.
     """
-    stays = with_previous_discharge(distinct_stays(db.admissions)).filter(is_readmission(days))
+    stays = (with_previous_discharge(distinct_stays(stay_columns(db.admissions, "discharge_date", "initial_diagnosis",
+                                                                 "employee_id")))
+             .filter(is_readmission(days)))
     people = db.patients.select("patient_id", "firstname", "lastname")
     doctors = employee_names(db).select("employee_id", F.col("firstname").alias("doctor_firstname"),
                                         F.col("lastname").alias("doctor_lastname"))
@@ -210,7 +220,7 @@ WHERE o.prev_discharge IS NOT NULL
 
 def completed_stays(db: Hospital) -> DataFrame:
     """Discharged stays with the patient and the patient's primary doctor."""
-    stays = completed(distinct_stays(db.admissions)).drop("employee_id")
+    stays = completed(distinct_stays(stay_columns(db.admissions, "initial_diagnosis", "discharge_date")))
     people = db.patients.select("patient_id", "firstname", "lastname", "employee_id")
     doctors = employee_names(db).select("employee_id", F.col("firstname").alias("doctor_firstname"),
                                         F.col("lastname").alias("doctor_lastname"))
@@ -243,7 +253,7 @@ def admission_statistics(db: Hospital) -> DataFrame:
     A gap runs from a discharge to the next arrival and is negative when
     stays overlap; open stays count as admissions but have no length.
     """
-    stays = with_previous_discharge(distinct_stays(db.admissions))
+    stays = with_previous_discharge(distinct_stays(stay_columns(db.admissions, "discharge_date")))
     length = seconds_between("arrival_date", "discharge_date")
     gap = F.col("gap_seconds")
     return (stays.groupBy("patient_id")
@@ -268,7 +278,7 @@ def patient_timeline(db: Hospital) -> DataFrame:
 
     A patient's stay list is short, so collecting it per patient is bounded.
     """
-    stays = distinct_stays(db.admissions)
+    stays = distinct_stays(stay_columns(db.admissions, "discharge_date"))
     by_stays = (stays.groupBy("patient_id")
                 .agg(F.array_sort(F.collect_list(F.struct("arrival_date", "admit_id"))).alias("_s"),
                      F.greatest(F.max("arrival_date"), F.max("discharge_date")).alias("_stay_last")))
@@ -298,7 +308,7 @@ FROM ids LEFT JOIN s USING (patient_id) LEFT JOIN t USING (patient_id)"""
 
 def readmission_episodes(db: Hospital, days: int = 30) -> DataFrame:
     """Chain each patient's stays into episodes joined by readmissions within ``days``."""
-    stays = with_previous_discharge(distinct_stays(db.admissions))
+    stays = with_previous_discharge(distinct_stays(stay_columns(db.admissions, "discharge_date")))
     starts = F.when(is_readmission(days), 0).otherwise(1)
     w = patient_order().rowsBetween(Window.unboundedPreceding, 0)
     numbered = stays.withColumn("episode_no", F.sum(starts).over(w).cast("long"))
@@ -327,8 +337,9 @@ FROM flagged GROUP BY patient_id, episode_no"""
 
 def first_treatment_delay(db: Hospital) -> DataFrame:
     """Per stay, the first treatment given in it and the minutes from arrival to it."""
-    stays = distinct_stays(db.admissions)
-    held = assign_to_stays(distinct_treatments(db.treatments), stays, "treatment_id", "treated_at")
+    stays = distinct_stays(stay_columns(db.admissions, "discharge_date"))
+    treatments = distinct_treatments(db.treatments.select("treatment_id", "patient_id", "treated_at"))
+    held = assign_to_stays(treatments, stays, "treatment_id", "treated_at")
     first = (held.filter(F.col("admit_id").isNotNull())
              .groupBy("admit_id").agg(F.min("treated_at").alias("first_treated_at")))
     return (stays.select("admit_id", "patient_id", "arrival_date").join(first, "admit_id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.sqltext import STAYS_CTE
-from wardbook.functions.stays import distinct_stays, not_reversed
+from wardbook.functions.stays import distinct_stays, not_reversed, stay_columns
 from wardbook.schema import Hospital
 
 
@@ -24,7 +24,7 @@ def occupied_rooms(db: Hospital) -> DataFrame:
     Two open stays in one room give two rows; the room is the stay's, not the
     patient's first room.
     """
-    open_stays = distinct_stays(db.admissions).filter(
+    open_stays = distinct_stays(stay_columns(db.admissions, "discharge_date", "room_number")).filter(
         F.col("discharge_date").isNull() & F.col("room_number").isNotNull())
     people = db.patients.select("patient_id", "firstname", "lastname")
     return (open_stays.join(people, "patient_id")
@@ -99,7 +99,7 @@ def daily_census(db: Hospital) -> DataFrame:
     calendar table with one row per day. That table is bounded by the number
     of days spanned, not by the data, so its single ordered window is cheap.
     """
-    stays = not_reversed(distinct_stays(db.admissions))
+    stays = not_reversed(distinct_stays(stay_columns(db.admissions, "discharge_date")))
     arrive_day = F.to_date("arrival_date")
     leave_day = F.to_date("discharge_date")
     arrivals = stays.groupBy(arrive_day.alias("census_date")).agg(F.count(F.lit(1)).alias("arrivals"))
@@ -144,7 +144,8 @@ def room_utilization(db: Hospital, start: str = "2031-07-01 00:00",
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
     period_minutes = F.timestamp_diff("MINUTE", lo, hi)
-    stays = not_reversed(distinct_stays(db.admissions)).filter(F.col("room_number").isNotNull())
+    stays = (not_reversed(distinct_stays(stay_columns(db.admissions, "discharge_date", "room_number")))
+             .filter(F.col("room_number").isNotNull()))
     clipped = (stays
                .select("room_number",
                        F.greatest("arrival_date", lo).alias("s"),

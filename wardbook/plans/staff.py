@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.sqltext import FACTS_CTE, STAYS_CTE, name_key_sql, trim_sql
 from wardbook.functions.stays import (
-    diagnosis, distinct_stays, distinct_treatments, is_readmission, patient_order, seconds_between,
-    treatment_facts,
+    diagnosis, distinct_stays, distinct_treatments, patient_order, seconds_between, stay_columns, treatment_facts,
 )
 from wardbook.functions.text import name_key
 from wardbook.plans.clinical import admitted_patient_ids
@@ -26,12 +25,14 @@ STAFF_DIRECTORY_SQL = """SELECT DISTINCT employee_id, lastname, firstname, categ
 ORDER BY lastname NULLS FIRST, firstname NULLS FIRST, employee_id"""
 
 
-def selected_employees(db: Hospital, doctor: int | str = 1) -> DataFrame:
-    """employee_id values chosen by id or by last name ignoring case and accents."""
+def for_employees(df: DataFrame, db: Hospital, doctor: int | str, col: str = "employee_id") -> DataFrame:
+    """Rows of ``df`` whose ``col`` is the chosen employee: by id (a filter that reaches the scan)
+    or by last name ignoring case and accents (a semi-join with the few matching employees)."""
     if isinstance(doctor, int):
-        return db.spark.createDataFrame([(doctor,)], "employee_id bigint")
-    return (db.employees.filter(name_key("lastname") == name_key(F.lit(doctor)))
-            .select("employee_id").distinct())
+        return df.filter(F.col(col) == F.lit(doctor))
+    chosen = (db.employees.filter(name_key("lastname") == name_key(F.lit(doctor)))
+              .select(F.col("employee_id").alias(col)).distinct())
+    return df.join(chosen, col, "left_semi")
 
 
 def frequent_admission_doctors(db: Hospital, k: int = 4) -> DataFrame:
@@ -40,7 +41,7 @@ def frequent_admission_doctors(db: Hospital, k: int = 4) -> DataFrame:
     The (k-1)-th next arrival in the patient's arrival order is at most one
     year after an arrival; 29 February plus a year is 28 February.
     """
-    stays = distinct_stays(db.admissions)
+    stays = distinct_stays(stay_columns(db.admissions))
     later = F.lead("arrival_date", k - 1).over(patient_order())
     qualifying = (stays.withColumn("_later", later)
                   .filter(F.col("_later") <= F.col("arrival_date") + F.expr("INTERVAL 1 YEAR"))
@@ -62,9 +63,9 @@ WHERE employee_id IN (SELECT employee_id FROM patients WHERE patient_id IN (SELE
 
 def doctor_diagnoses(db: Hospital, doctor: int | str = 1) -> DataFrame:
     """Diagnoses of the stays of patients whose primary doctor is chosen, most frequent first."""
-    chosen = selected_employees(db, doctor)
-    their_patients = db.patients.join(chosen, "employee_id", "left_semi").select("patient_id")
-    stays = distinct_stays(db.admissions).join(their_patients, "patient_id", "left_semi")
+    their_patients = for_employees(db.patients.select("patient_id", "employee_id"), db, doctor).select("patient_id")
+    stays = distinct_stays(stay_columns(db.admissions, "initial_diagnosis")).join(their_patients, "patient_id",
+                                                                                  "left_semi")
     return (stays.filter(F.col("initial_diagnosis").isNotNull())
             .groupBy(diagnosis().alias("initial_diagnosis")).agg(F.count(F.lit(1)).alias("occurrences"))
             .orderBy(F.desc("occurrences"), "initial_diagnosis"))
@@ -78,7 +79,7 @@ GROUP BY 1 ORDER BY occurrences DESC, initial_diagnosis"""
 
 
 def _doctor_treatment_counts(db: Hospital, doctor: int | str) -> DataFrame:
-    facts = treatment_facts(db.treatments).join(selected_employees(db, doctor), "employee_id", "left_semi")
+    facts = treatment_facts(for_employees(db.treatments, db, doctor))
     return facts.groupBy("treatment_name").agg(F.count(F.lit(1)).alias("occurrences"),
                                                F.max("treated_at").alias("last_seen"))
 
@@ -177,7 +178,7 @@ FROM facts WHERE employee_id IS NOT NULL GROUP BY 1, 2"""
 
 def readmission_rate_by_doctor(db: Hospital, days: int = 30) -> DataFrame:
     """Share of each admitting doctor's discharges followed by a readmission within ``days``."""
-    stays = distinct_stays(db.admissions)
+    stays = distinct_stays(stay_columns(db.admissions, "discharge_date", "employee_id"))
     nxt = F.lead("arrival_date").over(patient_order())
     gap = seconds_between("discharge_date", "_next")
     index = (stays.withColumn("_next", nxt)
