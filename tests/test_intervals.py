@@ -74,3 +74,24 @@ def test_overlapping_pairs_matches_brute_force(spark):
                     if a[2] < b_end and b[2] < a_end:
                         expected.append((a[1], a[0], b[0]))
         assert got == sorted(expected), seed
+
+
+def test_neighbours_and_running_totals_match_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from wardbook.functions.stays import running_total_by_patient, with_neighbours
+
+    stays = _stays(7) + [(900 + i, 99, BASE + dt.timedelta(days=i // 3, hours=i), None) for i in range(40)]
+    sdf = spark.createDataFrame(stays, "admit_id bigint, patient_id bigint, arrival_date timestamp_ntz, "
+                                       "discharge_date timestamp_ntz")
+    got = {r.admit_id: r for r in running_total_by_patient(with_neighbours(sdf), F.lit(1), "n").collect()}
+    by_patient = {}
+    for s in stays:
+        by_patient.setdefault(s[1], []).append(s)
+    for mine in by_patient.values():
+        mine.sort(key=lambda s: (s[2], s[0]))
+        for i, s in enumerate(mine):
+            row = got[s[0]]
+            assert row.prev_discharge == (mine[i - 1][3] if i else None)
+            assert row.next_arrival == (mine[i + 1][2] if i + 1 < len(mine) else None)
+            assert row.n == i + 1

@@ -91,18 +91,64 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("SECOND", s, e)
 
 
-def with_previous_discharge(stays: DataFrame) -> DataFrame:
-    """Add the discharge of the patient's previous stay and the gap to it in seconds.
+def _month_of(c: str) -> Column:
+    return F.trunc(F.to_date(c), "month")
+
+
+def with_neighbours(stays: DataFrame) -> DataFrame:
+    """Add the previous stay's discharge (``prev_discharge``) and the next stay's arrival (``next_arrival``).
 
-    A window partitioned by patient_id: a patient's stays are a short
-    sequence, so each window partition is small.
+    Neighbours follow the patient's stays in arrival order (admit_id breaking
+    ties). The window runs per (patient, arrival month), so one patient with a
+    very long history is spread over many partitions; the first and last stay
+    of each month take their outside neighbour from a per-patient table of
+    month summaries, which holds one row per month with stays.
     """
-    w = patient_order()
-    prev = F.lag("discharge_date").over(w)
-    return (stays.withColumn("prev_discharge", prev)
+    keyed = stays.withColumn("_m", _month_of("arrival_date"))
+    w = Window.partitionBy("patient_id", "_m").orderBy("arrival_date", "admit_id")
+    local = (keyed.withColumn("_prev_in", F.lag("discharge_date").over(w))
+             .withColumn("_next_in", F.lead("arrival_date").over(w))
+             .withColumn("_pos", F.row_number().over(w))
+             .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy("patient_id", "_m"))))
+    months = (keyed.groupBy("patient_id", "_m")
+              .agg(F.max(F.struct("arrival_date", "admit_id", "discharge_date")).alias("_last"),
+                   F.min(F.struct("arrival_date", "admit_id")).alias("_first")))
+    by_month = Window.partitionBy("patient_id").orderBy("_m")
+    edges = months.select("patient_id", "_m",
+                          F.lag("_last").over(by_month)["discharge_date"].alias("_prev_out"),
+                          F.lead("_first").over(by_month)["arrival_date"].alias("_next_out"))
+    joined = local.join(edges, ["patient_id", "_m"])
+    return (joined
+            .withColumn("prev_discharge", F.when(F.col("_pos") == 1, F.col("_prev_out")).otherwise(F.col("_prev_in")))
+            .withColumn("next_arrival",
+                        F.when(F.col("_pos") == F.col("_cnt"), F.col("_next_out")).otherwise(F.col("_next_in")))
+            .drop("_m", "_prev_in", "_next_in", "_pos", "_cnt", "_prev_out", "_next_out"))
+
+
+def with_previous_discharge(stays: DataFrame) -> DataFrame:
+    """Add the previous stay's discharge and the gap from it to this arrival, in seconds."""
+    return (with_neighbours(stays).drop("next_arrival")
             .withColumn("gap_seconds", seconds_between("prev_discharge", "arrival_date")))
 
 
+def running_total_by_patient(df: DataFrame, value: Column | str, out: str) -> DataFrame:
+    """Running sum of ``value`` over each patient's stays in arrival order, current stay included.
+
+    Summed per (patient, arrival month) first, then as a prefix over the
+    patient's months, so no window holds a patient's whole history.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    keyed = df.withColumn("_m", _month_of("arrival_date")).withColumn("_v", v)
+    w = Window.partitionBy("patient_id", "_m").orderBy("arrival_date", "admit_id")
+    local = keyed.withColumn("_in", F.sum("_v").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    totals = keyed.groupBy("patient_id", "_m").agg(F.sum("_v").alias("_t"))
+    before = Window.partitionBy("patient_id").orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select("patient_id", "_m", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_carry"))
+    return (local.join(carried, ["patient_id", "_m"])
+            .withColumn(out, F.col("_carry") + F.col("_in"))
+            .drop("_m", "_v", "_in", "_carry"))
+
+
 def is_readmission(days: int = 30) -> Column:
     """Arrival lies 0 to ``days`` x 24 hours after the previous discharge, inclusive."""
     gap = F.col("gap_seconds")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.sqltext import STAYS_CTE, name_key_sql, trim_sql
 from wardbook.functions.stays import (
-    completed, distinct_stays, distinct_treatments, is_readmission, patient_order, seconds_between, stay_columns,
-    with_previous_discharge,
+    completed, distinct_stays, distinct_treatments, is_readmission, running_total_by_patient, seconds_between,
+    stay_columns, with_previous_discharge,
 )
 from wardbook.functions.text import name_key, strip_ctl
 from wardbook.operators.intervals import assign_to_stays
@@ -310,8 +310,8 @@ def readmission_episodes(db: Hospital, days: int = 30) -> DataFrame:
     """Chain each patient's stays into episodes joined by readmissions within ``days``."""
     stays = with_previous_discharge(distinct_stays(stay_columns(db.admissions, "discharge_date")))
     starts = F.when(is_readmission(days), 0).otherwise(1)
-    w = patient_order().rowsBetween(Window.unboundedPreceding, 0)
-    numbered = stays.withColumn("episode_no", F.sum(starts).over(w).cast("long"))
+    numbered = running_total_by_patient(stays, starts, "episode_no").withColumn(
+        "episode_no", F.col("episode_no").cast("long"))
     order_key = F.struct("arrival_date", "admit_id")
     return (numbered.groupBy("patient_id", "episode_no")
             .agg(F.min(F.struct(order_key.alias("k"), F.col("admit_id").alias("id"))).alias("_first"),

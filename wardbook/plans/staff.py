@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.sqltext import FACTS_CTE, STAYS_CTE, name_key_sql, trim_sql
 from wardbook.functions.stays import (
     diagnosis, distinct_stays, distinct_treatments, patient_order, seconds_between, stay_columns, treatment_facts,
+    with_neighbours,
 )
 from wardbook.functions.text import name_key
 from wardbook.plans.clinical import admitted_patient_ids
@@ -179,9 +180,8 @@ FROM facts WHERE employee_id IS NOT NULL GROUP BY 1, 2"""
 def readmission_rate_by_doctor(db: Hospital, days: int = 30) -> DataFrame:
     """Share of each admitting doctor's discharges followed by a readmission within ``days``."""
     stays = distinct_stays(stay_columns(db.admissions, "discharge_date", "employee_id"))
-    nxt = F.lead("arrival_date").over(patient_order())
     gap = seconds_between("discharge_date", "_next")
-    index = (stays.withColumn("_next", nxt)
+    index = (with_neighbours(stays).withColumnRenamed("next_arrival", "_next")
              .filter(F.col("discharge_date").isNotNull() & F.col("employee_id").isNotNull())
              .withColumn("_re", F.coalesce((gap >= 0) & (gap <= F.lit(days * 86400)), F.lit(False))))
     return (index.groupBy("employee_id")
