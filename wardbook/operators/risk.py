@@ -17,11 +17,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.stays import (
-    diagnosis, distinct_stays, distinct_treatments, known_diagnosis, patient_order, seconds_between,
+    diagnosis, distinct_stays, distinct_treatments, known_diagnosis, running_total_by_patient, seconds_between,
+    stay_columns, with_neighbours,
 )
 from wardbook.operators.intervals import assign_to_stays
 from wardbook.schema import Hospital
@@ -34,22 +35,20 @@ UNKNOWN_DIAGNOSIS = "(unknown)"  # category for stays without a diagnosis
 
 def stay_features(db: Hospital, days: int = 30) -> DataFrame:
     """One row per discharged stay with model features, the readmission label and the split flag."""
-    stays = distinct_stays(db.admissions)
-    w = patient_order()
-    prev_discharge = F.lag("discharge_date").over(w)
-    next_arrival = F.lead("arrival_date").over(w)
-    seq = (stays.withColumn("_prev", prev_discharge).withColumn("_next", next_arrival)
+    stays = distinct_stays(stay_columns(db.admissions, "initial_diagnosis", "discharge_date"))
+    seq = (with_neighbours(stays).withColumnRenamed("prev_discharge", "_prev").withColumnRenamed("next_arrival", "_next")
            .withColumn("_gap_in", seconds_between("_prev", "arrival_date"))
            .withColumn("_gap_out", seconds_between("discharge_date", "_next")))
     window_days = F.lit(days * 86400)
-    readmit_in = F.coalesce((F.col("_gap_in") >= 0) & (F.col("_gap_in") <= window_days), F.lit(False))
+    readmit_in = F.coalesce((F.col("_gap_in") >= 0) & (F.col("_gap_in") <= window_days), F.lit(False)).cast("int")
     label = F.coalesce((F.col("_gap_out") >= 0) & (F.col("_gap_out") <= window_days), F.lit(False))
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    seq = (seq.withColumn("prior_stays", F.count(F.lit(1)).over(before).cast("double"))
-           .withColumn("prior_readmissions", F.coalesce(F.sum(readmit_in.cast("int")).over(before), F.lit(0))
-                       .cast("double"))
+    seq = running_total_by_patient(seq.withColumn("_re_in", readmit_in), "_re_in", "_re_total")
+    seq = running_total_by_patient(seq, F.lit(1), "_stay_no")
+    seq = (seq.withColumn("prior_stays", (F.col("_stay_no") - 1).cast("double"))
+           .withColumn("prior_readmissions", (F.col("_re_total") - F.col("_re_in")).cast("double"))
            .withColumn("label", label.cast("double")))
-    held = assign_to_stays(distinct_treatments(db.treatments), stays, "treatment_id", "treated_at")
+    treatments = distinct_treatments(db.treatments.select("treatment_id", "patient_id", "treated_at"))
+    held = assign_to_stays(treatments, stays, "treatment_id", "treated_at")
     per_stay = (held.filter(F.col("admit_id").isNotNull())
                 .groupBy("admit_id").agg(F.count(F.lit(1)).cast("double").alias("treatments_in_stay")))
     hours = seconds_between("arrival_date", "discharge_date") / F.lit(3600.0)
