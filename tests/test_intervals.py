@@ -95,3 +95,33 @@ def test_neighbours_and_running_totals_match_brute_force(spark):
             assert row.prev_discharge == (mine[i - 1][3] if i else None)
             assert row.next_arrival == (mine[i + 1][2] if i + 1 < len(mine) else None)
             assert row.n == i + 1
+
+
+def test_k_stays_within_a_year_matches_brute_force(spark):
+    from wardbook.plans.staff import qualifying_patients
+
+    rnd = random.Random(3)
+    rows, admit = [], 0
+    for patient in range(1, 60):
+        t = dt.datetime(2030, 1, 1) + dt.timedelta(days=rnd.randint(0, 30))
+        for _ in range(rnd.randint(1, 9)):
+            admit += 1
+            rows.append((admit, patient, t))
+            t += dt.timedelta(days=rnd.choice([1, 20, 40, 90, 130, 200, 365, 366]), minutes=rnd.randint(0, 90))
+    rows.append((10_000, 500, dt.datetime(2032, 2, 29, 10)))  # leap day: one year later is 2033-02-28
+    rows.append((10_001, 500, dt.datetime(2033, 2, 28, 10)))
+    df = spark.createDataFrame(rows, "admit_id bigint, patient_id bigint, arrival_date timestamp_ntz")
+    for k in (1, 2, 3, 4):
+        got = {r.patient_id for r in qualifying_patients(df, k).collect()}
+        expected = set()
+        for p in {r[1] for r in rows}:
+            times = sorted(r[2] for r in rows if r[1] == p)
+            for i in range(len(times) - k + 1):
+                start = times[i]
+                try:
+                    limit = start.replace(year=start.year + 1)
+                except ValueError:
+                    limit = start.replace(year=start.year + 1, day=28)
+                if times[i + k - 1] <= limit:
+                    expected.add(p)
+        assert got == expected, k

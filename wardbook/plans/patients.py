@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.sqltext import STAYS_CTE, name_key_sql, trim_sql
+from wardbook.functions.sqltext import STAYS_CTE, trim_sql
 from wardbook.functions.stays import (
     completed, distinct_stays, distinct_treatments, is_readmission, running_total_by_patient, seconds_between,
     stay_columns, with_previous_discharge,

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.sqltext import FACTS_CTE, STAYS_CTE, name_key_sql, trim_sql
+from wardbook.functions.sqltext import FACTS_CTE, STAYS_CTE, trim_sql
 from wardbook.functions.stays import (
-    diagnosis, distinct_stays, distinct_treatments, patient_order, seconds_between, stay_columns, treatment_facts,
+    diagnosis, distinct_stays, distinct_treatments, seconds_between, stay_columns, treatment_facts,
     with_neighbours,
 )
 from wardbook.functions.text import name_key
@@ -39,18 +39,41 @@ def for_employees(df: DataFrame, db: Hospital, doctor: int | str, col: str = "em
 def frequent_admission_doctors(db: Hospital, k: int = 4) -> DataFrame:
     """Primary doctors of patients with ``k`` stays arriving within one calendar year.
 
-    The (k-1)-th next arrival in the patient's arrival order is at most one
-    year after an arrival; 29 February plus a year is 28 February.
+    A patient qualifies when the (k-1)-th next arrival after some arrival is
+    at most one year later (29 February plus a year is 28 February).
     """
-    stays = distinct_stays(stay_columns(db.admissions))
-    later = F.lead("arrival_date", k - 1).over(patient_order())
-    qualifying = (stays.withColumn("_later", later)
-                  .filter(F.col("_later") <= F.col("arrival_date") + F.expr("INTERVAL 1 YEAR"))
-                  .select("patient_id").distinct())
+    qualifying = qualifying_patients(distinct_stays(stay_columns(db.admissions)), k)
     doctors = db.patients.join(qualifying, "patient_id", "left_semi").select("employee_id")
     return employee_names(db).join(doctors, "employee_id", "left_semi").select("employee_id", "firstname", "lastname")
 
 
+def qualifying_patients(stays: DataFrame, k: int) -> DataFrame:
+    """patient_id values with ``k`` stays whose arrivals fit in one calendar year.
+
+    The (k-1)-th next arrival is found without a window over a patient's whole
+    history: a bounded frame inside each (patient, arrival month) gives the
+    next arrivals of the same month, and a table of every month's first k-1
+    arrivals, looked up over the following twelve months, gives the rest.
+    Every list involved holds at most k-1 values per month.
+    """
+    if k <= 1:
+        return stays.select("patient_id").distinct()
+    month = (F.year("arrival_date") * 12 + F.month("arrival_date")).alias("_mi")
+    keyed = stays.select("patient_id", "admit_id", "arrival_date", month)
+    in_month = Window.partitionBy("patient_id", "_mi").orderBy("arrival_date", "admit_id")
+    local = keyed.withColumn("_later", F.collect_list("arrival_date").over(in_month.rowsBetween(1, k - 1)))
+    firsts = (keyed.withColumn("_rn", F.row_number().over(in_month)).filter(F.col("_rn") <= k - 1)
+              .groupBy("patient_id", "_mi").agg(F.array_sort(F.collect_list("arrival_date")).alias("_firsts")))
+    next_year = Window.partitionBy("patient_id").orderBy("_mi").rangeBetween(1, 12)
+    ahead = firsts.select("patient_id", "_mi",
+                          F.array_sort(F.flatten(F.collect_list("_firsts").over(next_year))).alias("_ahead"))
+    candidates = F.concat("_later", F.coalesce("_ahead", F.array().cast("array<timestamp_ntz>")))
+    kth = F.get(candidates, k - 2)
+    return (local.join(ahead, ["patient_id", "_mi"], "left")
+            .filter(kth <= F.col("arrival_date") + F.expr("INTERVAL 1 YEAR"))
+            .select("patient_id").distinct())
+
+
 FREQUENT_ADMISSION_DOCTORS_SQL = f"""WITH {STAYS_CTE},
 q AS (
   SELECT patient_id FROM (
