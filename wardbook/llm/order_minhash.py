@@ -9,8 +9,10 @@ common subsequence of labelled k-mers within a band decides. The band is as
 wide as any pair at the threshold can need, so it loses none.
 
 Equal documents are reduced to one first. In each group of a common key all
-documents are compared with the smallest; only documents that then still lie
-in different components are compared with each other.
+documents are compared with the smallest. Groups whose documents then still
+lie in different components are compared as a whole, in blocks: a product of
+k-mer matrices gives every pair's overlap inside the task, pairs that can reach
+the threshold are aligned until they are connected, and only links leave it.
 """
 
 from __future__ import annotations
@@ -24,12 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.llm.blocks import block_pairs, by_unit, units
 from wardbook.llm.components import connected_components
 from wardbook.llm.frames import stage
 from wardbook.llm.words import MIX_A, label_repeats, mix, slices, windows_of, words_of
 
 #: A pair of similarity 0.8 shares a key with chance 0.8 ** 5 per table, and misses all 24 with 7e-5.
 TABLES, SAMPLED = 24, 5
+#: Documents per block of a group compared as a whole, and columns of its k-mer matrix held at once.
+BLOCK, COLUMNS = 1024, 4096
 SEEDS = mix(np.arange(1, TABLES + 1, dtype=np.uint64) * MIX_A)
 
 
@@ -50,7 +55,7 @@ def order_keys(kmers: np.ndarray) -> np.ndarray:
 
 
 def signatures(documents: DataFrame, words: int) -> DataFrame:
-    """doc_id, two digests of the word sequence, number of k-mers and keys, for documents that have words."""
+    """doc_id, two digests of the word sequence and keys, for documents that have words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = words_of(batch["text"])
@@ -61,13 +66,13 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
                     place = np.arange(1, len(own) + 1, dtype=np.uint64)
                     kmers = label_repeats(windows_of(own, words))
                     rows.append((doc_id, int(mix(own + place * MIX_A).sum().view(np.int64)),
-                                 int(mix(own ^ mix(place)).sum().view(np.int64)), len(kmers),
+                                 int(mix(own ^ mix(place)).sum().view(np.int64)),
                                  order_keys(kmers).view(np.int64)))
             if rows:
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                                 ["doc_id", "digest_a", "digest_b", "n_kmers", "keys"])
-    return documents.mapInArrow(run, "doc_id long, digest_a long, digest_b long, n_kmers long, keys array<long>")
+                                                 ["doc_id", "digest_a", "digest_b", "keys"])
+    return documents.mapInArrow(run, "doc_id long, digest_a long, digest_b long, keys array<long>")
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
@@ -122,15 +127,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8
     firsts = found.groupBy(*same).agg(F.min("doc_id").alias("first"))
     copies = found.select("doc_id", *same).join(firsts, same).select("doc_id", "first").distinct()
     distinct = found.join(firsts.select("first"), F.col("doc_id") == F.col("first"), "left_semi")
-    keyed = distinct.select("doc_id", "n_kmers", F.posexplode("keys").alias("table", "key")).select(
-        "doc_id", "n_kmers", F.xxhash64("table", "key").alias("key"))
+    keyed = distinct.select("doc_id", F.posexplode("keys").alias("table", "key")).select(
+        "doc_id", F.xxhash64("table", "key").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    members = stage(keyed.join(hubs, "key").select("key", "doc_id", "n_kmers", "hub"), "key-groups")
+    members = stage(keyed.join(hubs, "key").select("key", "doc_id", "hub"), "key-groups")
     texts = stage(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
     tried = members.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = stage(similar_pairs(tried, texts, words, threshold), "links")
-    rest = stage(similar_pairs(untried_pairs(members, links, tried, threshold), texts, words, threshold), "links")
-    groups = connected_components(links.unionByName(rest).select("a", "b")).withColumnRenamed("node", "first")
+    rest = stage(remaining_links(members, links, texts, words, threshold), "links")
+    groups = connected_components(links.select("a", "b").unionByName(rest)).withColumnRenamed("node", "first")
     named = copies.join(groups, "first", "left").groupBy("doc_id").agg(
         F.min(F.coalesce("component", "first")).alias("group_id"))
     return documents.select("doc_id").join(named, "doc_id", "left").select(
@@ -138,15 +143,65 @@ def near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8
         F.coalesce(F.col("group_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def untried_pairs(members: DataFrame, links: DataFrame, tried: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) with a common key that no links connect yet, were not tried, and have sizes that allow a link."""
+def remaining_links(members: DataFrame, links: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Links (a, b) that connect components left apart by ``links`` although they have documents of a common key."""
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
-    placed = members.join(groups, "doc_id", "left").select(
-        "key", "doc_id", "n_kmers", F.coalesce("component", "doc_id").alias("component"))
+    placed = members.select("key", "doc_id").join(groups, "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    open_groups = placed.join(mixed.select("key"), "key", "left_semi")
-    a, b = (open_groups.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_kmers", "component")])
-            for side in "ab")
-    sizes = F.least("n_kmers_a", "n_kmers_b") >= threshold * F.greatest("n_kmers_a", "n_kmers_b")
-    pairs = a.join(b, "key").where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & sizes)
-    return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    apart = placed.join(mixed.select("key"), "key", "left_semi")
+    rows = block_pairs(apart, ["key"], "doc_id", BLOCK).select("doc_id", "component", "side", "unit").join(texts, "doc_id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit in units(batches):
+            found = connect(unit, words, threshold)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
+
+    return by_unit(rows).mapInArrow(run, "a long, b long")
+
+
+def shared_kmers(kmers: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many k-mers each text of ``left`` has in common with each of ``right``."""
+    sizes = np.array([len(k) for k in kmers])
+    _, codes, counts = np.unique(np.concatenate(kmers), return_inverse=True, return_counts=True)
+    owners, repeated = np.repeat(np.arange(len(kmers)), sizes), counts > 1
+    columns = np.cumsum(repeated) - 1
+    owners, codes = owners[repeated[codes]], columns[codes[repeated[codes]]]
+    order = np.argsort(codes, kind="stable")
+    owners, codes = owners[order], codes[order]
+    total = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, int(repeated.sum()), COLUMNS):
+        a, b = np.searchsorted(codes, (low, low + COLUMNS))
+        has = np.zeros((len(kmers), COLUMNS), np.float32)
+        has[owners[a:b], codes[a:b] - low] = 1
+        total += has[left] @ has[right].T
+    return total
+
+
+def connect(rows: pa.Table, words: int, threshold: float) -> list[tuple[int, int]]:
+    """Links between documents of different components, as many as it takes to connect all that are similar."""
+    ids, components, side = (rows[c].to_numpy() for c in ("doc_id", "component", "side"))
+    if (components == components[0]).all():
+        return []
+    found = words_of(rows["text"].combine_chunks())
+    kmers = [label_repeats(windows_of(found.hashes[a:b], words)) for a, b in zip(found.first, found.first[1:])]
+    left, right = np.flatnonzero(side == side.min()), np.flatnonzero(side == side.max())
+    sizes = np.array([len(k) for k in kmers], np.float32)
+    common = shared_kmers(kmers, left, right)
+    enough = common >= threshold / (1 + threshold) * (sizes[left][:, None] + sizes[right]) - 0.01
+    a, b = np.nonzero(enough & (components[left][:, None] != components[right]))
+    parents = {c: c for c in components.tolist()}
+
+    def root(c: int) -> int:
+        while parents[c] != c:
+            parents[c] = c = parents[parents[c]]
+        return c
+
+    links = []
+    for i, j in zip(left[a].tolist(), right[b].tolist()):
+        first, second = root(int(components[i])), root(int(components[j]))
+        if first != second and aligned_similarity(kmers[i], kmers[j], threshold) >= threshold:
+            parents[max(first, second)] = min(first, second)
+            links.append((int(ids[i]), int(ids[j])))
+    return links

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.llm.blocks import block_pairs, by_unit, units
 from wardbook.llm.components import connected_components
 from wardbook.llm.frames import stage
 
@@ -91,31 +92,15 @@ def compare_blocks(rows: pa.Table, threshold: float) -> pa.RecordBatch | None:
 def find_links(classes: DataFrame, threshold: float) -> DataFrame:
     """(id, links, hub): links found in one comparison, and a vector that they connect ``id`` with."""
     keyed = classes.select("id", F.hash("label", F.size("vector")).alias("kind"), F.posexplode("keys").alias("table", "key"))
-    bucket = ["kind", "table", "key"]
-    counts = keyed.groupBy(*bucket).agg(F.ceil(F.count("id") / BLOCK).cast("int").alias("blocks"),
-                                        F.count("id").alias("members")).where("members > 1")
-    own = F.pmod(F.xxhash64("id", "table"), F.col("blocks")).cast("int")
-    members = keyed.join(counts, bucket).withColumn("side", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    groups = members.select("id", "table", "side", F.xxhash64(
-        *bucket, F.least("side", "other"), F.greatest("side", "other")).alias("group"))
-    rows = groups.join(classes.select("id", "size", "vector", "keys"), "id")
+    members = block_pairs(keyed, ["kind", "table", "key"], "id", BLOCK).select("id", "table", "side", "unit")
+    rows = members.join(classes.select("id", "size", "vector", "keys"), "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            cuts = np.flatnonzero(np.diff(batch["group"].to_numpy())) + 1
-            for at, end in zip([0, *cuts], [*cuts, batch.num_rows]):
-                part = batch.slice(at, end - at)
-                if held and held[0]["group"][0] != part["group"][0]:
-                    if (found := compare_blocks(pa.Table.from_batches(held), threshold)) is not None:
-                        yield found
-                    held = []
-                held.append(part)
-        if held and (found := compare_blocks(pa.Table.from_batches(held), threshold)) is not None:
-            yield found
-
-    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(run, "id long, links long, hub long")
+        for unit in units(batches):
+            if (found := compare_blocks(unit, threshold)) is not None:
+                yield found
+
+    return by_unit(rows).mapInArrow(run, "id long, links long, hub long")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame:
