@@ -205,3 +205,9 @@ def connect(rows: pa.Table, words: int, threshold: float) -> list[tuple[int, int
             parents[max(first, second)] = min(first, second)
             links.append((int(ids[i]), int(ids[j])))
     return links
+
+
+def first_of_groups(documents: DataFrame) -> DataFrame:
+    """The documents with the smallest doc_id of their group, with all their columns."""
+    copies = near_duplicates(documents).where("NOT kept").select(F.col("doc_id").alias("copy")).distinct()
+    return documents.join(copies, documents["doc_id"] == copies["copy"], "left_anti")

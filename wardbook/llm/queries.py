@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.llm import bitplanes, bpe_counts, line_runs, packing
+from wardbook.llm import (
+    bitplanes, bpe_counts, context_mixing, kneser_ney, line_runs, order_minhash, packing, sign_hashing, spaced_seeds,
+)
 from wardbook.llm.frames import read_table
 from wardbook.session import scratch_folder
 
@@ -35,3 +37,28 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether they exceed 1,024."""
     return bpe_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model that learns from nine tenths of them."""
+    return context_mixing.score_documents(read_table(spark, folder, "documents"))
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document and whether the quality filter keeps it."""
+    return kneser_ney.judge(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return order_minhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share with the benchmark."""
+    return spaced_seeds.find_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return sign_hashing.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
