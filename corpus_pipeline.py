@@ -8,6 +8,7 @@ stay, with their columns, and in the end the packed pieces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook.llm import kneser_ney, line_runs, order_minhash, packing, spaced_seeds
 from wardbook.llm.frames import read_table, stage
@@ -21,7 +22,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take lines that occur in several documents out of all but the first."""
-    return line_runs.drop_repeated_lines(docs).select(*docs.columns)
+    kept = line_runs.drop_repeated_lines(docs).select(*docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
