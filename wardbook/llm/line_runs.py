@@ -30,8 +30,9 @@ HASH = ["hash_a", "hash_b"]
 class SortedRuns:
     """The hashes seen so far, as levels of sorted runs without common hashes."""
 
-    def __init__(self, spark: SparkSession, buckets: int = 64):
-        self.spark, self.buckets = spark, buckets
+    def __init__(self, spark: SparkSession):
+        # One bucket per shuffle partition: each task then writes one file, and joins take the runs as they lie.
+        self.spark, self.buckets = spark, int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[DataFrame]] = [[]]
 
     def write(self, hashes: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def kept_text(lines: Column, dropped: Column) -> Column:
     return F.array_join(F.flatten(gaps), "\n")
 
 
-def drop_repeated_lines(documents: DataFrame, min_chars: int = 10, batches: int = 4, buckets: int = 64) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_chars: int = 10, batches: int = 4) -> DataFrame:
     """``documents`` with repeated lines taken out of ``text``, and n_lines and n_dropped added.
 
     A line's key is the line without ASCII white space at its ends, A-Z as a-z.
@@ -86,7 +87,7 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 10, batches: int
     hashes = stage(line_hashes(documents.select("doc_id", "text"), min_chars), "line-hashes")
     steps = [i / batches for i in range(1, batches)]
     bounds = [None, *sorted(set(hashes.approxQuantile("doc_id", steps, 0.01))), None]
-    runs, dropped = SortedRuns(documents.sparkSession, buckets), []
+    runs, dropped = SortedRuns(documents.sparkSession), []
     for low, high in zip(bounds, bounds[1:]):
         batch = hashes
         if low is not None:
