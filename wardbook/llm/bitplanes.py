@@ -49,7 +49,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, compressor = word_encoder(tokenizer), zstandard.ZstdCompressor(level=3)
         part = TaskContext.get().partitionId()
-        for chunk, batch in enumerate(slices(batches, limit=8 << 20)):
+        for chunk, batch in enumerate(slices(batches, limit=6 << 20)):
             ids, bounds = encoder.encode(batch["text"])
             ids = np.insert(ids, bounds[1:], np.uint32(end_id))
             blocks = [pack_block(ids[i:i + BLOCK], compressor) for i in range(0, len(ids), BLOCK)]

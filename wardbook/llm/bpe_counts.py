@@ -105,7 +105,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 1024) -> Dat
         counter = token_counter(tokenizer)
         for batch in slices(batches):
             texts = pc.fill_null(batch["text"], "")
-            counts = [counter.count(text) for text in texts.to_pylist()]
+            counts = [counter.count(text) for text in texts.to_numpy(zero_copy_only=False)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pc.cast(pc.binary_length(texts), pa.int64()), pa.array(counts, pa.int64())],
                 ["doc_id", "n_bytes", "n_tokens"])

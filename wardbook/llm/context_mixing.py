@@ -54,7 +54,7 @@ PHRASE_COLUMNS = ("row long, doc_id long, learned boolean, phrase long, n_tokens
 def count_words(documents: DataFrame) -> DataFrame:
     """Every distinct word with its number of occurrences in rows to learn from; the empty word ends a text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=16 << 20):
+        for batch in slices(batches, limit=8 << 20):
             words = words_of(batch["text"])
             learned = np.repeat(batch["learned"].to_numpy(zero_copy_only=False), np.diff(words.first))
             hashes, first, codes = np.unique(words.hashes, return_index=True, return_inverse=True)

@@ -17,60 +17,55 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000
+#: Runs remembered per worker, at about 200 bytes each.
+REMEMBERED = 300_000
 #: The tokenizer's own split pattern, applied to lower-cased text.
 RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
 
+def packed(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 class WordEncoder:
     """Encodes for a lower-casing BPE tokenizer that drops white space, such as word_bpe_49k.json."""
 
     def __init__(self, path: str):
         self.whole = Tokenizer.from_file(path)
         self.special = tuple(t.content for t in self.whole.get_added_tokens_decoder().values())
-        self.known: dict[str, list[int]] = {}
-
-    def run_ids(self, run: str) -> list[int]:
-        """Ids of lower-case ASCII letters, which the model takes as they are."""
-        ids = self.known.get(run)
-        if ids is None:
-            ids = [t.id for t in self.whole.model.tokenize(run)]
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[run] = ids
-        return ids
+        self.known: dict[str, bytes] = {}
 
-    def other_ids(self, run: str) -> list[int]:
-        """Ids of any run, through the whole tokenizer."""
+    def run_ids(self, run: str, plain: bool) -> bytes:
+        """Ids of a run as little-endian unsigned 32-bit; the model takes plain lower-case ASCII letters as they are."""
         ids = self.known.get(run)
         if ids is None:
-            ids = self.whole.encode(run, add_special_tokens=False).ids
+            model = self.whole.model
+            ids = packed([t.id for t in model.tokenize(run)] if plain else self.whole.encode(run, add_special_tokens=False).ids)
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
             self.known[run] = ids
         return ids
 
-    def word_ids(self, word: str) -> list[int]:
+    def word_ids(self, word: str) -> bytes:
         if word.isascii():
             lower = word.lower()
             if lower.isalpha():
-                return self.run_ids(lower)
+                return self.run_ids(lower, True)
             if lower[:-1].isalpha() and word[-1] in ".,":
-                return self.run_ids(lower[:-1]) + self.other_ids(word[-1])
+                return self.run_ids(lower[:-1], True) + self.run_ids(word[-1], False)
         if "<|" in word and any(s in word for s in self.special):
-            return self.whole.encode(word, add_special_tokens=False).ids
+            return packed(self.whole.encode(word, add_special_tokens=False).ids)
         lower = normalize("NFC", word).replace("Σ", "σ").lower()
-        return [i for run in RUNS.findall(lower)
-                for i in (self.run_ids(run) if run.isascii() and run.isalpha() else self.other_ids(run))]
+        return b"".join([self.run_ids(run, run.isascii() and run.isalpha()) for run in RUNS.findall(lower)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where those of each text begin, then the end. Null counts as empty."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         bounds = np.asarray(words.offsets) - words.offsets[0].as_py()
         coded = words.flatten().dictionary_encode()
-        table = [self.word_ids(word) for word in coded.dictionary.to_pylist()]
-        sizes = np.fromiter(map(len, table), np.int64, len(table))
-        flat = np.fromiter((i for ids in table for i in ids), np.uint32, int(sizes.sum()))
+        table = [self.word_ids(word) for word in coded.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
+        flat = np.frombuffer(b"".join(table), "<u4")
         codes = np.asarray(coded.indices)
         lengths = sizes[codes]
         ends = np.cumsum(lengths)

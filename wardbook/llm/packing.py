@@ -36,7 +36,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_i
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        for batch in slices(batches, limit=16 << 20):
+        for batch in slices(batches, limit=6 << 20):
             ids, bounds = encoder.encode(batch["text"])
             rows = []
             for doc_id, a, b in zip(batch["doc_id"].to_pylist(), bounds, bounds[1:]):
