@@ -15,6 +15,8 @@ ORDERED = [
     ("patient_distinct_treatments", patients.PATIENT_DISTINCT_TREATMENTS_SQL),
     ("diagnosis_frequency", clinical.DIAGNOSIS_FREQUENCY_SQL),
     ("diagnosis_frequency_by_recency", clinical.DIAGNOSIS_FREQUENCY_BY_RECENCY_SQL),
+    ("current_diagnosis_frequency_by_recency", clinical.CURRENT_DIAGNOSIS_FREQUENCY_BY_RECENCY_SQL),
+    ("doctor_diagnoses_by_recency", staff.DOCTOR_DIAGNOSES_BY_RECENCY_SQL),
     ("current_diagnosis_frequency", clinical.CURRENT_DIAGNOSIS_FREQUENCY_SQL),
     ("current_treatment_frequency", clinical.CURRENT_TREATMENT_FREQUENCY_SQL),
     ("treatment_frequency_by_recency", clinical.TREATMENT_FREQUENCY_BY_RECENCY_SQL),

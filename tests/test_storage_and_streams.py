@@ -11,9 +11,12 @@ import pytest
 
 from tests.golden_feeds import ASSIGN, PERSON, TREAT
 from tests.helpers import rows_of, same_multiset
+from wardbook.jobs import quarantine_to
+from wardbook.operators.integrity import QUARANTINED_TABLES
 from wardbook.operators.load import DeliveryLoad, incremental_load
 from wardbook.schema import FEED_SCHEMA, TABLE_SCHEMAS, Feeds, Hospital
 from wardbook.sources.tables import export_parquet_tables, read_store, read_table, same_rows, write_table
+from wardbook.sources import tables
 from wardbook.streaming import feeds as streams
 
 EXPECTED_FIRST_RUN = {"employees": 2, "patients": 3, "emergency_contacts": 3, "insurance": 3, "admissions": 4,
@@ -57,6 +60,38 @@ def test_restart_after_a_partial_run_converges(spark, delivery, scratch):
         assert same_rows(df, store.table(table)).count() == 0, table
 
 
+def test_a_load_stopped_after_every_table_equals_an_uninterrupted_one(spark, delivery, scratch, monkeypatch):
+    incremental_load(delivery, f"{scratch}/whole")
+    appended = []
+
+    def write_then_stop(df, root, table, mode="append"):
+        write_table(df, root, table, mode)
+        if root.endswith("stopped") and mode == "append":
+            appended.append(table)
+            raise InterruptedError(table)
+
+    monkeypatch.setattr(tables, "write_table", write_then_stop)
+    for _ in EXPECTED_FIRST_RUN:
+        with pytest.raises(InterruptedError):
+            incremental_load(delivery, f"{scratch}/stopped")
+    assert sorted(appended) == sorted(EXPECTED_FIRST_RUN)
+    assert all(r.n_added == 0 for r in incremental_load(delivery, f"{scratch}/stopped").collect())
+    for table in EXPECTED_FIRST_RUN:
+        assert same_rows(*[read_table(spark, f"{scratch}/{run}", table) for run in ("whole", "stopped")]).count() == 0
+    assert same_rows(*[spark.read.parquet(f"{scratch}/{run}/rejects") for run in ("whole", "stopped")]).count() == 0
+
+
+def test_clean_and_quarantined_rows_make_up_each_table(spark, data_dir, scratch):
+    db = Hospital.read(spark, os.path.join(data_dir, "odd"))
+    reasons = quarantine_to(db, scratch)
+    assert reasons.count() > 0
+    for table in QUARANTINED_TABLES:
+        quarantined = spark.read.parquet(f"{scratch}/quarantine/{table}")
+        assert quarantined.filter("reasons IS NULL OR reasons = ''").count() == 0
+        rows = read_table(spark, f"{scratch}/clean", table).unionByName(quarantined.drop("reasons"))
+        assert same_rows(rows, db.table(table).select(*rows.columns)).count() == 0
+
+
 def test_incremental_load_matches_stored_people_and_continues_ids(spark, delivery, scratch):
     # A store that already knows one patient and one doctor (made-up rows).
     write_table(spark.createDataFrame([(7, "Ilse", "varga", "doctor")], TABLE_SCHEMAS["employees"]), scratch, "employees")

@@ -170,6 +170,14 @@ def frequent_admission_doctors(spark: SparkSession, folder: str) -> DataFrame:
     return staff.frequent_admission_doctors(_db(spark, folder))
 
 
+def current_diagnosis_frequency_by_recency(spark: SparkSession, folder: str) -> DataFrame:
+    return clinical.current_diagnosis_frequency_by_recency(_db(spark, folder))
+
+
+def doctor_diagnoses_by_recency(spark: SparkSession, folder: str) -> DataFrame:
+    return staff.doctor_diagnoses_by_recency(_db(spark, folder))
+
+
 def doctor_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
     return staff.doctor_diagnoses(_db(spark, folder))
 
@@ -314,13 +322,18 @@ def treatments_outside_stays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Write clean and quarantined rows under the checkpoint folder; return the quarantined rows."""
-    target = scratch_folder(spark, "quarantine")
-    clean, reasons = _integrity.quarantine_invalid_rows(_db(spark, folder))
-    for table, df in clean.items():
-        _tables.write_table(df, target + "/clean", table, mode="overwrite")
-    reasons.write.mode("overwrite").parquet(target + "/quarantine")
-    return spark.read.schema("table_name string, key string, reasons string").parquet(target + "/quarantine")
+    """Write clean rows and quarantined rows (with reasons) per table; return keys and reasons of the latter."""
+    return quarantine_to(_db(spark, folder), scratch_folder(spark, "quarantine"))
+
+
+def quarantine_to(db: Hospital, target: str) -> DataFrame:
+    """Split the tables of ``db`` into ``target``/clean/TABLE and ``target``/quarantine/TABLE."""
+    _integrity.quarantine_reasons(db).write.parquet(target + "/reasons")
+    reasons = db.spark.read.schema("table_name string, key string, reasons string").parquet(target + "/reasons")
+    for table, (clean, quarantined) in _integrity.quarantine_invalid_rows(db, reasons).items():
+        _tables.write_table(clean, target + "/clean", table, mode="overwrite")
+        quarantined.write.parquet(f"{target}/quarantine/{table}")
+    return reasons
 
 
 # Sketches, graphs and models -----------------------------------------------------

@@ -216,18 +216,16 @@ def quarantine_reasons(db: Hospital) -> DataFrame:
             .agg(F.array_join(F.array_sort(F.collect_set("reason")), ",").alias("reasons")))
 
 
-def quarantine_invalid_rows(db: Hospital) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Split each stored table into clean rows and the quarantined rows' reasons.
+def quarantine_invalid_rows(db: Hospital, reasons: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Each stored table as (clean rows, quarantined rows with all columns and their reasons).
 
-    A row is quarantined when its table and key value are reported; whole
-    repeated rows give one quarantine row. Clean rows plus quarantined rows
-    make up each table.
+    ``reasons`` comes from :func:`quarantine_reasons`; store it first, since every
+    table reads it. A row is quarantined when its table and key value are
+    reported, so clean plus quarantined rows equal the table, repeats included.
     """
-    reasons = quarantine_reasons(db)
-    clean = {}
+    split = {}
     for table in QUARANTINED_TABLES:
-        flagged = reasons.filter(F.col("table_name") == table).select(F.col("key").alias("_qkey"))
-        df = db.table(table)
-        clean[table] = (df.withColumn("_qkey", _row_key(table))
-                        .join(flagged, "_qkey", "left_anti").drop("_qkey"))
-    return clean, reasons
+        flagged = reasons.filter(F.col("table_name") == table).select(F.col("key").alias("_qkey"), "reasons")
+        keyed = db.table(table).withColumn("_qkey", _row_key(table))
+        split[table] = (keyed.join(flagged, "_qkey", "left_anti").drop("_qkey"), keyed.join(flagged, "_qkey").drop("_qkey"))
+    return split

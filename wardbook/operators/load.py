@@ -17,14 +17,14 @@ above the stored maxima.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.keys import number_in_order
 from wardbook.functions.text import name_key, strip_ctl
-from wardbook.schema import Feeds, Hospital
+from wardbook.schema import TABLE_KEYS, Feeds, Hospital
 from wardbook.session import checkpoint_root
 from wardbook.sources.feeds import (
     STAFF_CATEGORIES, STAY_TAG, parse_assignment_feed, parse_person_feed, parse_treatment_feed,
@@ -340,6 +340,8 @@ def name_conflicts(person_feed: DataFrame, stored: Hospital) -> DataFrame:
                                        "stored_firstname")
 
 
+#: Tables that a delivery adds to, parents first.
+LOAD_ORDER = ["employees", "patients", "emergency_contacts", "insurance", "admissions", "assigned_doctors", "treatments"]
 REJECTS_SCHEMA = "feed string, feed_file string, line_no bigint, raw_line string, reason string"
 
 
@@ -364,30 +366,46 @@ def full_feed_load(feeds: Feeds, rooms: DataFrame, target: str) -> DataFrame:
     return spark.createDataFrame(written, "table_name string, n_rows bigint")
 
 
+def delivery_name(feeds: Feeds) -> str:
+    """A name that depends on the delivery's lines alone, so a repeated delivery is recognised."""
+    lines = reduce(DataFrame.unionByName, [feed.select(F.lit(i).alias("feed"), *_POS, "line") for i, feed in
+                                           enumerate((feeds.person, feeds.assignment, feeds.treatment))])
+    digests = [F.sum(F.pmod(F.xxhash64(F.lit(seed), "feed", *_POS, "line"), F.lit(1 << 31))) for seed in (1, 2)]
+    count, first, second = lines.agg(F.count(F.lit(1)), *digests).first()
+    return f"{count}-{first or 0:x}-{second or 0:x}"
+
+
 def incremental_load(feeds: Feeds, store: str) -> DataFrame:
     """Merge a delivery into the Parquet store at ``store``, appending only rows not stored yet.
 
-    The stored tables are listed once at the start, so the whole run sees one
-    snapshot even while it appends. Each new table is materialised before it
-    is appended and parents go first, so a run stopped part-way can simply be
-    started again: what was appended is now stored and is not added twice.
-    Returns rows added per table; a second run of the same delivery adds 0.
+    All new rows, with their ids, and the rejects are first written to the
+    delivery's own folder, judged against the store as it was before. Then each
+    table takes over the rows that it does not hold yet, parents first. A run
+    stopped at any point can be started again: an unfinished folder is written
+    anew, a finished one is taken over as it is, so ids stay the same and
+    nothing is lost or added twice. Finish a stopped delivery before the next
+    one. Returns rows added per table; a second run of a delivery adds 0.
     """
-    from wardbook.sources.tables import create_tables, read_store, table_path, write_table
+    from wardbook.sources.tables import create_tables, path_exists, read_store, read_table, table_path, write_table
 
     spark = feeds.person.sparkSession
     create_tables(spark, store)
-    snapshot = read_store(spark, store)
-    load = DeliveryLoad(feeds, snapshot)
+    delivery = table_path(store, f"deliveries/{delivery_name(feeds)}")
+    rejects = table_path(delivery, "rejects")
+    if not path_exists(spark, f"{rejects}/_SUCCESS"):
+        load = DeliveryLoad(feeds, read_store(spark, store))
+        for name, df in load.tables().items():
+            write_table(df, delivery, name, mode="overwrite")
+        load.rejects.write.mode("overwrite").parquet(rejects)
     added = []
-    for name, df in load.tables().items():
-        # Every table is a deterministic function of the snapshot and the
-        # delivery, so counting and then writing see the same rows.
-        n = df.count()
+    for name in LOAD_ORDER:
+        new, key = read_table(spark, delivery, name), list(TABLE_KEYS[name])
+        missing = new.join(read_table(spark, store, name).select(*key), key, "left_anti")
+        n = missing.count()
         if n:
-            write_table(df, store, name, mode="append")
+            write_table(missing, store, name, mode="append")
         added.append((name, n))
-    load.rejects.write.mode("overwrite").parquet(table_path(store, "rejects"))
+    spark.read.schema(REJECTS_SCHEMA).parquet(rejects).write.mode("overwrite").parquet(table_path(store, "rejects"))
     return spark.createDataFrame(added, "table_name string, n_added bigint")
 
 

@@ -24,7 +24,8 @@ def _diagnosis_counts(db: Hospital) -> DataFrame:
             .agg(F.min("admit_id").alias("diagnosis_id"),
                  F.count(F.lit(1)).alias("occurrences"),
                  F.count_if(F.col("discharge_date").isNull()).alias("open_stays"),
-                 F.max("arrival_date").alias("last_seen")))
+                 F.max("arrival_date").alias("last_seen"),
+                 F.max(F.when(F.col("discharge_date").isNull(), F.col("arrival_date"))).alias("last_open")))
 
 
 def diagnosis_frequency(db: Hospital) -> DataFrame:
@@ -67,6 +68,23 @@ GROUP BY 2 HAVING count(*) FILTER (WHERE discharge_date IS NULL) > 0
 ORDER BY occurrences DESC, initial_diagnosis, diagnosis_id"""
 
 
+def current_diagnosis_frequency_by_recency(db: Hospital) -> DataFrame:
+    """Diagnoses of open stays with counts and the latest arrival among those stays, newest first."""
+    return (_diagnosis_counts(db).filter(F.col("open_stays") > 0)
+            .select("diagnosis_id", "initial_diagnosis", F.col("open_stays").alias("occurrences"),
+                    F.col("last_open").alias("last_seen"))
+            .orderBy(F.desc("last_seen"), F.desc("occurrences"), "initial_diagnosis"))
+
+
+CURRENT_DIAGNOSIS_FREQUENCY_BY_RECENCY_SQL = f"""WITH {STAYS_CTE}
+SELECT min(admit_id) AS diagnosis_id, {_DIAG} AS initial_diagnosis,
+  count(*) FILTER (WHERE discharge_date IS NULL) AS occurrences,
+  max(arrival_date) FILTER (WHERE discharge_date IS NULL) AS last_seen
+FROM stays WHERE {_DIAG} <> ''
+GROUP BY 2 HAVING count(*) FILTER (WHERE discharge_date IS NULL) > 0
+ORDER BY last_seen DESC, occurrences DESC, initial_diagnosis"""
+
+
 def admitted_patient_ids(db: Hospital) -> DataFrame:
     """Distinct patient_id values with an open stay."""
     return db.admissions.filter(F.col("discharge_date").isNull()).select("patient_id").distinct()

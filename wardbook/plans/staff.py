@@ -43,7 +43,7 @@ def frequent_admission_doctors(db: Hospital, k: int = 4) -> DataFrame:
     at most one year later (29 February plus a year is 28 February).
     """
     qualifying = qualifying_patients(distinct_stays(stay_columns(db.admissions)), k)
-    doctors = db.patients.join(qualifying, "patient_id", "left_semi").select("employee_id")
+    doctors = db.patients.join(qualifying, "patient_id", "left_semi").select("employee_id").distinct()
     return employee_names(db).join(doctors, "employee_id", "left_semi").select("employee_id", "firstname", "lastname")
 
 
@@ -85,16 +85,33 @@ SELECT DISTINCT employee_id, firstname, lastname FROM employees
 WHERE employee_id IN (SELECT employee_id FROM patients WHERE patient_id IN (SELECT patient_id FROM q))"""
 
 
-def doctor_diagnoses(db: Hospital, doctor: int | str = 1) -> DataFrame:
-    """Diagnoses of the stays of patients whose primary doctor is chosen, most frequent first."""
+def _doctor_diagnosis_counts(db: Hospital, doctor: int | str) -> DataFrame:
     their_patients = for_employees(db.patients.select("patient_id", "employee_id"), db, doctor).select("patient_id")
     stays = distinct_stays(stay_columns(db.admissions, "initial_diagnosis")).join(their_patients, "patient_id",
                                                                                   "left_semi")
     return (stays.filter(F.col("initial_diagnosis").isNotNull())
-            .groupBy(diagnosis().alias("initial_diagnosis")).agg(F.count(F.lit(1)).alias("occurrences"))
+            .groupBy(diagnosis().alias("initial_diagnosis")).agg(F.count(F.lit(1)).alias("occurrences"), F.max("arrival_date").alias("last_seen")))
+
+
+def doctor_diagnoses(db: Hospital, doctor: int | str = 1) -> DataFrame:
+    """Diagnoses of the stays of patients whose primary doctor is chosen, most frequent first."""
+    return (_doctor_diagnosis_counts(db, doctor).select("initial_diagnosis", "occurrences")
             .orderBy(F.desc("occurrences"), "initial_diagnosis"))
 
 
+def doctor_diagnoses_by_recency(db: Hospital, doctor: int | str = 1) -> DataFrame:
+    """The same diagnoses with the latest arrival of each, newest first."""
+    return (_doctor_diagnosis_counts(db, doctor)
+            .orderBy(F.desc("last_seen"), F.desc("occurrences"), "initial_diagnosis"))
+
+
+DOCTOR_DIAGNOSES_BY_RECENCY_SQL = f"""WITH {STAYS_CTE}
+SELECT {trim_sql('initial_diagnosis')} AS initial_diagnosis, count(*) AS occurrences, max(arrival_date) AS last_seen
+FROM stays WHERE initial_diagnosis IS NOT NULL
+  AND patient_id IN (SELECT patient_id FROM patients WHERE employee_id = 1)
+GROUP BY 1 ORDER BY last_seen DESC, occurrences DESC, initial_diagnosis"""
+
+
 DOCTOR_DIAGNOSES_SQL = f"""WITH {STAYS_CTE}
 SELECT {trim_sql('initial_diagnosis')} AS initial_diagnosis, count(*) AS occurrences
 FROM stays WHERE initial_diagnosis IS NOT NULL
@@ -158,7 +175,7 @@ WHERE per.n = (SELECT count(*) FROM adm)"""
 
 def treating_staff(db: Hospital) -> DataFrame:
     """Employees who have ordered at least one treatment."""
-    return (employee_names(db).join(db.treatments.select("employee_id"), "employee_id", "left_semi")
+    return (employee_names(db).join(db.treatments.select("employee_id").distinct(), "employee_id", "left_semi")
             .select("employee_id", "firstname", "lastname"))
 
 

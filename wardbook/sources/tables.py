@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 def create_tables(spark: SparkSession, root: str) -> None:
     """Create every table folder that does not exist yet, empty, with its schema."""
     for table, schema in TABLE_SCHEMAS.items():
-        if not _exists(spark, table_path(root, table)):
+        if not path_exists(spark, table_path(root, table)):
             spark.createDataFrame([], schema).write.mode("append").parquet(table_path(root, table))
 
 
@@ -44,7 +44,7 @@ def read_store(spark: SparkSession, root: str) -> Hospital:
     return Hospital(spark, None, {t: read_table(spark, root, t) for t in TABLE_SCHEMAS})
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
