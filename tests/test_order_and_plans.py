@@ -47,3 +47,8 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, data_dir, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, (name, bad)
+
+
+def test_late_lines_split_each_feed_line_once(spark, data_dir):
+    plan = jobs.late_feed_lines(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(line#") == 2  # the person feed's and the treatment feed's

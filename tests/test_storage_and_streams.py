@@ -154,16 +154,42 @@ def test_streaming_room_occupancy_matches_batch(spark, delivery, scratch):
                                     (9, 1, __import__("datetime").datetime(2032, 2, 29, 10))]
 
 
-def test_windowed_counts_drop_stragglers(spark, scratch):
-    # Made-up treatment lines: two in one hour, one a day later, then one three days late.
-    lines = [("site001/treat_20310101.txt", 1, "A, B, P, X, 2031-01-01 10:05"),
-             ("site001/treat_20310101.txt", 2, "A, B, P, X, 2031-01-01 10:55"),
-             ("site001/treat_20310102.txt", 1, "A, B, M, Y, 2031-01-03 12:00"),
-             ("site001/treat_20310104.txt", 1, "A, B, M, Y, 2031-01-05 09:00"),
-             ("site001/treat_20310105.txt", 1, "A, B, M, Y, 2031-01-01 11:30")]
-    _land(f"{scratch}/landing", [[l] for l in lines], "treat")
-    got = streams.windowed_treatment_counts(spark, f"{scratch}/landing", f"{scratch}/hourly", f"{scratch}/ckpt",
-                                            lateness="1 day", max_files_per_trigger=1)
+def test_a_replayed_streaming_batch_keeps_its_ids(spark, delivery, scratch, monkeypatch):
+    """The stream stops between planning a batch and finishing it, and after half of its rows were stored."""
+    _land(f"{scratch}/landing", [TREAT[:5], TREAT[5:]], "treat")
+    run = lambda: streams.streaming_feed_load(spark, f"{scratch}/landing", delivery.person, f"{scratch}/store",
+                                              f"{scratch}/ckpt")
+
+    def half(planned, store, table):
+        write_table(planned.orderBy(planned.treatment_id.desc()).limit(1), store, table)
+        raise InterruptedError(table)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streams, "take_over", half)
+        with pytest.raises(Exception, match="InterruptedError"):
+            run()
+    assert read_table(spark, f"{scratch}/store", "treatments").count() == 1
+    assert same_multiset(rows_of(run()), rows_of(DeliveryLoad(delivery).treatments))
+
+
+# Made-up people and treatment lines: two in one hour, one of them delivered twice, one line of an unknown
+# patient, later ones, and one four days late.
+HOURLY_PEOPLE = [("site001/person_20310101.txt", 1, "D, Bo, Berg,,,,,,,,,,"),
+                 ("site001/person_20310101.txt", 2,
+                  "P, Al, Alm, 5, Cy Alm, +999 0000 000001, POL-1, Acme Cover, Berg, Flu, 2031-01-01 08:00, null")]
+HOURLY_LINES = [("site001/treat_20310101.txt", 1, "Alm, Berg, P, X, 2031-01-01 10:05"),
+                ("site001/treat_20310101.txt", 2, "Alm, Berg, P, X, 2031-01-01 10:55"),
+                ("site001/treat_20310101.txt", 3, "ALM, Berg, P, X, 2031-01-01 10:55"),
+                ("site001/treat_20310101.txt", 4, "Ghost, Berg, P, X, 2031-01-01 10:56"),
+                ("site001/treat_20310102.txt", 1, "Alm, Berg, M, Y, 2031-01-03 12:00"),
+                ("site001/treat_20310104.txt", 1, "Alm, Berg, M, Y, 2031-01-05 09:00"),
+                ("site001/treat_20310105.txt", 1, "Alm, Berg, M, Y, 2031-01-01 11:30")]
+
+
+def test_windowed_counts_publish_the_last_hours_and_drop_stragglers(spark, scratch):
+    _land(f"{scratch}/landing", [[line] for line in HOURLY_LINES], "treat")
+    got = streams.windowed_treatment_counts(
+        spark, f"{scratch}/landing", spark.createDataFrame(HOURLY_PEOPLE, FEED_SCHEMA), f"{scratch}/hourly",
+        f"{scratch}/ckpt", lateness="1 day", max_files_per_trigger=1)
     hours = {(r.window_start.isoformat(), r.treatments) for r in got.collect()}
-    assert ("2031-01-01T10:00:00", 2) in hours
-    assert not any(h.startswith("2031-01-01T11") for h, _ in hours)
+    assert hours == {("2031-01-01T10:00:00", 2), ("2031-01-03T12:00:00", 1), ("2031-01-05T09:00:00", 1)}

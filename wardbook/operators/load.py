@@ -74,6 +74,12 @@ def _next_id(df: DataFrame | None, id_col: str) -> int:
     return 1 if top is None else int(top) + 1
 
 
+def _of_same_times(stored: DataFrame, new: DataFrame, time: str) -> DataFrame:
+    """Stored rows within the time range of ``new``: equal facts have equal times, so no match is lost."""
+    first, last = new.agg(F.min(time), F.max(time)).first()
+    return stored.filter(F.col(time).between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
+
+
 class DeliveryLoad:
     """All tables and rejects of one delivery, each computed once and on demand."""
 
@@ -187,8 +193,8 @@ class DeliveryLoad:
         firsts = first_in_feed_order(ok, ["patient_id", "arrival_date"], [])
         stored = self._stored("admissions")
         if stored is not None:
-            firsts = firsts.join(stored.select("patient_id", "arrival_date"), ["patient_id", "arrival_date"],
-                                 "left_anti")
+            known = _of_same_times(stored.select("patient_id", "arrival_date"), self._stay_lines, "arrival_date")
+            firsts = firsts.join(known, ["patient_id", "arrival_date"], "left_anti")
         firsts = firsts.select(*_POS).withColumn("_first", F.lit(True))
         return _stage(lines.join(firsts, _POS, "left")
                       .withColumn("reason", F.coalesce(
@@ -247,15 +253,15 @@ class DeliveryLoad:
     # Treatment feed ----------------------------------------------------------------
     @cached_property
     def _treatment_verdicts(self) -> DataFrame:
-        lines = self._resolve(parse_treatment_feed(self.feeds.treatment), "patient_lastname", "employee_lastname")
+        lines = _stage(self._resolve(parse_treatment_feed(self.feeds.treatment), "patient_lastname", "employee_lastname"))
         fact = ["patient_id", "employee_id", "treatment_type", "treatment_name", "treated_at"]
         ok = lines.filter(F.col("_pre").isNull())
         firsts = first_in_feed_order(ok, fact, [])
         stored = self.known_treatments if self.known_treatments is not None else self._stored("treatments")
         if stored is not None:
-            known = stored.select("patient_id", "employee_id",
-                                  F.upper(strip_ctl("treatment_type")).alias("treatment_type"),
-                                  strip_ctl("treatment_name").alias("treatment_name"), "treated_at")
+            known = _of_same_times(stored, ok, "treated_at").select(
+                "patient_id", "employee_id", F.upper(strip_ctl("treatment_type")).alias("treatment_type"),
+                strip_ctl("treatment_name").alias("treatment_name"), "treated_at")
             firsts = firsts.join(known, fact, "left_anti")
         firsts = firsts.select(*_POS).withColumn("_first", F.lit(True))
         return _stage(lines.join(firsts, _POS, "left")
@@ -375,6 +381,18 @@ def delivery_name(feeds: Feeds) -> str:
     return f"{count}-{first or 0:x}-{second or 0:x}"
 
 
+def take_over(planned: DataFrame, store: str, table: str) -> int:
+    """Append the planned rows that a stored table does not hold yet, by key; return how many."""
+    from wardbook.sources.tables import read_table, write_table
+
+    key = list(TABLE_KEYS[table])
+    missing = planned.join(read_table(planned.sparkSession, store, table).select(*key), key, "left_anti")
+    n = missing.count()
+    if n:
+        write_table(missing, store, table, mode="append")
+    return n
+
+
 def incremental_load(feeds: Feeds, store: str) -> DataFrame:
     """Merge a delivery into the Parquet store at ``store``, appending only rows not stored yet.
 
@@ -397,14 +415,7 @@ def incremental_load(feeds: Feeds, store: str) -> DataFrame:
         for name, df in load.tables().items():
             write_table(df, delivery, name, mode="overwrite")
         load.rejects.write.mode("overwrite").parquet(rejects)
-    added = []
-    for name in LOAD_ORDER:
-        new, key = read_table(spark, delivery, name), list(TABLE_KEYS[name])
-        missing = new.join(read_table(spark, store, name).select(*key), key, "left_anti")
-        n = missing.count()
-        if n:
-            write_table(missing, store, name, mode="append")
-        added.append((name, n))
+    added = [(name, take_over(read_table(spark, delivery, name), store, name)) for name in LOAD_ORDER]
     spark.read.schema(REJECTS_SCHEMA).parquet(rejects).write.mode("overwrite").parquet(table_path(store, "rejects"))
     return spark.createDataFrame(added, "table_name string, n_added bigint")
 

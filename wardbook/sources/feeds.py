@@ -52,15 +52,25 @@ def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
             .select("feed_file", (F.col("_off") + F.col("_in_split")).cast("long").alias("line_no"), "line"))
 
 
+def _computed_once(df: DataFrame) -> DataFrame:
+    """The same rows behind a generator, which the optimizer does not merge with later steps.
+
+    A later filter on a derived column would otherwise repeat the whole
+    expression behind it, down to the split of the line, at every use.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def _split_fields(feed: DataFrame, count: int) -> DataFrame:
     """Non-blank lines with the field count ``_n`` and trimmed fields ``_f0`` .. ``_f{count-1}``.
 
     Each later step reads these columns by name, so every field is split and
     trimmed once per line however often the validation rules look at it.
     """
-    parts = non_blank(feed).select("feed_file", "line_no", F.split("line", ",", -1).alias("_parts"))
-    return parts.select("feed_file", "line_no", F.size("_parts").alias("_n"),
-                        *[strip_ctl(F.get(F.col("_parts"), i)).alias(f"_f{i}") for i in range(count)])
+    parts = _computed_once(non_blank(feed).select("feed_file", "line_no", F.split("line", ",", -1).alias("_parts")))
+    return _computed_once(parts.select(
+        "feed_file", "line_no", F.size("_parts").alias("_n"),
+        *[strip_ctl(F.get(F.col("_parts"), i)).alias(f"_f{i}") for i in range(count)]))
 
 
 def _present(c: Column | str) -> Column:
@@ -95,7 +105,7 @@ def parse_person_feed(feed: DataFrame) -> DataFrame:
         "*", F.col("_f0").isin(*STAFF_CATEGORIES).alias("_staff"), (F.col("_f0") == F.lit(STAY_TAG)).alias("_stay"),
         parse_integer("_f3").alias("_room"), feed_time_parts("_f10").alias("_ap"), feed_time_parts("_f11").alias("_dp"),
         (F.col("_f11") == F.lit("null")).alias("_open"))
-    typed = staged.select("*", time_from_parts("_ap").alias("_arr"), time_from_parts("_dp").alias("_dis"))
+    typed = _computed_once(staged.select("*", time_from_parts("_ap").alias("_arr"), time_from_parts("_dp").alias("_dis")))
     stay_ok = F.coalesce(
         (F.col("_n") == STAY_FIELDS) & F.col("_room").isNotNull() & F.col("_arr").isNotNull()
         & (F.col("_open") | (F.col("_dis") >= F.col("_arr"))), F.lit(False))
@@ -148,7 +158,7 @@ def parse_treatment_feed(feed: DataFrame) -> DataFrame:
     """Typed (patient, employee, type, name, time) treatment fields with position and verdict."""
     fields = _split_fields(feed, TREATMENT_FIELDS)
     staged = fields.select("*", F.upper("_f2").alias("_type"), feed_time_parts("_f4").alias("_tp"))
-    typed = staged.select("*", time_from_parts("_tp").alias("_at"))
+    typed = _computed_once(staged.select("*", time_from_parts("_tp").alias("_at")))
     well_formed = F.coalesce(
         (F.col("_n") == TREATMENT_FIELDS) & _present("_f0") & _present("_f1") & _present("_f3")
         & F.col("_type").isin(*TREATMENT_TYPES) & F.col("_at").isNotNull(), F.lit(False))

@@ -32,10 +32,10 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[
     bounds = (spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b",
                               properties=properties).first())
     reader = spark.read.option("preferTimestampNTZ", "true")
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None or bounds[0] is None:
         df = reader.jdbc(url, table, properties=properties)
     else:
-        df = reader.jdbc(url, table, column=key, lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+        df = reader.jdbc(url, table, column=key, lowerBound=int(bounds[0]), upperBound=int(bounds[1]) + 1,
                          numPartitions=partitions, properties=properties)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[table].fields])
 

@@ -3,9 +3,8 @@
 Feed files land in a folder in feed order (file name order); each holds
 positioned lines (feed_file, line_no, line) as Parquet. Every job keeps its
 progress in a checkpoint folder, so a stopped job restarted on the same
-folders continues where it stopped. Sinks written from ``foreachBatch`` are
-made idempotent by comparing with what is already stored, because a batch
-can be replayed after a failure.
+folders continues where it stopped. A batch can be replayed after a failure,
+so each writes to a folder of its own number, which a replay overwrites.
 """
 
 from __future__ import annotations
@@ -13,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.operators.load import DeliveryLoad
+from wardbook.operators.load import DeliveryLoad, take_over
 from wardbook.functions.text import name_key
 from wardbook.schema import FEED_SCHEMA, Feeds
 from wardbook.sources.feeds import parse_treatment_feed
-from wardbook.sources.tables import create_tables, read_table, table_path
+from wardbook.sources.tables import create_tables, path_exists, read_table, table_path, write_table
 
 _FACT = ["patient_id", "employee_id", "treatment_type", "treatment_name", "treated_at"]
 
@@ -48,24 +47,35 @@ def streaming_feed_load(spark: SparkSession, landing: str, person_feed: DataFram
 
     Each micro-batch is resolved against the delivery's people, stripped of
     facts already stored, and numbered after the largest stored id in feed
-    order, so the final table equals a batch load of the whole feed however
-    the stream was cut and however often it was restarted.
+    order. The result is written whole beside the stream's progress before the
+    table takes over any of it, and a replayed batch reuses it. So the final
+    table equals a batch load of the whole feed, id for id, however the stream
+    was cut and wherever it was stopped.
     """
     create_tables(spark, store)
     people = _people(person_feed)
     empty = person_feed.limit(0)
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
-        stored = read_table(spark, store, "treatments")
-        load = DeliveryLoad(Feeds(empty, empty, batch), people=people, known_treatments=stored)
-        new_rows = load.treatments.checkpoint(eager=True)
-        if new_rows.take(1):
-            new_rows.write.mode("append").parquet(table_path(store, "treatments"))
+        planned = f"{checkpoint}/planned/{epoch_id}"
+        if not path_exists(spark, f"{table_path(planned, 'treatments')}/_SUCCESS"):
+            stored = read_table(spark, store, "treatments")
+            load = DeliveryLoad(Feeds(empty, empty, batch), people=people, known_treatments=stored)
+            write_table(load.treatments, planned, "treatments", mode="overwrite")
+        take_over(read_table(spark, planned, "treatments"), store, "treatments")
 
     _run(feed_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(load_batch), checkpoint)
     return read_table(spark, store, "treatments")
 
 
+def _accepted(lines: DataFrame, people: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Valid treatment lines of known patients and employees, with their ids."""
+    pats, emps = people
+    return (lines.filter(F.col("problem").isNull())
+            .join(pats.select(F.col("_key").alias("_pk"), "patient_id"), name_key("patient_lastname") == F.col("_pk"))
+            .join(emps.select(F.col("_key").alias("_ek"), "employee_id"), name_key("employee_lastname") == F.col("_ek")))
+
+
 def streaming_treatment_counts(spark: SparkSession, landing: str, person_feed: DataFrame, sink: str,
                                checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of accepted treatments per name, with de-duplication state in the checkpoint.
@@ -74,13 +84,8 @@ def streaming_treatment_counts(spark: SparkSession, landing: str, person_feed: D
     checkpointed), so a restart never counts a line twice; the counts table is
     rewritten from the complete aggregate after every batch.
     """
-    pats, emps = _people(person_feed)
     lines = parse_treatment_feed(feed_stream(spark, landing, max_files_per_trigger))
-    resolved = (lines.filter(F.col("problem").isNull())
-                .join(pats.select(F.col("_key").alias("_pk"), "patient_id"), name_key("patient_lastname") == F.col("_pk"))
-                .join(emps.select(F.col("_key").alias("_ek"), "employee_id"),
-                      name_key("employee_lastname") == F.col("_ek")))
-    counts = resolved.dropDuplicates(_FACT).groupBy("treatment_name").agg(F.count(F.lit(1)).alias("occurrences"))
+    counts = _accepted(lines, _people(person_feed)).dropDuplicates(_FACT).groupBy("treatment_name").agg(F.count(F.lit(1)).alias("occurrences"))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink)
@@ -129,19 +134,29 @@ def _as_wall_clock(instant: F.Column) -> F.Column:
     return F.timestamp_add("SECOND", F.unix_seconds(instant), _epoch())
 
 
-def windowed_treatment_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+def windowed_treatment_counts(spark: SparkSession, landing: str, person_feed: DataFrame, sink: str, checkpoint: str,
                               lateness: str = "1 day", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Valid treatment lines per hour of treatment time; lines later than ``lateness`` are dropped.
+    """Accepted treatments per hour of treatment time; lines later than ``lateness`` are dropped.
 
-    Windows are emitted once the watermark passes their end (append mode), so
-    the sink is a plain Parquet table and the state holds only open hours.
+    A fact delivered twice counts once. The state holds only the facts and hours
+    that the watermark has not passed. Each batch writes the hours it changed to
+    its own folder; counts only grow, so an hour's count is its largest one, and
+    the latest hours are there although later lines may still raise them.
     """
+    schema = "window_start timestamp_ntz, window_end timestamp_ntz, treatments bigint"
     lines = parse_treatment_feed(feed_stream(spark, landing, max_files_per_trigger))
-    timed = lines.filter(F.col("problem").isNull()).select(_as_instant("treated_at").alias("event_time"))
+    timed = _accepted(lines, _people(person_feed)).withColumn("event_time", _as_instant("treated_at"))
     hourly = (timed.withWatermark("event_time", lateness)
+              .dropDuplicates([*_FACT, "event_time"])
               .groupBy(F.window("event_time", "1 hour"))
               .agg(F.count(F.lit(1)).alias("treatments"))
               .select(_as_wall_clock(F.col("window.start")).alias("window_start"),
                       _as_wall_clock(F.col("window.end")).alias("window_end"), "treatments"))
-    _run(hourly.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
-    return spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, treatments bigint").parquet(sink)
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch={epoch_id}")
+
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{sink}/batch=-1")
+    _run(hourly.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    return (spark.read.schema(schema).parquet(sink).groupBy("window_start", "window_end")
+            .agg(F.max("treatments").alias("treatments")))
