@@ -13,7 +13,7 @@ from wardbook.operators.approx import (
 )
 from wardbook.functions.stays import distinct_stays
 from wardbook.operators.households import connected_components
-from wardbook.operators.risk import held_out_auc, readmission_risk_model
+from wardbook.operators.risk import held_out_auc, readmission_model_evaluation, readmission_risk_model, score_quality
 from wardbook.schema import TABLE_SCHEMAS, Hospital
 
 
@@ -92,7 +92,7 @@ def test_stay_length_quantiles_within_rank_bounds(spark, data_dir):
             assert lo - tol <= q * n <= hi + tol, (d, q)
 
 
-def test_model_finds_planted_signal_on_held_out_patients(spark):
+def planted_stays(spark) -> Hospital:
     """Made-up stays where one diagnosis is followed by a quick readmission far more often."""
     rnd = random.Random(11)
     rows, admit = [], 0
@@ -105,9 +105,38 @@ def test_model_finds_planted_signal_on_held_out_patients(spark):
             rows.append((admit, patient, "Relapse" if risky else "Checkup", t, out, 1, 1))
             gap = rnd.randint(2, 20) if (risky and rnd.random() < 0.8) else rnd.randint(45, 200)
             t = out + dt.timedelta(days=gap)
-    admissions = spark.createDataFrame(rows, TABLE_SCHEMAS["admissions"])
-    treatments = spark.createDataFrame([], TABLE_SCHEMAS["treatments"])
-    db = Hospital(spark, None, {"admissions": admissions, "treatments": treatments})
+    return Hospital(spark, None, {"admissions": spark.createDataFrame(rows, TABLE_SCHEMAS["admissions"]),
+                                  "treatments": spark.createDataFrame([], TABLE_SCHEMAS["treatments"])})
+
+
+def test_model_finds_planted_signal_on_held_out_patients(spark):
+    db = planted_stays(spark)
     scored = readmission_risk_model(db).cache()
-    assert scored.count() == len(rows)
+    assert scored.count() == db.admissions.count()
+    latest = max(r.arrival_date for r in db.admissions.collect())
+    open_outcome = db.admissions.filter(F.col("discharge_date") > F.lit(latest - dt.timedelta(days=30))).count()
+    assert scored.filter("readmitted IS NULL").count() == open_outcome > 0
     assert held_out_auc(scored) > 0.7
+
+
+def test_evaluation_ranks_and_calibrates_later_stays(spark):
+    rows = {(r.scope, r.initial_diagnosis): r for r in
+            readmission_model_evaluation(planted_stays(spark), split="2030-10-01 00:00").collect()}
+    assert set(rows) == {("all", None), ("diagnosis", "Relapse"), ("diagnosis", "Checkup")}
+    overall, parts = rows.pop(("all", None)), rows.values()
+    assert overall.auc > 0.7 and overall.stays == sum(r.stays for r in parts)
+    assert abs(overall.mean_score - sum(r.stays * r.mean_score for r in parts) / overall.stays) < 1e-9
+    assert rows["diagnosis", "Relapse"].mean_score > 2 * rows["diagnosis", "Checkup"].mean_score
+
+
+def test_auc_equals_the_share_of_ordered_pairs(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.choice(["a", "b", None]), float(rnd.random() < 0.3), rnd.randint(0, 30) / 100000) for _ in range(400)]
+    rows += [("only", 0.0, 0.5)]
+    got = {(r.scope, r.initial_diagnosis): r.auc for r in score_quality(
+        spark.createDataFrame(rows, "initial_diagnosis string, label double, risk_score double")).collect()}
+    groups = {("diagnosis", d): [r for r in rows if r[0] == d] for d in ("a", "b", "only", None)} | {("all", None): rows}
+    assert set(got) == set(groups)
+    for key, members in groups.items():
+        pairs = [(x[2] > y[2]) + (x[2] == y[2]) / 2 for x in members if x[1] for y in members if not y[1]]
+        assert got[key] == (None if not pairs else sum(pairs) / len(pairs)) or abs(got[key] - sum(pairs) / len(pairs)) < 1e-9

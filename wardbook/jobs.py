@@ -357,3 +357,7 @@ def shared_contact_households(spark: SparkSession, folder: str) -> DataFrame:
 
 def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return _risk.readmission_risk_model(_db(spark, folder))
+
+
+def readmission_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    return _risk.readmission_model_evaluation(_db(spark, folder))
