@@ -9,7 +9,7 @@ import pytest
 from tests.helpers import duck, rows_of, same_multiset, sql_rows
 from wardbook import jobs
 from wardbook.operators import approx, households, integrity, load
-from wardbook.plans import clinical, patients, rooms, staff
+from wardbook.plans import analysis, clinical, patients, rooms, staff
 from wardbook.sources import feeds
 
 CASES = [
@@ -77,6 +77,10 @@ CASES = [
     ("treatments_outside_stays", integrity.TREATMENTS_OUTSIDE_STAYS_SQL),
     ("approx_treatment_heavy_hitters", approx.APPROX_TREATMENT_HEAVY_HITTERS_SQL),
     ("shared_contact_households", households.SHARED_CONTACT_HOUSEHOLDS_SQL),
+    ("stay_fact_table", analysis.STAY_FACT_TABLE_SQL),
+    ("diagnosis_treatment_profile", analysis.DIAGNOSIS_TREATMENT_PROFILE_SQL),
+    ("treatment_assignment_audit", analysis.TREATMENT_ASSIGNMENT_AUDIT_SQL),
+    ("delivery_completeness", feeds.DELIVERY_COMPLETENESS_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ import pytest
 
 from tests.golden_feeds import ASSIGN, PERSON, TREAT
 from tests.helpers import rows_of, same_multiset
+from wardbook import jobs
 from wardbook.jobs import quarantine_to
 from wardbook.operators.integrity import QUARANTINED_TABLES
 from wardbook.operators.load import DeliveryLoad, incremental_load
@@ -193,3 +194,14 @@ def test_windowed_counts_publish_the_last_hours_and_drop_stragglers(spark, scrat
         f"{scratch}/ckpt", lateness="1 day", max_files_per_trigger=1)
     hours = {(r.window_start.isoformat(), r.treatments) for r in got.collect()}
     assert hours == {("2031-01-01T10:00:00", 2), ("2031-01-03T12:00:00", 1), ("2031-01-05T09:00:00", 1)}
+
+
+def test_published_reports_hold_their_rows_and_are_replaced(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    for _ in range(2):
+        counts = {r.report: r.n_rows for r in jobs.refresh_report_catalogue(spark, folder).collect()}
+        assert len(counts) == 21
+        for name in ("readmissions", "room_census", "staff_treating_all_patients"):
+            expected = rows_of(getattr(jobs, name)(spark, folder))
+            assert counts[name] == len(expected)
+            assert same_multiset(rows_of(spark.table(f"report_{name}")), expected)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans import clinical, patients, rooms, staff
+from wardbook.plans import analysis, clinical, patients, rooms, staff
 from wardbook.operators import approx as _approx
 from wardbook.operators import households as _households
 from wardbook.operators import risk as _risk
@@ -292,6 +292,23 @@ def export_parquet_tables(spark: SparkSession, folder: str) -> DataFrame:
     return _tables.export_parquet_tables(_db(spark, folder), scratch_folder(spark, "export"))
 
 
+# Analysis tables -----------------------------------------------------------------
+def stay_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.stay_fact_table(_db(spark, folder))
+
+
+def diagnosis_treatment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.diagnosis_treatment_profile(_db(spark, folder))
+
+
+def treatment_assignment_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.treatment_assignment_audit(_db(spark, folder))
+
+
+def delivery_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return _feeds.delivery_completeness(*[read_feed(spark, folder, f) for f in ("person_feed", "assignment_feed", "treatment_feed")])
+
+
 # Integrity -----------------------------------------------------------------------
 def check_keys(spark: SparkSession, folder: str) -> DataFrame:
     return _integrity.check_keys(_db(spark, folder))
@@ -361,3 +378,30 @@ def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def readmission_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return _risk.readmission_model_evaluation(_db(spark, folder))
+
+
+# Published reports ---------------------------------------------------------------
+PUBLISHED = (
+    rooms.occupied_rooms, rooms.unoccupied_rooms, rooms.room_census, patients.patient_directory, patients.current_patients,
+    patients.discharged_between, patients.admitted_between, patients.patient_admissions, patients.patient_treatments,
+    patients.readmissions, patients.admission_statistics, clinical.diagnosis_frequency, clinical.current_diagnosis_frequency,
+    clinical.current_treatment_frequency, clinical.top_patient_diagnoses, clinical.treatment_parties, staff.staff_directory,
+    staff.frequent_admission_doctors, staff.doctor_diagnoses, staff.doctor_treatments, staff.staff_treating_all_patients,
+)
+
+
+def refresh_report_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every standard report in full and publish it as ``report_NAME``; return the rows of each.
+
+    Each run writes to a new folder and then points the views at it, so readers
+    keep the last complete tables while a run is under way, and a repeated run
+    replaces them.
+    """
+    db, root = _db(spark, folder), scratch_folder(spark, "reports")
+    for report in PUBLISHED:
+        report(db).write.parquet(f"{root}/{report.__name__}")
+    rows = []
+    for name in (report.__name__ for report in PUBLISHED):
+        spark.sql(f"CREATE OR REPLACE VIEW report_{name} AS SELECT * FROM parquet.`{root}/{name}`")
+        rows.append((name, spark.table(f"report_{name}").count()))
+    return spark.createDataFrame(rows, "report string, n_rows bigint")

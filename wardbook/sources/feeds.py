@@ -9,6 +9,8 @@ not dropped but carries the first problem found, so rejects can be reported.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -289,3 +291,55 @@ e AS (
   FROM e
 )
 SELECT * FROM d WHERE lateness_days > 1"""
+
+
+def delivery_completeness(person: DataFrame, assignment: DataFrame, treatment: DataFrame) -> DataFrame:
+    """Per site, feed and day: whether the file arrived, its lines, and how many of them are not usable.
+
+    Each site has one row per feed and calendar day from its first to its last
+    delivery of any feed, so missing files show. Files whose name tells no day
+    are counted together in a row without one.
+    """
+    feeds = {"person": (person, parse_person_feed), "assignment": (assignment, parse_assignment_feed),
+             "treatment": (treatment, parse_treatment_feed)}
+    arrived = []
+    for name, (feed, parse) in feeds.items():
+        files = feed.select("feed_file").distinct().select("feed_file", F.lit(0).alias("lines"), F.lit(0).alias("invalid_lines"))
+        judged = parse(feed).groupBy("feed_file").agg(
+            F.count(F.lit(1)).alias("lines"), F.count("problem").alias("invalid_lines"))
+        arrived.append(files.unionByName(judged).withColumn("feed", F.lit(name)))
+    slash = F.instr("feed_file", "/")
+    day = F.try_to_timestamp(F.regexp_extract("feed_file", r"([0-9]{8})\.txt$", 1), F.lit("yyyyMMdd")).cast("date")
+    found = reduce(DataFrame.unionByName, arrived).groupBy(
+        F.when(slash > 0, F.substring_index("feed_file", "/", 1)).alias("site"), "feed", day.alias("file_day")).agg(
+        F.lit(True).alias("arrived"), F.sum("lines").alias("lines"), F.sum("invalid_lines").alias("invalid_lines"))
+    spans = found.where("file_day IS NOT NULL").groupBy("site").agg(F.min("file_day").alias("_a"), F.max("file_day").alias("_b"))
+    expected = spans.select("site", F.explode(F.sequence("_a", "_b")).alias("file_day")).select(
+        "site", F.explode(F.array(*map(F.lit, feeds))).alias("feed"), "file_day", F.lit(False).alias("arrived"),
+        F.lit(0).alias("lines"), F.lit(0).alias("invalid_lines"))
+    return found.unionByName(expected).groupBy("site", "feed", "file_day").agg(
+        F.max("arrived").alias("arrived"), F.sum("lines").alias("lines"), F.sum("invalid_lines").alias("invalid_lines"))
+
+
+DELIVERY_COMPLETENESS_SQL = f"""WITH files AS (
+  SELECT 'person' AS feed, feed_file, 0 AS line, 0 AS invalid FROM person_feed
+  UNION ALL SELECT 'assignment', feed_file, 0, 0 FROM assignment_feed
+  UNION ALL SELECT 'treatment', feed_file, 0, 0 FROM treatment_feed
+  UNION ALL SELECT 'person', feed_file, 1, (problem IS NOT NULL)::INT FROM ({PARSE_PERSON_FEED_SQL})
+  UNION ALL SELECT 'assignment', feed_file, 1, (problem IS NOT NULL)::INT FROM ({PARSE_ASSIGNMENT_FEED_SQL})
+  UNION ALL SELECT 'treatment', feed_file, 1, (problem IS NOT NULL)::INT FROM ({PARSE_TREATMENT_FEED_SQL})
+),
+found AS (
+  SELECT CASE WHEN contains(feed_file, '/') THEN split_part(feed_file, '/', 1) END AS site, feed,
+    try_strptime(regexp_extract(feed_file, '([0-9]{{8}})\\.txt$', 1), '%Y%m%d')::DATE AS file_day,
+    sum(line)::BIGINT AS lines, sum(invalid)::BIGINT AS invalid_lines
+  FROM files GROUP BY ALL
+),
+days AS (
+  SELECT site, unnest(generate_series(min(file_day), max(file_day), INTERVAL 1 DAY))::DATE AS file_day
+  FROM found WHERE file_day IS NOT NULL GROUP BY site
+),
+expected AS (SELECT site, unnest(['person', 'assignment', 'treatment']) AS feed, file_day FROM days)
+SELECT coalesce(f.site, e.site) AS site, coalesce(f.feed, e.feed) AS feed, coalesce(f.file_day, e.file_day) AS file_day,
+  f.feed IS NOT NULL AS arrived, coalesce(f.lines, 0) AS lines, coalesce(f.invalid_lines, 0) AS invalid_lines
+FROM found f FULL JOIN expected e ON f.site IS NOT DISTINCT FROM e.site AND f.feed = e.feed AND f.file_day = e.file_day"""
