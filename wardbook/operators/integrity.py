@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.sqltext import STAYS_CTE, name_key_sql, trim_sql
-from wardbook.functions.stays import distinct_stays, distinct_treatments, not_reversed, treatment_facts
+from wardbook.functions.stays import distinct_stays, not_reversed, treatment_facts
 from wardbook.functions.text import MAX_FIELD_LENGTH, name_key, strip_ctl
-from wardbook.operators.intervals import assign_to_stays, overlapping_pairs
+from wardbook.operators.intervals import outside_stays, overlapping_pairs
 from wardbook.schema import TABLE_KEYS, TABLE_SCHEMAS, Hospital
 
 # Child column -> parent table and key, as the schema declares them.
@@ -168,9 +168,8 @@ WHERE (b.discharge_date IS NULL OR a.arrival_date < b.discharge_date)
 
 def treatments_outside_stays(db: Hospital) -> DataFrame:
     """Treatments given when their patient had no stay (including patients with no stays)."""
-    stays = db.admissions.dropDuplicates(["admit_id"])
-    held = assign_to_stays(distinct_treatments(db.treatments), stays, "treatment_id", "treated_at")
-    return held.filter(F.col("admit_id").isNull()).select("treatment_id", "patient_id", "treated_at")
+    treatments = db.treatments.select("treatment_id", "patient_id", "treated_at")
+    return outside_stays(treatments, db.admissions, "treated_at").distinct()
 
 
 TREATMENTS_OUTSIDE_STAYS_SQL = """SELECT DISTINCT t.treatment_id, t.patient_id, t.treated_at FROM treatments t

@@ -1,11 +1,10 @@
 """Interval joins between events and stays, and overlap detection between stays.
 
 Spark has no interval join, and an equi-join on patient_id alone would pair
-every event of a patient with every stay of that patient. Instead closed
-stays are cut into calendar-month buckets and joined on (patient_id, month),
-so each event meets only the stays that touch its month and a patient with
-a very long history spreads over many join keys. Open stays, which have no
-end to cut, are joined on patient_id alone; a patient has very few of them.
+every event of a patient with every stay of that patient. Instead stays are
+cut into calendar-month buckets and joined on (patient_id, month), so each
+event meets only the stays that touch its month and a patient with a very long
+history spreads over many join keys. An open stay reaches to the latest event.
 """
 
 from __future__ import annotations
@@ -22,6 +21,17 @@ def _months_between(start: str, end: str) -> Column:
     return F.explode(F.sequence(_month(F.col(start)), _month(F.col(end)), F.expr("INTERVAL 1 MONTH")))
 
 
+def _join_holders(events: DataFrame, stays: DataFrame, time_col: str, how: str) -> DataFrame:
+    """Join events with the stays of their patient that hold their time, as columns ``_arrival`` and ``_admit``."""
+    latest = events.agg(F.max(time_col)).scalar()
+    ended = stays.select(F.col("patient_id").alias("_patient"), F.col("admit_id").alias("_admit"),
+                         F.col("arrival_date").alias("_arrival"), F.coalesce("discharge_date", latest).alias("_end"))
+    by_month = ended.filter(F.col("_end") >= F.col("_arrival")).select("*", _months_between("_arrival", "_end").alias("_m"))
+    t = F.col(time_col)
+    return events.join(by_month, (F.col("patient_id") == F.col("_patient")) & (_month(t) == F.col("_m"))
+                       & (F.col("_arrival") <= t) & (t <= F.col("_end")), how)
+
+
 def assign_to_stays(events: DataFrame, stays: DataFrame, event_id: str, time_col: str,
                     keep: list[str] | None = None) -> DataFrame:
     """Attach to each event the stay of its patient that holds its time.
@@ -30,33 +40,19 @@ def assign_to_stays(events: DataFrame, stays: DataFrame, event_id: str, time_col
     has no end). When several hold it, the latest arrival_date, then the
     highest admit_id, wins. Events held by no stay keep null admit_id and
     arrival_date. ``events`` needs ``event_id``, patient_id and ``time_col``;
-    ``keep`` lists further event columns to carry through.
+    ``keep`` lists further event columns to carry through. Repeated rows of one
+    event come back as one.
     """
-    keep = [c for c in (keep or []) if c not in (event_id, "patient_id", time_col)]
-    ev = events.select(event_id, "patient_id", time_col, *keep)
-    st = stays.select("admit_id", "patient_id", "arrival_date", "discharge_date")
-    t = F.col(time_col)
+    cols = ["patient_id", time_col, *[c for c in (keep or []) if c not in (event_id, "patient_id", time_col)]]
+    held = _join_holders(events.select(event_id, *cols), stays, time_col, "left")
+    holder = F.when(F.col("_admit").isNotNull(), F.struct("_arrival", "_admit"))
+    best = held.groupBy(event_id).agg(F.max(holder).alias("_stay"), *[F.any_value(c).alias(c) for c in cols])
+    return best.select(event_id, *cols, F.col("_stay._admit").alias("admit_id"), F.col("_stay._arrival").alias("arrival_date"))
+
 
-    closed = (st.filter(F.col("discharge_date") >= F.col("arrival_date"))
-              .select("admit_id", "patient_id", "arrival_date", "discharge_date",
-                      _months_between("arrival_date", "discharge_date").alias("_m")))
-    in_closed = (ev.withColumn("_m", _month(t))
-                 .join(closed, ["patient_id", "_m"])
-                 .filter((F.col("arrival_date") <= t) & (t <= F.col("discharge_date"))))
-    open_stays = st.filter(F.col("discharge_date").isNull()).drop("discharge_date")
-    in_open = ev.join(open_stays, "patient_id").filter(F.col("arrival_date") <= t)
-
-    holder = F.struct(F.col("arrival_date"), F.col("admit_id")).alias("_stay")
-    candidates = (in_closed.select(event_id, "patient_id", time_col, *keep, holder)
-                  .unionByName(in_open.select(event_id, "patient_id", time_col, *keep, holder)))
-    unheld = ev.withColumn("_stay", F.lit(None).cast("struct<arrival_date:timestamp_ntz,admit_id:bigint>"))
-    best = (unheld.unionByName(candidates)
-            .groupBy(event_id)
-            .agg(F.max("_stay").alias("_stay"),
-                 *[F.any_value(c).alias(c) for c in ["patient_id", time_col, *keep]]))
-    return best.select(event_id, "patient_id", time_col, *keep,
-                       F.col("_stay.admit_id").alias("admit_id"),
-                       F.col("_stay.arrival_date").alias("arrival_date"))
+def outside_stays(events: DataFrame, stays: DataFrame, time_col: str) -> DataFrame:
+    """The events whose time no stay of their patient holds."""
+    return _join_holders(events, stays, time_col, "left_anti")
 
 
 def overlapping_pairs(stays: DataFrame) -> DataFrame:

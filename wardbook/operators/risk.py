@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.stays import (
-    diagnosis, distinct_stays, distinct_treatments, known_diagnosis, running_total_by_patient, seconds_between,
+    diagnosis, distinct_stays, known_diagnosis, running_total_by_patient, seconds_between,
     stay_columns, with_neighbours,
 )
 from wardbook.operators.intervals import assign_to_stays
@@ -53,7 +53,7 @@ def stay_features(db: Hospital, days: int = 30) -> DataFrame:
     seq = (seq.withColumn("prior_stays", (F.col("_stay_no") - 1).cast("double"))
            .withColumn("prior_readmissions", (F.col("_re_total") - F.col("_re_in")).cast("double"))
            .withColumn("label", label.cast("double")))
-    treatments = distinct_treatments(db.treatments.select("treatment_id", "patient_id", "treated_at"))
+    treatments = db.treatments.select("treatment_id", "patient_id", "treated_at")
     held = assign_to_stays(treatments, stays, "treatment_id", "treated_at")
     per_stay = (held.filter(F.col("admit_id").isNotNull())
                 .groupBy("admit_id").agg(F.count(F.lit(1)).cast("double").alias("treatments_in_stay")))

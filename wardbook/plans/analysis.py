@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.sqltext import FACTS_CTE, STAYS_CTE, trim_sql
 from wardbook.functions.stays import (
-    diagnosis, distinct_stays, distinct_treatments, is_readmission, running_total_by_patient, seconds_between,
+    diagnosis, distinct_stays, is_readmission, running_total_by_patient, seconds_between,
     stay_columns, treatment_facts, with_previous_discharge,
 )
 from wardbook.functions.text import strip_ctl
@@ -81,7 +81,7 @@ def diagnosis_treatment_profile(db: Hospital) -> DataFrame:
     """
     stays = distinct_stays(stay_columns(db.admissions, "discharge_date", "initial_diagnosis"))
     named = stays.select("admit_id", F.nullif(diagnosis(), F.lit("")).alias("initial_diagnosis"))
-    treatments = distinct_treatments(db.treatments.select("treatment_id", "patient_id", "treatment_name", "treated_at"))
+    treatments = db.treatments.select("treatment_id", "patient_id", "treatment_name", "treated_at")
     held = assign_to_stays(treatments, stays, "treatment_id", "treated_at", keep=["treatment_name"])
     given = (held.filter(F.col("admit_id").isNotNull() & F.col("treatment_name").isNotNull())
              .select("admit_id", strip_ctl("treatment_name").alias("treatment_name")).distinct())

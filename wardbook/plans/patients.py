@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.sqltext import STAYS_CTE, trim_sql
 from wardbook.functions.stays import (
-    completed, distinct_stays, distinct_treatments, is_readmission, running_total_by_patient, seconds_between,
+    completed, distinct_stays, is_readmission, running_total_by_patient, seconds_between,
     stay_columns, with_previous_discharge,
 )
 from wardbook.functions.text import name_key, strip_ctl
@@ -131,7 +131,7 @@ WHERE patient_id IN (SELECT patient_id FROM chosen)"""
 def treatments_by_stay(db: Hospital) -> DataFrame:
     """Every stored treatment with the stay it was given in (null if none holds it)."""
     stays = distinct_stays(stay_columns(db.admissions, "discharge_date"))
-    treatments = distinct_treatments(db.treatments.select("treatment_id", "patient_id", "treated_at"))
+    treatments = db.treatments.select("treatment_id", "patient_id", "treated_at")
     held = assign_to_stays(treatments, stays, "treatment_id", "treated_at")
     return held.select("treatment_id", "patient_id", "admit_id")
 
@@ -156,8 +156,8 @@ def patient_treatments(db: Hospital, patient: int | str | None = None) -> DataFr
     Treatments outside every stay come last with null admit_id and arrival_date.
     """
     stays = distinct_stays(for_patients(stay_columns(db.admissions, "discharge_date"), db, patient))
-    treatments = distinct_treatments(for_patients(
-        db.treatments.select("treatment_id", "patient_id", "treatment_name", "treated_at"), db, patient))
+    treatments = for_patients(
+        db.treatments.select("treatment_id", "patient_id", "treatment_name", "treated_at"), db, patient)
     held = assign_to_stays(treatments, stays, "treatment_id", "treated_at", keep=["treatment_name"])
     return (held.select("admit_id", "arrival_date", "treatment_id", "treatment_name", "treated_at")
             .orderBy(F.col("arrival_date").desc_nulls_last(), "treated_at", "treatment_id"))
@@ -338,7 +338,7 @@ FROM flagged GROUP BY patient_id, episode_no"""
 def first_treatment_delay(db: Hospital) -> DataFrame:
     """Per stay, the first treatment given in it and the minutes from arrival to it."""
     stays = distinct_stays(stay_columns(db.admissions, "discharge_date"))
-    treatments = distinct_treatments(db.treatments.select("treatment_id", "patient_id", "treated_at"))
+    treatments = db.treatments.select("treatment_id", "patient_id", "treated_at")
     held = assign_to_stays(treatments, stays, "treatment_id", "treated_at")
     first = (held.filter(F.col("admit_id").isNotNull())
              .groupBy("admit_id").agg(F.min("treated_at").alias("first_treated_at")))
