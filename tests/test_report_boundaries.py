@@ -6,8 +6,10 @@ import datetime as dt
 
 import pytest
 
+from wardbook.operators.consolidate import consolidate_stored_records
 from wardbook.plans import patients, rooms, staff
 from wardbook.schema import TABLE_SCHEMAS, Hospital
+from wardbook.sources.tables import read_table
 
 
 def at(day: str, time: str = "08:00") -> dt.datetime:
@@ -87,3 +89,20 @@ def test_only_staff_who_treated_every_admitted_patient(hospital):
 
 def test_rooms_without_an_open_stay_are_free(hospital):
     assert sorted(r.room_number for r in rooms.unoccupied_rooms(hospital).collect()) == [1, 4]
+
+
+def test_merged_people_bring_their_stays_together(spark, hospital, scratch):
+    people = [(20, "ILSE", " várga", "doctor"), (21, None, "Varga", "doctor")]
+    again = [(14, "ada", "QUELL", 1, 9, 9, 20)]
+    stays = [(40, 14, "Asthma", at("2031-01-01"), at("2031-01-02"), 1, 20), (41, 14, "Asthma", at("2031-07-01"), None, 1, 20)]
+    given = [(110, 14, 20, " spirometry", "P", at("2031-01-02")), (111, 14, 20, " Spirometry", "p ", at("2031-01-02"))]
+    added = {"employees": people, "patients": again, "admissions": stays, "treatments": given, "assigned_doctors": [(14, 20), (10, 1)]}
+    tables = {t: hospital.table(t).unionByName(spark.createDataFrame(rows, TABLE_SCHEMAS[t])) for t, rows in added.items()}
+    gone = consolidate_stored_records(Hospital(spark, None, tables), f"{scratch}/clean")
+    assert sorted(map(tuple, gone.collect())) == [
+        ("admissions", 9, 4), ("admissions", 40, 1), ("employees", 20, 1), ("patients", 14, 10), ("treatments", 111, 100)]
+    clean = {t: read_table(spark, f"{scratch}/clean", t) for t in added}
+    assert [tuple(r) for r in clean["assigned_doctors"].collect()] == [(10, 1)]
+    assert [(r.patient_id, r.employee_id) for r in clean["admissions"].where("admit_id = 41").collect()] == [(10, 1)]
+    assert clean["employees"].count() == 4
+    assert consolidate_stored_records(Hospital(spark, None, clean), f"{scratch}/again").count() == 0

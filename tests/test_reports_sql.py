@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import duck, rows_of, same_multiset, sql_rows
 from wardbook import jobs
-from wardbook.operators import approx, households, integrity, load
+from wardbook.operators import approx, consolidate, households, integrity, load
 from wardbook.plans import analysis, clinical, patients, rooms, staff
 from wardbook.sources import feeds
 
@@ -80,6 +80,7 @@ CASES = [
     ("stay_fact_table", analysis.STAY_FACT_TABLE_SQL),
     ("diagnosis_treatment_profile", analysis.DIAGNOSIS_TREATMENT_PROFILE_SQL),
     ("treatment_assignment_audit", analysis.TREATMENT_ASSIGNMENT_AUDIT_SQL),
+    ("consolidate_stored_records", consolidate.CONSOLIDATE_STORED_RECORDS_SQL),
     ("delivery_completeness", feeds.DELIVERY_COMPLETENESS_SQL),
 ]
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.plans import analysis, clinical, patients, rooms, staff
 from wardbook.operators import approx as _approx
+from wardbook.operators import consolidate as _consolidate
 from wardbook.operators import households as _households
 from wardbook.operators import risk as _risk
 from wardbook.operators import integrity as _integrity
@@ -343,6 +344,11 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_to(_db(spark, folder), scratch_folder(spark, "quarantine"))
 
 
+def consolidate_stored_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean copies of the stored tables to a new folder; return the ids that others replace."""
+    return _consolidate.consolidate_stored_records(_db(spark, folder), scratch_folder(spark, "consolidated"))
+
+
 def quarantine_to(db: Hospital, target: str) -> DataFrame:
     """Split the tables of ``db`` into ``target``/clean/TABLE and ``target``/quarantine/TABLE."""
     _integrity.quarantine_reasons(db).write.parquet(target + "/reasons")
