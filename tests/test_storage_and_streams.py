@@ -12,8 +12,7 @@ import pytest
 from tests.golden_feeds import ASSIGN, PERSON, TREAT
 from tests.helpers import rows_of, same_multiset
 from wardbook import jobs
-from wardbook.jobs import quarantine_to
-from wardbook.operators.integrity import QUARANTINED_TABLES
+from wardbook.operators.integrity import QUARANTINED_TABLES, quarantine_to
 from wardbook.operators.load import DeliveryLoad, incremental_load
 from wardbook.schema import FEED_SCHEMA, TABLE_SCHEMAS, Feeds, Hospital
 from wardbook.sources.tables import export_parquet_tables, read_store, read_table, same_rows, write_table

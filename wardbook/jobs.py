@@ -341,7 +341,7 @@ def treatments_outside_stays(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean rows and quarantined rows (with reasons) per table; return keys and reasons of the latter."""
-    return quarantine_to(_db(spark, folder), scratch_folder(spark, "quarantine"))
+    return _integrity.quarantine_to(_db(spark, folder), scratch_folder(spark, "quarantine"))
 
 
 def consolidate_stored_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,16 +349,6 @@ def consolidate_stored_records(spark: SparkSession, folder: str) -> DataFrame:
     return _consolidate.consolidate_stored_records(_db(spark, folder), scratch_folder(spark, "consolidated"))
 
 
-def quarantine_to(db: Hospital, target: str) -> DataFrame:
-    """Split the tables of ``db`` into ``target``/clean/TABLE and ``target``/quarantine/TABLE."""
-    _integrity.quarantine_reasons(db).write.parquet(target + "/reasons")
-    reasons = db.spark.read.schema("table_name string, key string, reasons string").parquet(target + "/reasons")
-    for table, (clean, quarantined) in _integrity.quarantine_invalid_rows(db, reasons).items():
-        _tables.write_table(clean, target + "/clean", table, mode="overwrite")
-        quarantined.write.parquet(f"{target}/quarantine/{table}")
-    return reasons
-
-
 # Sketches, graphs and models -----------------------------------------------------
 
 

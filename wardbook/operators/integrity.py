@@ -18,6 +18,7 @@ from wardbook.functions.stays import distinct_stays, not_reversed, treatment_fac
 from wardbook.functions.text import MAX_FIELD_LENGTH, name_key, strip_ctl
 from wardbook.operators.intervals import outside_stays, overlapping_pairs
 from wardbook.schema import TABLE_KEYS, TABLE_SCHEMAS, Hospital
+from wardbook.sources.tables import write_table
 
 # Child column -> parent table and key, as the schema declares them.
 FOREIGN_KEYS = [
@@ -228,3 +229,13 @@ def quarantine_invalid_rows(db: Hospital, reasons: DataFrame) -> dict[str, tuple
         keyed = db.table(table).withColumn("_qkey", _row_key(table))
         split[table] = (keyed.join(flagged, "_qkey", "left_anti").drop("_qkey"), keyed.join(flagged, "_qkey").drop("_qkey"))
     return split
+
+
+def quarantine_to(db: Hospital, target: str) -> DataFrame:
+    """Split the tables of ``db`` into ``target``/clean/TABLE and ``target``/quarantine/TABLE."""
+    quarantine_reasons(db).write.parquet(target + "/reasons")
+    reasons = db.spark.read.schema("table_name string, key string, reasons string").parquet(target + "/reasons")
+    for table, (clean, quarantined) in quarantine_invalid_rows(db, reasons).items():
+        write_table(clean, target + "/clean", table, mode="overwrite")
+        quarantined.write.parquet(f"{target}/quarantine/{table}")
+    return reasons
