@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -110,6 +111,26 @@ def test_scores(spark, documents):
     assert all(r.score < 0 for r in result)
 
 
+def test_scores_depend_on_the_words_before(spark):
+    chosen, words = random.Random(1), sorted({*sentence(9, 60)})
+    after = {w: chosen.sample(words, 3) for w in words}
+
+    def running() -> list[str]:
+        text = [chosen.choice(words)]
+        while len(text) < 100:
+            text.append(chosen.choice(after[text[-1]]))
+        return text
+
+    held_out = [i for i in range(400) if zlib.crc32(str(i).encode()) % 10 == 0]
+    texts = [running() for _ in range(400)]
+    texts[held_out[1]] = chosen.sample(texts[held_out[0]], 100)
+    scores = {r.doc_id: r for r in context_mixing.score_documents(table(spark, map(" ".join, texts))).collect()}
+    usual, mixed_up = (scores[i] for i in held_out[:2])
+    assert usual.base_score == pytest.approx(mixed_up.base_score)
+    # Three words can follow each, out of about 60.
+    assert usual.score > 0.5 * usual.base_score and mixed_up.score < 1.5 * usual.score
+
+
 def test_formatted_conversations_read_back(spark):
     marks = "<|im_end|>\n<|im_start|>assistant\n<\\|<|im_next|><"
     rows = [(1, 0, "user", "hi", 1), (1, 1, "assistant", marks, 1), (1, 2, "assistant", "two", 1), (1, 3, "user", None, 1),

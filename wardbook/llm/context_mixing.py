@@ -1,24 +1,25 @@
 """Language-model scores by logistic mixing of hashed-context bit predictors.
 
-The model spells each word as bytes and each byte as the binary decisions of a
-Huffman code, so usual bytes take few of them. Several predictors, each a hashed table of how often a decision went either way
-after one or three bytes or after the whole beginning of the word, give their
-odds. A mixer with one weight vector per gate, chosen by how much is known
-about the context, adds up their logarithms; it learns online, batch by batch,
-by second-order steps, from each word's odds without that occurrence, so it
-knows how new text behaves.
-A last table refines the mixed probability by what happened at such odds.
-
-A decision depends on the word only, so each distinct word is coded once. Words
-are cut into ranges of their spelling; each range has its own tables and mixer
-and costs its share of all words. The model so grows with the corpus while each
-task stays small. Documents then add up the costs of their words: frequent words
-from a list of fixed length held by every task, all others by a join.
-
-Text also repeats in passages. Words whose hash ends in zeros end a phrase, so
-equal passages have equal phrases wherever they stand. One more decision per
-phrase tells whether the phrase occurred elsewhere in the text learned from; if
-so it costs its share of all phrases instead of its words.
+A text is a sequence of words, and each word a few binary decisions: first how
+frequent it is, then which word of that frequency. Several predictors, each a
+hashed table of how often a decision went either way after the last word, the
+last two or the last five, give their odds; the longest finds passages that
+occur elsewhere. A mixer with one weight vector per gate, chosen by how much is
+known about the contexts, adds up their logarithms. It learns online, batch by
+batch, by second-order steps. Words of texts that are learned from are costed
+without their own occurrence, so it knows how new text behaves.
+
+All contexts hold the last word, so the words of all texts are dealt by it: a
+task holds every occurrence of its contexts and has its own tables and mixer.
+The model so grows with the corpus while each task stays small.
+
+Words outside a list of fixed length, or learned only once, count as one word in
+these decisions and are then spelled: as bytes, each byte as the binary
+decisions of a Huffman code, predicted after one or three bytes or after the
+whole beginning of the word. The spelling depends on the word only, so each
+distinct word is spelled once. Words are cut into ranges of their spelling; each
+range has its own tables and mixer and costs its share of all words. A last
+table refines the mixed probability by what happened at such odds.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from math import ceil, log, log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,11 +46,17 @@ ORDERS = (1, 3, None)
 DOUBT, STEP = 0.1, 16_384
 #: The hash that stands for the end of a text.
 END = np.uint64(0)
-#: A phrase ends after one word in so many, and is looked up from so many tokens on.
-PHRASE, LEAST = 32, 4
+#: How many words back the contexts of running text reach, shortest first.
+REACH = (1, 2, 5)
+#: Words of running text per part and per step of its mixer, and decisions on how frequent a word is.
+PART_WORDS, WORD_STEP, CLASS_BITS = 1 << 19, 1 << 14, 5
+#: How many occurrences the odds of the next shorter context count for.
+BACKING = 1.0
 WORD_COLUMNS = "hash long, word binary, n long"
-PHRASE_COLUMNS = ("row long, doc_id long, learned boolean, phrase long, n_tokens long, n_bytes long, known long, "
-                  "base double, score double, rare array<long>")
+#: Occurrences of each context from which on another gate is taken.
+GATE_BOUNDS = ((1, 16, 256), (1, 4, 32), (1, 2, 4))
+TEXT_COLUMNS = ("row long, doc_id long, learned boolean, n_tokens long, n_bytes long, known long, "
+                "base double, score double, rare array<long>")
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -128,9 +136,10 @@ class Mixer:
     def mixed(self, odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
         return np.clip(np.einsum("ij,ij->i", odds, self.weights[gates]), -16, 16)
 
-    def learn(self, odds: np.ndarray, gates: np.ndarray, bits: np.ndarray, times: np.ndarray) -> None:
+    def learn(self, odds: np.ndarray, gates: np.ndarray, bits: np.ndarray, times: np.ndarray, chance: np.ndarray | None = None) -> None:
         """One step towards the observed bits, each weighted by how often it occurred, scaled by the curvature so far."""
-        chance = 1 / (1 + np.exp(-self.mixed(odds, gates)))
+        if chance is None:
+            chance = 1 / (1 + np.exp(-self.mixed(odds, gates)))
         errors, spread = times * (bits - chance), times * chance * (1 - chance)
         slope = np.stack([np.bincount(gates, errors * column, self.GATES) for column in odds.T], axis=1)
         for i, a in enumerate(odds.T):
@@ -204,6 +213,63 @@ def score_words(words: DataFrame, total: int) -> DataFrame:
     return words.repartitionByRange(ranges, "word").mapInArrow(run, "hash long, n long, score double")
 
 
+def rank_decisions(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all decisions of words given by rank: the node of the code's tree, the way taken, and the word's place."""
+    ranks = ranks.astype(np.int64) + 1
+    level = np.frexp(ranks)[1].astype(np.int64) - 1
+    code, taken = (level << level) + ranks - (1 << level), level + CLASS_BITS
+    word = np.repeat(np.arange(len(ranks)), taken)
+    step = np.arange(len(word)) - np.repeat(np.cumsum(taken) - taken, taken)
+    left, code = taken[word] - step, code[word]
+    inner = np.maximum(step - CLASS_BITS, 0)
+    before = code >> left
+    below = (1 << CLASS_BITS) + (1 << level[word]) + (1 << inner) - 1 + (before & (1 << inner) - 1)
+    return np.where(step < CLASS_BITS, (1 << np.minimum(step, CLASS_BITS)) + before, below), (code >> left - 1 & 1).astype(bool), word
+
+
+def usual_ways(counts: np.ndarray) -> np.ndarray:
+    """How often each node's decision went either way in all texts, from the occurrences of each rank."""
+    node, way, word = rank_decisions(np.arange(len(counts)))
+    size = (1 << CLASS_BITS) + (1 << len(counts).bit_length())
+    return np.bincount(node * 2 + way, counts[word], 2 * size).astype(np.float32)
+
+
+def text_costs(ranks: np.ndarray, contexts: np.ndarray, learned: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """log10 probability of each word after its contexts (one row per reach), learned from the words marked so."""
+    tables = np.zeros((len(contexts), 2 << SLOT_BITS), np.float32)
+
+    def cells(part: slice) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The way and word of each decision, and its cells for way 0, the usual one first; way 1 has the next cell."""
+        node, way, word = rank_decisions(ranks[part])
+        spread = node.astype(np.uint64) * np.uint64(BASE)
+        keys = [(context[part].astype(np.uint64) * MIX_B)[word] + spread for context in contexts]
+        return way, word, [node * 2, *(((k ^ k >> np.uint64(29)) * MIX_A >> np.uint64(64 - SLOT_BITS)).astype(np.int64) * 2 for k in keys)]
+
+    steps = [slice(i, i + WORD_STEP) for i in range(0, len(ranks), WORD_STEP)]
+    for part in steps:
+        way, word, found = cells(part)
+        own = learned[part][word]
+        for table, cell in zip(tables, found[1:]):
+            np.add.at(table, (cell + way)[own], np.float32(1))
+    mixer, costs = Mixer(len(contexts) + 1), np.zeros(len(ranks))
+    for part in steps:
+        way, word, found = cells(part)
+        own = learned[part][word].astype(np.float32)
+        chance, odds, known = np.float32(0.5), [], []
+        for table, cell in zip((usual, *tables), found):
+            one = np.maximum(table[cell + 1] - own * way, 0)
+            both = one + np.maximum(table[cell] - own * ~way, 0)
+            chance = np.clip((one + BACKING * chance) / (both + BACKING), 1e-6, 1 - 1e-6)
+            odds.append(np.log(chance / (1 - chance)))
+            known.append(both)
+        gates = sum((both >= least) * np.int64(worth) for both, bounds, worth in zip(known[1:], GATE_BOUNDS, (16, 4, 1)) for least in bounds)
+        inputs = np.stack(odds, axis=1)
+        chance = 1 / (1 + np.exp(-mixer.mixed(inputs, gates)))
+        costs[part] = np.bincount(word, np.log10(np.where(way, chance, 1 - chance)), len(ranks[part]))
+        mixer.learn(inputs, gates, way, own, chance)
+    return costs
+
+
 def score_documents(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte.
 
@@ -221,56 +287,93 @@ def score_documents(documents: DataFrame) -> DataFrame:
     total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     words = stage(score_words(counted, total), "word-scores")
     top = words.orderBy(F.desc("n"), "hash").limit(FREQUENT).toArrow()
+    counts = top["n"].to_numpy()
+    # A word learned once is new without its own occurrence, so it stands for the new words of other texts.
+    ranks = np.where(counts > 1, np.arange(1, len(counts) + 1), 0)
+    listed = counts[ranks > 0]
+    spelled = total - int(listed.sum())
+    share = log10((spelled + 1) / (total + 1))
     order = np.argsort(top["hash"].to_numpy())
-    frequent = documents.sparkSession.sparkContext.broadcast([top[c].to_numpy()[order] for c in ("hash", "n", "score")])
+    frequent = documents.sparkSession.sparkContext.broadcast(
+        [*(top[c].to_numpy()[order] for c in ("hash", "n", "score")), ranks[order], usual_ways(np.r_[spelled + 1, listed])])
+    parts = max(1, ceil(total / PART_WORDS))
     base = lambda n: np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts, scores = frequent.value
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per text, and per part the words that belong to it with their contexts."""
+        hashes, counts, scores, ranks, _ = frequent.value
         bases = base(counts)
         row = TaskContext.get().partitionId() << 40
         for batch in slices(batches):
             found = words_of(batch["text"])
             tokens = np.insert(found.hashes, found.first[1:], END)
             size = np.insert(found.end - found.start, found.first[1:], 0) + 1
-            ends = np.flatnonzero((tokens == END) | (mix(tokens) % np.uint64(PHRASE) == 0))
-            starts = np.r_[0, ends[:-1] + 1]
-            phrase = np.repeat(np.arange(len(ends)), ends - starts + 1)
-            text = np.searchsorted(found.first[1:] + np.arange(batch.num_rows), ends)
-            up, down = powers(len(tokens) + 1)
-            running = np.r_[np.uint64(0), np.cumsum(mix(tokens + MIX_B) * up[:-1])]
+            lengths = np.diff(found.first) + 1
+            text = np.repeat(np.arange(batch.num_rows), lengths)
+            place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             own = tokens.view(np.int64)
-            at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+            at = np.minimum(np.searchsorted(hashes, own), max(len(hashes) - 1, 0))
             hit = hashes[at] == own
-            add = lambda values: np.bincount(phrase[hit], values[at[hit]], len(ends))
-            lists = np.r_[0, np.cumsum(np.bincount(phrase[~hit], minlength=len(ends)))].astype(np.int32)
+            rank = np.where(hit, ranks[at], 0)
+            context, contexts = np.zeros(len(tokens), np.uint64), []
+            for back in range(1, max(REACH) + 1):
+                context = (context + np.where(place >= back, np.roll(tokens, back), END)) * np.uint64(BASE) + MIX_A
+                if back in REACH:
+                    contexts.append(mix(context))
+            # What follows a word too frequent for one part is dealt by the last two words.
+            pieces = np.where(place > 0, np.roll(np.where(hit, counts[at], 0), 1), 0) // PART_WORDS + 1
+            part = (mix(contexts[0] + contexts[1] % pieces.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+            learned = batch["learned"].to_numpy(zero_copy_only=False)
+            held = np.stack([text * 2 + learned[text], rank, *(c >> np.uint64(32) for c in contexts)]).astype(np.uint32)
+            by_part = np.argsort(part, kind="stable")
+            held, cuts = held[:, by_part], np.r_[0, np.flatnonzero(np.diff(part[by_part])) + 1, len(part)]
+            add = lambda chosen, values: np.bincount(text[chosen], values[at[chosen]], batch.num_rows).astype(np.float64)
+            spelled = rank == 0
+            lists = np.r_[0, np.cumsum(np.bincount(text[~hit], minlength=batch.num_rows))].astype(np.int32)
+            rows = np.arange(batch.num_rows) + row
             columns = {
-                "row": text + row, "doc_id": batch["doc_id"].take(pa.array(text)), "learned": batch["learned"].take(pa.array(text)),
-                "phrase": mix((running[ends + 1] - running[starts]) * down[starts]).view(np.int64),
-                "n_tokens": ends - starts + 1, "n_bytes": np.add.reduceat(size, starts),
-                "known": add(counts > 0).astype(np.int64), "base": add(bases), "score": add(scores),
-                "rare": pa.ListArray.from_arrays(lists, pa.array(own[~hit]))}
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], [*columns])
+                "row": rows, "doc_id": batch["doc_id"], "learned": batch["learned"], "n_tokens": lengths,
+                "n_bytes": np.bincount(text, size, batch.num_rows).astype(np.int64), "known": add(hit, counts > 0).astype(np.int64),
+                "base": add(hit, bases), "score": add(hit & spelled, np.minimum(scores - share, 0)),
+                "rare": pa.ListArray.from_arrays(lists, pa.array(own[~hit])), "part": (rows % parts).astype(np.int32),
+                "words": pa.nulls(batch.num_rows, pa.binary())}
+            texts_of = pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], [*columns])
+            yield texts_of
+            dealt = {"row": pa.array(np.full(len(cuts) - 1, row)), "part": pa.array(part[by_part[cuts[:-1]]].astype(np.int32)),
+                     "words": pa.array([held[:, a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())}
+            yield pa.RecordBatch.from_arrays([dealt.get(f.name, pa.nulls(len(cuts) - 1, f.type)) for f in texts_of.schema], [*columns])
             row += batch.num_rows
 
-    phrases = stage(texts.mapInArrow(run, PHRASE_COLUMNS), "phrases")
-    long = phrases.where((F.col("n_tokens") >= LEAST) & F.col("learned"))
-    seen = stage(long.groupBy("phrase").agg(F.count("row").alias("times")), "phrase-counts")
-    all_phrases, again = seen.agg(F.coalesce(F.sum("times"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("times") > 1, F.col("times"))), F.lit(0))).first()
-    repeated = (again + 1) / (all_phrases + 2)
-    elsewhere = F.when(F.col("n_tokens") >= LEAST, F.coalesce("times", F.lit(0)) - F.col("learned").cast("int")).otherwise(0)
-    found = phrases.join(seen, "phrase", "left").withColumn("elsewhere", elsewhere)
-    spelled = F.when(F.col("n_tokens") >= LEAST, log10(1 - repeated)).otherwise(0.0) + F.col("score")
-    told = F.log10(F.greatest("elsewhere", F.lit(1)) * repeated / (all_phrases + 1))
-    costed = stage(found.select("row", "doc_id", "learned", "n_tokens", "n_bytes", "known", "base", "rare",
-                                (F.col("elsewhere") > 0).alias("told"),
-                                F.when(F.col("elsewhere") > 0, told).otherwise(spelled).alias("score")), "phrase-scores")
-    rare = costed.select("row", "told", F.explode("rare").alias("hash")).join(words, "hash")
+    def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows of texts as they are, and for each text the cost of its words in each part."""
+        held: dict[int, list[tuple[int, bytes]]] = {}
+        for batch in batches:
+            is_text = batch["words"].is_null()
+            yield batch.filter(is_text).select(names)
+            for row, part, words in zip(*(batch.filter(pc.invert(is_text))[c].to_pylist() for c in ("row", "part", "words"))):
+                held.setdefault(part, []).append((row, words))
+        for part in sorted(held):
+            pieces = sorted(held.pop(part))
+            found = np.concatenate([np.frombuffer(words, np.uint32).reshape(2 + len(REACH), -1) for _, words in pieces], axis=1)
+            rows = np.repeat([row for row, _ in pieces], [len(words) // (4 * len(found)) for _, words in pieces]) + (found[0] >> 1)
+            costs = text_costs(found[1], found[2:], (found[0] & 1).astype(bool), frequent.value[-1])
+            texts, place = np.unique(rows, return_inverse=True)
+            sums = {"row": pa.array(texts), "score": pa.array(np.bincount(place, costs))}
+            yield pa.RecordBatch.from_arrays([sums.get(f.name, pa.nulls(len(texts), f.type)) for f in kinds], names)
+
+    kinds = pa.schema([(c, pa.int64()) for c in ("row", "doc_id")] + [("learned", pa.bool_())]
+                      + [(c, pa.int64()) for c in ("n_tokens", "n_bytes", "known")]
+                      + [(c, pa.float64()) for c in ("base", "score")] + [("rare", pa.list_(pa.int64()))])
+    names = kinds.names
+    dealt = texts.mapInArrow(deal, f"{TEXT_COLUMNS}, part int, words binary").repartition(parts, "part")
+    costed = stage(dealt.mapInArrow(cost, TEXT_COLUMNS), "text-scores")
+    rare = costed.select("row", F.explode("rare").alias("hash")).join(words, "hash")
     rest = rare.groupBy("row").agg(
         F.count_if(F.col("n") > 0).alias("rare_known"),
         F.sum(F.log10((F.col("n") + 0.1) / F.lit(total + 0.1 * (distinct + 1)))).alias("rare_base"),
-        F.sum(F.when(F.col("told"), 0.0).otherwise(F.col("score"))).alias("rare_score"))
-    sums = costed.groupBy("row", "doc_id", "learned").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_bytes", "known", "base", "score")])
+        F.sum(F.least(F.col("score") - share, F.lit(0.0))).alias("rare_score"))
+    sums = costed.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("learned").alias("learned"),
+                                     *[F.sum(c).alias(c) for c in ("n_tokens", "n_bytes", "known", "base", "score")])
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     score = plus("score", "rare_score")
     return sums.join(rest, "row", "left").select(
