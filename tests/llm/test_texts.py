@@ -52,6 +52,15 @@ def test_near_copies_share_a_group(spark, documents):
     assert order_minhash.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_short_texts_with_a_word_added_share_a_group(spark):
+    texts = []
+    for seed in range(10):
+        words = sentence(200 + seed, 10)
+        texts += [" ".join(words[1:9]), " ".join(words[1:] if seed % 2 else words[:9])]
+    groups = [r.group_id for r in sorted(order_minhash.near_duplicates(table(spark, texts)).collect())]
+    assert groups == [i - i % 2 for i in range(len(texts))]
+
+
 def test_a_group_is_connected_through_its_members(spark):
     # Each text differs from the next in a few words; the first and last are far apart.
     texts, words = [], sentence(4, 300)

@@ -13,6 +13,10 @@ documents are compared with the smallest. Groups whose documents then still
 lie in different components are compared as a whole, in blocks: a product of
 k-mer matrices gives every pair's overlap inside the task, pairs that can reach
 the threshold are aligned until they are connected, and only links leave it.
+
+Short documents have too few k-mers for that to be sure, so they get further
+keys: their first k-mers in the order of a hash, as many as it takes that any
+two similar documents have one in common.
 """
 
 from __future__ import annotations
@@ -31,8 +35,11 @@ from wardbook.llm.components import connected_components
 from wardbook.llm.frames import stage
 from wardbook.llm.words import MIX_A, label_repeats, mix, slices, windows_of, words_of
 
-#: A pair of similarity 0.8 shares a key with chance 0.8 ** 5 per table, and misses all 24 with 7e-5.
+#: A long pair of similarity 0.8 shares a key with chance 0.8 ** 5 per table, and misses all 24 with 7e-5; just above
+#: the short ones it is 6e-4.
 TABLES, SAMPLED = 24, 5
+#: K-mers up to which a document is short. At 0.8 this covers all pairs whose shorter document has up to 12.
+SHORT = 15
 #: Documents per block of a group compared as a whole, and columns of its k-mer matrix held at once.
 BLOCK, COLUMNS = 1024, 4096
 SEEDS = mix(np.arange(1, TABLES + 1, dtype=np.uint64) * MIX_A)
@@ -54,7 +61,18 @@ def order_keys(kmers: np.ndarray) -> np.ndarray:
     return mix(keys)
 
 
-def signatures(documents: DataFrame, words: int) -> DataFrame:
+def short_keys(kmers: np.ndarray, threshold: float) -> np.ndarray:
+    """Keys of a short document, of which any similar short document has at least one.
+
+    Similar documents share at least ``threshold`` of the k-mers of either, so the
+    smallest shared one is among the first that are left when those are taken off.
+    """
+    if len(kmers) > SHORT:
+        return np.zeros(0, np.uint64)
+    return np.sort(mix(kmers))[:len(kmers) - ceil(threshold * len(kmers) - 1e-9) + 1]
+
+
+def signatures(documents: DataFrame, words: int, threshold: float) -> DataFrame:
     """doc_id, two digests of the word sequence and keys, for documents that have words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -67,7 +85,7 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
                     kmers = label_repeats(windows_of(own, words))
                     rows.append((doc_id, int(mix(own + place * MIX_A).sum().view(np.int64)),
                                  int(mix(own ^ mix(place)).sum().view(np.int64)),
-                                 order_keys(kmers).view(np.int64)))
+                                 np.r_[order_keys(kmers), short_keys(kmers, threshold)].view(np.int64)))
             if rows:
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
@@ -122,13 +140,13 @@ def near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8
     doc_id; rows of one doc_id count as one document. Other columns are ignored.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    found = stage(signatures(documents.where("doc_id IS NOT NULL"), words), "signatures")
+    found = stage(signatures(documents.where("doc_id IS NOT NULL"), words, threshold), "signatures")
     same = ["digest_a", "digest_b"]
     firsts = found.groupBy(*same).agg(F.min("doc_id").alias("first"))
     copies = found.select("doc_id", *same).join(firsts, same).select("doc_id", "first").distinct()
     distinct = found.join(firsts.select("first"), F.col("doc_id") == F.col("first"), "left_semi")
     keyed = distinct.select("doc_id", F.posexplode("keys").alias("table", "key")).select(
-        "doc_id", F.xxhash64("table", "key").alias("key"))
+        "doc_id", F.xxhash64(F.least("table", F.lit(TABLES)), "key").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
     members = stage(keyed.join(hubs, "key").select("key", "doc_id", "hub"), "key-groups")
     texts = stage(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
