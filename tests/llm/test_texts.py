@@ -85,6 +85,21 @@ def test_replaced_words_do_not_hide_a_passage(spark, documents):
     assert spaced_seeds.find_overlaps(table(spark, texts), items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_with_replaced_words(spark):
+    words = sentence(11, 200)
+    # Words of each item, and places of the replaced ones in its copy.
+    cases = [(16, [12]), (16, [5, 10]), (18, [3, 7, 11]), (12, [4, 8]), (10, [3, 6]), (8, [4]), (7, []), (4, []), (1, [])]
+    items, texts = [], []
+    for i, (size, places) in enumerate(cases):
+        item = [f"{w}{i}" for w in words[i * 18:i * 18 + size]]
+        items.append((i, " ".join(item)))
+        texts.append(" ".join([*sentence(20 + i, 30), *("other" if j in places else w for j, w in enumerate(item)), *sentence(40 + i, 30)]))
+    texts.append(" ".join(items[6][1].split()[:6]))
+    found = spaced_seeds.find_overlaps(table(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    expected = [(i, i, 30, size, size - len(places)) for i, (size, places) in enumerate(cases)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_noise_is_rejected_and_trusted_text_kept(spark, documents, data_dir):
     folder = f"{data_dir}/sf0.001"
     source, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
