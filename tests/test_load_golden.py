@@ -33,7 +33,7 @@ def test_patients_contacts_and_policies_from_first_accepted_line(delivery):
     d = DeliveryLoad(delivery)
     assert rows_of(d.patients.orderBy("patient_id")) == [
         (1, "Ada", "Quell", 4, 1, 1, 1),
-        (2, "Cy", "Moss", 7, 2, 2, 2),
+        (2, "Cy", "Moss", 7, 2, 2, -1),  # the first line names an unknown doctor
         (3, "Eve", "Lund", 9, 3, 3, 1),
     ]
     assert rows_of(d.emergency_contacts.orderBy("emergency_contact_id")) == [
@@ -47,7 +47,7 @@ def test_admissions_keep_returning_and_open_stays(delivery):
     assert got == [
         (1, 1, "Asthma", dt.datetime(2031, 1, 1, 8), dt.datetime(2031, 1, 3, 10), 4, 1),
         (2, 1, "Asthma", dt.datetime(2031, 2, 1, 8), None, 5, 1),
-        (3, 2, "Flu", dt.datetime(2031, 1, 5, 9), dt.datetime(2031, 1, 6, 9), 7, 2),
+        (3, 2, "Flu", dt.datetime(2031, 1, 5, 9), dt.datetime(2031, 1, 6, 9), 7, -1),
         (4, 3, "Asthma", dt.datetime(2032, 2, 29, 10), None, 9, 1),
     ]
 
@@ -66,7 +66,7 @@ def test_every_non_blank_line_gets_exactly_one_reason_or_is_accepted(delivery):
     reasons = {(r.feed_file, r.line_no): r.reason for r in d.rejects.collect()}
     assert len(reasons) == d.rejects.count()
     assert reasons == {
-        (F1, 4): "duplicate", (F1, 5): "unknown_tag", (F1, 8): "name_conflict", (F1, 9): "unknown_employee",
+        (F1, 4): "duplicate", (F1, 5): "unknown_tag", (F1, 8): "name_conflict", (F2, 1): "duplicate",
         (F1, 10): "malformed", (F1, 11): "malformed", (F2, 2): "duplicate", (F2, 3): "malformed",
         (F2, 4): "too_long",
         ("site001/assign_20310101.txt", 2): "duplicate", ("site001/assign_20310101.txt", 3): "unknown_employee",

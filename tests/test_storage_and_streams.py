@@ -13,6 +13,7 @@ from tests.golden_feeds import ASSIGN, PERSON, TREAT
 from tests.helpers import rows_of, same_multiset
 from wardbook import jobs
 from wardbook.operators.integrity import QUARANTINED_TABLES, quarantine_to
+from wardbook.operators import load
 from wardbook.operators.load import DeliveryLoad, incremental_load
 from wardbook.schema import FEED_SCHEMA, TABLE_SCHEMAS, Feeds, Hospital
 from wardbook.sources.tables import export_parquet_tables, read_store, read_table, same_rows, write_table
@@ -81,6 +82,29 @@ def test_a_load_stopped_after_every_table_equals_an_uninterrupted_one(spark, del
     assert same_rows(*[spark.read.parquet(f"{scratch}/{run}/rejects") for run in ("whole", "stopped")]).count() == 0
 
 
+def test_a_stopped_delivery_is_finished_before_the_next_one(spark, delivery, scratch, monkeypatch):
+    """One delivery stops after its plan is written; another is loaded; then the first is started again."""
+    stay = "P, Ola, Berg, 4, Al Berg, +999 0000 000009, POL-9, Acme Cover, Varga, Flu, 2031-1-1 08:00, null"  # made up
+    other = Feeds(spark.createDataFrame([("site002/person_20310103.txt", 1, stay)], FEED_SCHEMA),
+                  delivery.assignment.limit(0), delivery.treatment.limit(0))
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(load, "take_over", stop)
+        with pytest.raises(InterruptedError):
+            incremental_load(delivery, scratch)
+    assert read_table(spark, scratch, "patients").count() == 0
+    added = {r.table_name: r.n_added for r in incremental_load(other, scratch).collect()}
+    assert added["patients"] == 1 and added["admissions"] == 1
+    assert all(r.n_added == 0 for r in incremental_load(delivery, scratch).collect())
+    people = read_table(spark, scratch, "patients")
+    assert [(r.patient_id, r.lastname) for r in people.orderBy("patient_id").collect()] == [
+        (1, "Quell"), (2, "Moss"), (3, "Lund"), (4, "Berg")]
+    assert read_table(spark, scratch, "treatments").count() == EXPECTED_FIRST_RUN["treatments"]
+
+
 def test_clean_and_quarantined_rows_make_up_each_table(spark, data_dir, scratch):
     db = Hospital.read(spark, os.path.join(data_dir, "odd"))
     reasons = quarantine_to(db, scratch)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.keys import number_in_order
@@ -32,6 +32,9 @@ from wardbook.sources.feeds import (
 
 _POS = ["feed_file", "line_no"]
 
+#: Doctor of patients and stays whose line names nobody known; such a line is accepted all the same.
+UNKNOWN_DOCTOR = -1
+
 
 def first_in_feed_order(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     """The first row in feed order per key: keys plus feed_file, line_no and ``cols``."""
@@ -131,20 +134,19 @@ class DeliveryLoad:
 
     @cached_property
     def _stay_lines(self) -> DataFrame:
-        """Valid stay lines with their matched doctor (null when the name is unknown)."""
+        """Valid stay lines with their matched doctor, or UNKNOWN_DOCTOR."""
         stays = (self.person.filter(F.col("problem").isNull() & (F.col("tag") == STAY_TAG))
                  .withColumn("_key", name_key("lastname"))
                  .withColumn("_doc", name_key("doctor_lastname")))
         doctors = self.employee_index.select(F.col("_key").alias("_doc"), F.col("employee_id"))
-        return _stage(stays.join(doctors, "_doc", "left"))
+        return _stage(stays.join(doctors, "_doc", "left").fillna(UNKNOWN_DOCTOR, "employee_id"))
 
     @cached_property
     def _new_patient_lines(self) -> DataFrame:
-        """Winning line of each new patient: first stay line per person with a known doctor."""
-        candidates = self._stay_lines.filter(F.col("employee_id").isNotNull())
+        """Winning line of each new patient: the person's first stay line."""
         cols = ["firstname", "lastname", "room_number", "employee_id", "contact_name", "contact_phone",
                 "insurance_policy", "insurance_company"]
-        winners = first_in_feed_order(candidates, ["_key"], cols)
+        winners = first_in_feed_order(self._stay_lines, ["_key"], cols)
         stored = self._stored("patients")
         if stored is not None:
             winners = winners.join(name_index(stored, "patient_id"), "_key", "left_anti")
@@ -185,10 +187,7 @@ class DeliveryLoad:
         who = self.patient_index.select("_key", "patient_id", F.col("firstname").alias("_pfirst"))
         lines = self._stay_lines.join(who, "_key", "left")
         conflict = F.coalesce(F.lower("firstname") != F.lower("_pfirst"), F.lit(False))
-        lines = lines.withColumn(
-            "_pre", F.when(F.col("employee_id").isNull(), F.lit("unknown_employee"))
-            .when(F.col("patient_id").isNull(), F.lit("unknown_patient"))
-            .when(conflict, F.lit("name_conflict")))
+        lines = lines.withColumn("_pre", F.when(conflict, F.lit("name_conflict")))
         ok = lines.filter(F.col("_pre").isNull())
         firsts = first_in_feed_order(ok, ["patient_id", "arrival_date"], [])
         stored = self._stored("admissions")
@@ -348,6 +347,7 @@ def name_conflicts(person_feed: DataFrame, stored: Hospital) -> DataFrame:
 
 #: Tables that a delivery adds to, parents first.
 LOAD_ORDER = ["employees", "patients", "emergency_contacts", "insurance", "admissions", "assigned_doctors", "treatments"]
+ADDED_SCHEMA = "table_name string, n_added bigint"
 REJECTS_SCHEMA = "feed string, feed_file string, line_no bigint, raw_line string, reason string"
 
 
@@ -393,31 +393,49 @@ def take_over(planned: DataFrame, store: str, table: str) -> int:
     return n
 
 
+def _take_over_delivery(spark: SparkSession, store: str, delivery: str) -> list[tuple[str, int]]:
+    """Add a planned delivery to the store, parents first, then mark it as done; return rows added per table."""
+    from wardbook.sources.tables import read_table, table_path
+
+    added = [(name, take_over(read_table(spark, delivery, name), store, name)) for name in LOAD_ORDER]
+    rejects = spark.read.schema(REJECTS_SCHEMA).parquet(table_path(delivery, "rejects"))
+    rejects.write.mode("overwrite").parquet(table_path(store, "rejects"))
+    spark.createDataFrame(added, ADDED_SCHEMA).write.mode("overwrite").parquet(table_path(delivery, "done"))
+    return added
+
+
 def incremental_load(feeds: Feeds, store: str) -> DataFrame:
     """Merge a delivery into the Parquet store at ``store``, appending only rows not stored yet.
 
     All new rows, with their ids, and the rejects are first written to the
     delivery's own folder, judged against the store as it was before. Then each
     table takes over the rows that it does not hold yet, parents first. A run
-    stopped at any point can be started again: an unfinished folder is written
+    stopped at any point can be started again: an unfinished plan is written
     anew, a finished one is taken over as it is, so ids stay the same and
-    nothing is lost or added twice. Finish a stopped delivery before the next
-    one. Returns rows added per table; a second run of a delivery adds 0.
+    nothing is lost or added twice. Deliveries may follow each other in any
+    order: one that was planned but not taken over whole is finished before the
+    next is planned, so no two plans ever give out the same ids. Run one load
+    per store at a time. Returns rows added per table by this call for this
+    delivery; a second run adds 0.
     """
-    from wardbook.sources.tables import create_tables, path_exists, read_store, read_table, table_path, write_table
+    from wardbook.sources.tables import create_tables, folders_in, path_exists, read_store, table_path, write_table
 
     spark = feeds.person.sparkSession
     create_tables(spark, store)
     delivery = table_path(store, f"deliveries/{delivery_name(feeds)}")
-    rejects = table_path(delivery, "rejects")
-    if not path_exists(spark, f"{rejects}/_SUCCESS"):
+
+    def planned(path: str) -> bool:
+        return path_exists(spark, f"{path}/rejects/_SUCCESS")
+
+    if not planned(delivery):
+        for earlier in folders_in(spark, table_path(store, "deliveries")):
+            if planned(earlier) and not path_exists(spark, f"{earlier}/done/_SUCCESS"):
+                _take_over_delivery(spark, store, earlier)
         load = DeliveryLoad(feeds, read_store(spark, store))
         for name, df in load.tables().items():
             write_table(df, delivery, name, mode="overwrite")
-        load.rejects.write.mode("overwrite").parquet(rejects)
-    added = [(name, take_over(read_table(spark, delivery, name), store, name)) for name in LOAD_ORDER]
-    spark.read.schema(REJECTS_SCHEMA).parquet(rejects).write.mode("overwrite").parquet(table_path(store, "rejects"))
-    return spark.createDataFrame(added, "table_name string, n_added bigint")
+        load.rejects.write.mode("overwrite").parquet(f"{delivery}/rejects")
+    return spark.createDataFrame(_take_over_delivery(spark, store, delivery), ADDED_SCHEMA)
 
 
 # DuckDB statements stating what a full load of one delivery returns -------------------
@@ -438,12 +456,12 @@ employees AS (
   FROM emp_lines
 ),
 stays AS (
-  SELECT pf.*, {nk('pf.lastname')} AS k, e.employee_id FROM pf
+  SELECT pf.*, {nk('pf.lastname')} AS k, coalesce(e.employee_id, -1) AS employee_id FROM pf
   LEFT JOIN employees e ON e.k = {nk('pf.doctor_lastname')}
   WHERE pf.problem IS NULL AND pf.tag = 'P'
 ),
 pat_lines AS (
-  SELECT * FROM stays WHERE employee_id IS NOT NULL
+  SELECT * FROM stays
   QUALIFY row_number() OVER (PARTITION BY k ORDER BY feed_file, line_no) = 1
 ),
 patients AS (
@@ -453,8 +471,7 @@ patients AS (
 ),
 verd AS (
   SELECT s.*, p.patient_id,
-    CASE WHEN s.employee_id IS NULL THEN 'unknown_employee'
-         WHEN lower(s.firstname) <> lower(p.firstname) THEN 'name_conflict' END AS pre
+    CASE WHEN lower(s.firstname) <> lower(p.firstname) THEN 'name_conflict' END AS pre
   FROM stays s LEFT JOIN patients p USING (k)
 ),
 acc AS (
@@ -566,7 +583,7 @@ new_emp AS (
 emp_idx AS (SELECT k, min(employee_id) AS employee_id FROM (
   SELECT k, employee_id FROM new_emp UNION ALL SELECT k, employee_id FROM semp) GROUP BY k),
 stays AS (
-  SELECT pf.*, {nk('pf.lastname')} AS k, e.employee_id FROM pf
+  SELECT pf.*, {nk('pf.lastname')} AS k, coalesce(e.employee_id, -1) AS employee_id FROM pf
   LEFT JOIN emp_idx e ON e.k = {nk('pf.doctor_lastname')}
   WHERE pf.problem IS NULL AND pf.tag = 'P'
 ),
@@ -575,7 +592,7 @@ spat AS (
   WHERE patient_id IS NOT NULL AND lastname IS NOT NULL
 ),
 pat_lines AS (
-  SELECT * FROM stays WHERE employee_id IS NOT NULL
+  SELECT * FROM stays
   QUALIFY row_number() OVER (PARTITION BY k ORDER BY feed_file, line_no) = 1
 ),
 new_pat AS (
@@ -589,8 +606,7 @@ pat_idx AS (
 ),
 verd AS (
   SELECT s.*, p.patient_id,
-    CASE WHEN s.employee_id IS NULL THEN 'unknown_employee'
-         WHEN lower(s.firstname) <> lower(p.firstname) THEN 'name_conflict' END AS pre
+    CASE WHEN lower(s.firstname) <> lower(p.firstname) THEN 'name_conflict' END AS pre
   FROM stays s LEFT JOIN pat_idx p USING (k)
 ),
 acc AS (

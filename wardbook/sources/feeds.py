@@ -32,26 +32,38 @@ PERSON_COLUMNS = ["feed_file", "line_no", "tag", "firstname", "lastname", "room_
 
 
 def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read delivery text files into positioned lines (feed_file, line_no, line).
-
-    Line numbers are positions within each file. A large file is read as
-    several splits; each line is ranked by its place in its split and the
-    splits of a file are ordered by byte offset, so no per-file window over
-    whole files is needed. Mixed LF and CRLF endings are accepted; a trailing
-    CR is removed later with the other edge controls.
+    """Read the text files below a folder into positioned lines (feed_file, line_no, line).
+
+    ``feed_file`` is a file's path below ``path`` and ``line_no`` a line's
+    position in its file from 1. A line ends at LF, CR or CRLF; all its other
+    characters are kept, and blank lines count. A large file is read as several
+    splits: each line is ranked by its place in its split and the splits of a
+    file are ordered by byte offset, so no window holds a whole file and the
+    numbers do not depend on how files are cut.
     """
-    raw = (spark.read.format("text").load(path)
-           .select(F.col("_metadata.file_path").alias("feed_file"),
+    raw = (spark.read.option("recursiveFileLookup", "true").text(path)
+           .select(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("_path"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_row"),
                    F.col("value").alias("line")))
-    split_rank = F.row_number().over(Window.partitionBy("feed_file", "_block").orderBy("_row"))
-    ranked = raw.withColumn("_in_split", split_rank)
-    splits = ranked.groupBy("feed_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("feed_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("feed_file", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    return (ranked.join(offsets, ["feed_file", "_block"])
-            .select("feed_file", (F.col("_off") + F.col("_in_split")).cast("long").alias("line_no"), "line"))
+    splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select("_path", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    in_split = F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_row"))
+    root = "/" + path.split("://")[-1].strip("/").removeprefix("file:").strip("/") + "/"
+    return (raw.withColumn("_in_split", in_split).join(before, ["_path", "_block"])
+            .select(F.substring_index("_path", root, -1).alias("feed_file"),
+                    (F.col("_before") + F.col("_in_split")).cast("long").alias("line_no"), "line"))
+
+
+def scan_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """All lines of a delivery of text files: (feed, feed_file, line_no, line).
+
+    ``root`` holds the folders person, assignment and treatment with the files of each feed.
+    """
+    feeds = [read_feed_text(spark, f"{root.rstrip('/')}/{feed}").select(F.lit(feed).alias("feed"), "*")
+             for feed in ("person", "assignment", "treatment")]
+    return reduce(DataFrame.unionByName, feeds)
 
 
 def _computed_once(df: DataFrame) -> DataFrame:
@@ -181,16 +193,16 @@ def assign_surrogate_keys(feed: DataFrame) -> DataFrame:
 
 
 def file_day(feed_file: Column | str = "feed_file") -> Column:
-    """The delivery day written as yyyymmdd before ``.txt`` in a feed file name."""
-    c = F.col(feed_file) if isinstance(feed_file, str) else feed_file
-    return F.to_date(F.regexp_extract(c, r"([0-9]{8})\.txt$", 1), "yyyyMMdd")
+    """The delivery day written as yyyymmdd before ``.txt`` in a feed file name; null if there is none."""
+    return F.try_to_timestamp(F.regexp_extract(feed_file, r"([0-9]{8})\.txt$", 1), F.lit("yyyyMMdd")).cast("date")
 
 
 def late_feed_lines(person: DataFrame, treatment: DataFrame) -> DataFrame:
     """Valid stay and treatment lines delivered more than a day after their event.
 
     A stay's event is its discharge, or its arrival while open; a
-    treatment's is the time it was given.
+    treatment's is the time it was given. Lines of a file whose name tells no
+    day are not late.
     """
     stays = (parse_person_feed(person).filter(F.col("problem").isNull() & (F.col("tag") == STAY_TAG))
              .select("feed_file", "line_no",
@@ -287,7 +299,7 @@ e AS (
   SELECT feed_file, line_no, treated_at FROM t WHERE problem IS NULL
 ), d AS (
   SELECT *, CAST(date_diff('day', event_time::DATE,
-    strptime(regexp_extract(feed_file, '([0-9]{{8}})\\.txt$', 1), '%Y%m%d')::DATE) AS INTEGER) AS lateness_days
+    try_strptime(regexp_extract(feed_file, '([0-9]{{8}})\\.txt$', 1), '%Y%m%d')::DATE) AS INTEGER) AS lateness_days
   FROM e
 )
 SELECT * FROM d WHERE lateness_days > 1"""
@@ -309,9 +321,8 @@ def delivery_completeness(person: DataFrame, assignment: DataFrame, treatment: D
             F.count(F.lit(1)).alias("lines"), F.count("problem").alias("invalid_lines"))
         arrived.append(files.unionByName(judged).withColumn("feed", F.lit(name)))
     slash = F.instr("feed_file", "/")
-    day = F.try_to_timestamp(F.regexp_extract("feed_file", r"([0-9]{8})\.txt$", 1), F.lit("yyyyMMdd")).cast("date")
     found = reduce(DataFrame.unionByName, arrived).groupBy(
-        F.when(slash > 0, F.substring_index("feed_file", "/", 1)).alias("site"), "feed", day.alias("file_day")).agg(
+        F.when(slash > 0, F.substring_index("feed_file", "/", 1)).alias("site"), "feed", file_day().alias("file_day")).agg(
         F.lit(True).alias("arrived"), F.sum("lines").alias("lines"), F.sum("invalid_lines").alias("invalid_lines"))
     spans = found.where("file_day IS NOT NULL").groupBy("site").agg(F.min("file_day").alias("_a"), F.max("file_day").alias("_b"))
     expected = spans.select("site", F.explode(F.sequence("_a", "_b")).alias("file_day")).select(

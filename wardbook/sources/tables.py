@@ -51,6 +51,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders directly below ``path``, by name; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f"{path}/{entry.getPath().getName()}" for entry in fs.listStatus(hadoop_path) if entry.isDirectory())
+
+
 def export_parquet_tables(db: Hospital, root: str) -> DataFrame:
     """Write the eight tables under ``root`` and read them back with their declared schemas.
 
