@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook.llm import (
     bitplanes, bpe_counts, context_mixing, kneser_ney, line_runs, order_minhash, packing, sign_hashing, spaced_seeds,
+    turn_repair, whitening, window_tiers,
 )
 from wardbook.llm.frames import read_table
 from wardbook.session import scratch_folder
@@ -62,3 +64,19 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return sign_hashing.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 32 strongest components, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def tiered_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens lie in training windows of 256 to 2,048 tokens."""
+    packed = window_tiers.pack_in_tiers(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Faults of every stored conversation and its cheapest repair."""
+    return turn_repair.repair_reports(turn_repair.repair_turns(read_table(spark, folder, "conversations")))
