@@ -5,8 +5,8 @@ gives the next left direction, X'u the next right one, each made orthogonal
 to all earlier ones. The small bidiagonal matrix has the singular values of X, so
 its decomposition gives the components and their deviations.
 
-Rows are stored once in blocks, and each step is one pass over them that sums
-the products of all tasks in Spark. A left direction has one entry per row; as
+Rows are stored once in blocks and kept in memory and on disk while they are used.
+Each step is one pass over them, whose products tasks add up in a tree. A left direction has one entry per row; as
 it is a combination of the columns of X, the driver keeps its coefficients, one
 per dimension, instead.
 
@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,21 +60,13 @@ def grid_blocks(vectors: DataFrame, width: int) -> DataFrame:
             .mapInArrow(run, "ids array<long>, entries binary"))
 
 
-def matrices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for entries in batch["entries"]:
-            yield np.frombuffer(entries.as_buffer(), "<i8").reshape(-1, width)
+def matrix(entries: bytes, width: int) -> np.ndarray:
+    return np.frombuffer(entries, "<i8").reshape(-1, width)
 
 
-def total(blocks: DataFrame, width: int, measure: Measure, kind: str = "double") -> np.ndarray:
-    """Sum of ``measure`` (a flat array, the same length for each) over all blocks, added up in tasks and then by Spark."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = sum(measure(rows) for rows in matrices(batches, width))
-        if np.ndim(values):
-            yield pa.RecordBatch.from_pydict({"at": pa.array(range(len(values)), pa.int32()), "value": values})
-
-    parts = blocks.select("entries").mapInArrow(run, f"at int, value {kind}")
-    return np.array([r["value"] for r in sorted(parts.groupBy("at").agg(F.sum("value").alias("value")).collect())])
+def total(rows: RDD, measure: Measure) -> np.ndarray:
+    """Sum of ``measure`` (an array of the same shape for each) over all blocks of rows, added up in tasks and then in a tree."""
+    return rows.map(measure).treeReduce(np.add)
 
 
 def orthogonal(vector: np.ndarray, earlier: np.ndarray) -> np.ndarray:
@@ -138,7 +131,8 @@ def whiten(embeddings: DataFrame, components: int = 32) -> DataFrame:
         return embeddings.sparkSession.createDataFrame([], RESULT)
     width = max((r["count"], r["width"]) for r in widths)[1]
     blocks = stage(grid_blocks(vectors, width), "vector-blocks")
-    *sums, n = map(int, total(blocks, width, lambda x: np.append(x.sum(0), len(x)), "long"))
+    rows = blocks.rdd.map(lambda r: matrix(r["entries"], width)).persist(StorageLevel.MEMORY_AND_DISK)
+    *sums, n = map(int, total(rows, lambda x: np.append(x.sum(0), len(x))))
     whole, rest = np.divmod(np.array(sums), n)
 
     def deviations(x: np.ndarray) -> np.ndarray:
@@ -150,28 +144,31 @@ def whiten(embeddings: DataFrame, components: int = 32) -> DataFrame:
             centred = deviations(x) / n
             along = centred @ c
             return np.append(along @ centred, along @ along)
-        *image, square = total(blocks, width, measure)
+        *image, square = total(rows, measure)
         return np.array(image), square
 
-    variance = total(blocks, width, lambda x: ((deviations(x) / n) ** 2).sum(0)).sum() / n
+    variance = total(rows, lambda x: ((deviations(x) / n) ** 2).sum(0)).sum() / n
     right, bidiagonal = bidiagonalise(product, width)
     _, lengths, turned = np.linalg.svd(bidiagonal)
     kept = min(components, int((lengths > 1e-9 * lengths[0]).sum()))
     spread = lengths[:kept] ** 2 / n
     scaled = right @ turned[:kept].T / np.sqrt(spread)
     if not kept:
+        rows.unpersist()
         return embeddings.sparkSession.createDataFrame([], RESULT)
 
     def moments(x: np.ndarray) -> np.ndarray:
         white = deviations(x) / n @ scaled
         return np.append(white.sum(0), white.T @ white)
 
-    first, second = np.split(total(blocks, width, moments) / n, [kept])
+    first, second = np.split(total(rows, moments) / n, [kept])
+    rows.unpersist()
     error = float(np.abs(second.reshape(kept, kept) - np.outer(first, first) - np.eye(kept)).max())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, x in zip(batch["ids"], matrices(iter([batch]), width)):
+            for ids, entries in zip(batch["ids"], batch["entries"]):
+                x = matrix(entries.as_buffer(), width)
                 exact = deviations(x)
                 too_large = (exact.astype(float) ** 2).sum(1) >= 2.0 ** 63
                 repeated = lambda values: np.repeat(values, kept)
