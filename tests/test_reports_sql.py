@@ -9,7 +9,7 @@ import pytest
 from tests.helpers import duck, rows_of, same_multiset, sql_rows
 from wardbook import jobs
 from wardbook.operators import approx, consolidate, households, integrity, load
-from wardbook.plans import analysis, clinical, patients, rooms, staff
+from wardbook.plans import analysis, clinical, patients, rooms, staff, survival
 from wardbook.sources import feeds
 
 CASES = [
@@ -81,6 +81,7 @@ CASES = [
     ("diagnosis_treatment_profile", analysis.DIAGNOSIS_TREATMENT_PROFILE_SQL),
     ("treatment_assignment_audit", analysis.TREATMENT_ASSIGNMENT_AUDIT_SQL),
     ("consolidate_stored_records", consolidate.CONSOLIDATE_STORED_RECORDS_SQL),
+    ("stay_length_survival", survival.STAY_LENGTH_SURVIVAL_SQL),
     ("delivery_completeness", feeds.DELIVERY_COMPLETENESS_SQL),
 ]
 

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans import analysis, clinical, patients, rooms, staff
+from wardbook.plans import analysis, clinical, patients, patterns, rooms, staff, survival
 from wardbook.operators import approx as _approx
 from wardbook.operators import consolidate as _consolidate
+from wardbook.operators import history as _history
 from wardbook.operators import households as _households
 from wardbook.operators import risk as _risk
 from wardbook.operators import integrity as _integrity
 from wardbook.operators import load as _load
+from wardbook.operators import names as _names
 from wardbook.schema import Feeds, Hospital, read_feed
 from wardbook.session import scratch_folder
 from wardbook.sources import feeds as _feeds
@@ -401,3 +403,34 @@ def refresh_report_catalogue(spark: SparkSession, folder: str) -> DataFrame:
         spark.sql(f"CREATE OR REPLACE VIEW report_{name} AS SELECT * FROM parquet.`{root}/{name}`")
         rows.append((name, spark.table(f"report_{name}").count()))
     return spark.createDataFrame(rows, "report string, n_rows bigint")
+
+
+# Patterns over time ----------------------------------------------------------------
+
+
+def suggest_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return _names.suggest_name_matches(_delivery(spark, folder), _db(spark, folder))
+
+
+def stay_length_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return survival.stay_length_survival(_db(spark, folder))
+
+
+def patient_record_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _history.patient_record_history(read_feed(spark, folder, "person_feed"))
+
+
+def stay_summary_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.stay_summary_cube(_db(spark, folder))
+
+
+def treatments_given_together(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.treatments_given_together(_db(spark, folder))
+
+
+def treatment_pathways(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.treatment_pathways(_db(spark, folder))
+
+
+def treatment_surges(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.treatment_surges(_db(spark, folder))

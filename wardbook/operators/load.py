@@ -199,10 +199,15 @@ class DeliveryLoad:
                       .withColumn("reason", F.coalesce(
                           F.col("_pre"), F.when(F.col("_first").isNull(), F.lit("duplicate")))))
 
+    @property
+    def accepted_stay_lines(self) -> DataFrame:
+        """Parsed stay lines that become admissions, with their patient."""
+        return self._stay_verdicts.filter(F.col("reason").isNull())
+
     @cached_property
     def admissions(self) -> DataFrame:
         """One stay per accepted stay line, numbered in feed order."""
-        accepted = self._stay_verdicts.filter(F.col("reason").isNull())
+        accepted = self.accepted_stay_lines
         start = _next_id(self._stored("admissions"), "admit_id")
         numbered = number_in_order(accepted.select(*_POS, "patient_id", "initial_diagnosis", "arrival_date",
                                                    "discharge_date", "room_number", "employee_id"),
@@ -306,8 +311,8 @@ class DeliveryLoad:
         }
 
 
-def resolve_lastnames(feeds: Feeds, stored: Hospital) -> DataFrame:
-    """Every last name in the three feeds resolved to a stored patient or employee id (null on a miss)."""
+def name_fields(feeds: Feeds) -> DataFrame:
+    """Every last name in the three feeds with its feed, position and role (patient or employee)."""
     person = parse_person_feed(feeds.person)
     stay = person.filter(F.col("tag") == STAY_TAG)
     staff = person.filter(F.col("tag").isin(*STAFF_CATEGORIES))
@@ -318,16 +323,20 @@ def resolve_lastnames(feeds: Feeds, stored: Hospital) -> DataFrame:
         return df.filter(F.col(col).isNotNull()).select(
             F.lit(feed).alias("feed"), *_POS, F.lit(role).alias("role"), F.col(col).alias("lastname"))
 
-    wanted = (names(stay, "person", "patient", "lastname")
-              .unionByName(names(stay, "person", "employee", "doctor_lastname"))
-              .unionByName(names(staff, "person", "employee", "lastname"))
-              .unionByName(names(assignment, "assignment", "patient", "patient_lastname"))
-              .unionByName(names(assignment, "assignment", "employee", "doctor_lastname"))
-              .unionByName(names(treatment, "treatment", "patient", "patient_lastname"))
-              .unionByName(names(treatment, "treatment", "employee", "employee_lastname")))
+    return (names(stay, "person", "patient", "lastname")
+            .unionByName(names(stay, "person", "employee", "doctor_lastname"))
+            .unionByName(names(staff, "person", "employee", "lastname"))
+            .unionByName(names(assignment, "assignment", "patient", "patient_lastname"))
+            .unionByName(names(assignment, "assignment", "employee", "doctor_lastname"))
+            .unionByName(names(treatment, "treatment", "patient", "patient_lastname"))
+            .unionByName(names(treatment, "treatment", "employee", "employee_lastname")))
+
+
+def resolve_lastnames(feeds: Feeds, stored: Hospital) -> DataFrame:
+    """Every last name in the three feeds resolved to a stored patient or employee id (null on a miss)."""
     pats = name_index(stored.patients, "patient_id").select("_key", F.col("patient_id").alias("_pid"))
     emps = name_index(stored.employees, "employee_id").select("_key", F.col("employee_id").alias("_eid"))
-    keyed = wanted.withColumn("_key", name_key("lastname"))
+    keyed = name_fields(feeds).withColumn("_key", name_key("lastname"))
     resolved = keyed.join(pats, "_key", "left").join(emps, "_key", "left")
     rid = F.when(F.col("role") == "patient", F.col("_pid")).otherwise(F.col("_eid"))
     return resolved.select("feed", *_POS, "role", "lastname", rid.alias("resolved_id"))

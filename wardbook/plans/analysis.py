@@ -15,29 +15,33 @@ from wardbook.operators.intervals import assign_to_stays
 from wardbook.schema import Hospital
 
 
+def described_stays(db: Hospital, days: int = 30) -> DataFrame:
+    """One row per stay with its number, length in hours, diagnosis, insurer and whether it is a readmission."""
+    stays = distinct_stays(db.admissions)
+    numbered = running_total_by_patient(with_previous_discharge(stays), F.lit(1), "stay_no")
+    policies = db.insurance.select("insurance_id", F.nullif(strip_ctl("insurance_company"), F.lit("")).alias("insurance_company"))
+    insurers = db.patients.join(policies, "insurance_id").select("patient_id", "insurance_company")
+    seconds = seconds_between("arrival_date", "discharge_date")
+    return numbered.join(insurers, "patient_id", "left").select(
+        "admit_id", "patient_id", F.col("stay_no").cast("long").alias("stay_no"), "arrival_date", "discharge_date",
+        F.when(seconds >= 0, seconds / 3600).alias("length_hours"),
+        F.nullif(diagnosis(), F.lit("")).alias("initial_diagnosis"), "room_number", "employee_id", "insurance_company",
+        is_readmission(days).alias("readmission"))
+
+
 def stay_fact_table(db: Hospital, days: int = 30) -> DataFrame:
     """One wide row per stay: number, length, diagnosis, insurer, readmission, and counts of what was done by whom.
 
     ``length_hours`` is null for open stays and for those that end before they
     start; a stay without treatments has counts of 0.
     """
-    stays = distinct_stays(db.admissions)
-    numbered = running_total_by_patient(with_previous_discharge(stays), F.lit(1), "stay_no")
-    held = assign_to_stays(treatment_facts(db.treatments), stays, "treatment_id", "treated_at",
+    held = assign_to_stays(treatment_facts(db.treatments), distinct_stays(db.admissions), "treatment_id", "treated_at",
                            keep=["employee_id", "treatment_type"])
     care = (held.filter(F.col("admit_id").isNotNull()).groupBy("admit_id")
             .agg(F.count_if(F.col("treatment_type") == "P").alias("procedures"),
                  F.count_if(F.col("treatment_type") == "M").alias("medications"),
                  F.count_distinct("employee_id").alias("treating_staff")))
-    policies = db.insurance.select("insurance_id", F.nullif(strip_ctl("insurance_company"), F.lit("")).alias("insurance_company"))
-    insurers = db.patients.join(policies, "insurance_id").select("patient_id", "insurance_company")
-    seconds = seconds_between("arrival_date", "discharge_date")
-    return numbered.join(care, "admit_id", "left").join(insurers, "patient_id", "left").select(
-        "admit_id", "patient_id", F.col("stay_no").cast("long").alias("stay_no"), "arrival_date", "discharge_date",
-        F.when(seconds >= 0, seconds / 3600).alias("length_hours"),
-        F.nullif(diagnosis(), F.lit("")).alias("initial_diagnosis"), "room_number", "employee_id", "insurance_company",
-        is_readmission(days).alias("readmission"),
-        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("procedures", "medications", "treating_staff")])
+    return described_stays(db, days).join(care, "admit_id", "left").fillna(0, ["procedures", "medications", "treating_staff"])
 
 
 _HOLDER_SQL = """holder AS (
@@ -134,3 +138,38 @@ judged AS (
 SELECT employee_id, month, count(*) AS treatments, count(*) FILTER (WHERE NOT assigned) AS unassigned,
   count(*) FILTER (WHERE NOT assigned) / count(*) AS share
 FROM judged GROUP BY 1, 2"""
+
+
+SUMMARY_LEVELS = ("month", "initial_diagnosis", "insurance_company")
+
+
+def stay_summary_cube(db: Hospital, days: int = 30, log_sketch_size: int = 14) -> DataFrame:
+    """Stays by month, diagnosis and insurer at every level of detail, from single groups to the whole hospital.
+
+    Stays are read and grouped once, at the finest level. Coarser levels add
+    these groups up; distinct patients, which can't be added, are kept as
+    sketches of at most 2 ** ``log_sketch_size`` cells that merge without counting anybody twice.
+    ``level`` names the columns a row is grouped by; null there is a group of its own.
+    """
+    month = F.trunc(F.to_date("arrival_date"), "month").alias("month")
+    groups = described_stays(db, days).groupBy(month, *SUMMARY_LEVELS[1:]).agg(
+        F.count(F.lit(1)).alias("stays"), F.count_if("readmission").alias("readmissions"),
+        F.sum("length_hours").alias("hours"), F.count("length_hours").alias("ended"),
+        F.hll_sketch_agg("patient_id", log_sketch_size).alias("seen"))
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in SUMMARY_LEVELS])
+    return groups.cube(*SUMMARY_LEVELS).agg(
+        level.alias("level"), F.sum("stays").alias("stays"), F.hll_sketch_estimate(F.hll_union_agg("seen")).alias("patients"),
+        F.sum("readmissions").alias("readmissions"), F.try_divide(F.sum("hours"), F.sum("ended")).alias("avg_length_hours"),
+    ).select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *SUMMARY_LEVELS,
+             "stays", "patients", "readmissions", "avg_length_hours")
+
+
+#: The same with exact counts of patients.
+STAY_SUMMARY_CUBE_SQL = f"""WITH facts AS ({STAY_FACT_TABLE_SQL}),
+dated AS (SELECT *, date_trunc('month', arrival_date)::date AS month FROM facts)
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END,
+    CASE WHEN grouping(initial_diagnosis) = 0 THEN 'initial_diagnosis' END,
+    CASE WHEN grouping(insurance_company) = 0 THEN 'insurance_company' END), ''), 'all') AS level,
+  month, initial_diagnosis, insurance_company, count(*) AS stays, count(DISTINCT patient_id) AS patients,
+  count(*) FILTER (WHERE readmission) AS readmissions, avg(length_hours) AS avg_length_hours
+FROM dated GROUP BY CUBE (month, initial_diagnosis, insurance_company)"""
