@@ -147,8 +147,12 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return placed.select("row.*", "sequence_id", "offset")
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
-    """Every piece of every document with the CRC-32 of its ids, its sequence and its offset there."""
+def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, keep_ids: bool = False) -> DataFrame:
+    """Every piece of every document with the CRC-32 of its ids, its sequence and its offset there.
+
+    With ``keep_ids``, the ids themselves follow as little-endian unsigned 32-bit numbers.
+    """
+    kept = ["ids"] if keep_ids else []
     pieces = cut_pieces(documents, tokenizer, capacity).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *kept)
     return pack(stage(pieces, "token-pieces"), capacity)
