@@ -37,8 +37,8 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut what is left into token pieces and place them in sequences."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Cut what is left into token pieces, ids included, and place them in sequences."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), keep_ids=True)
 
 
 STAGES = [
