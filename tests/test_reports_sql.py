@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import duck, rows_of, same_multiset, sql_rows
 from wardbook import jobs
-from wardbook.operators import approx, consolidate, households, integrity, load
+from wardbook.operators import approx, consolidate, contacts, households, integrity, load
 from wardbook.plans import analysis, clinical, patients, rooms, staff, survival
 from wardbook.sources import feeds
 
@@ -75,6 +75,7 @@ CASES = [
     ("duplicate_treatments", integrity.DUPLICATE_TREATMENTS_SQL),
     ("overlapping_stays", integrity.OVERLAPPING_STAYS_SQL),
     ("treatments_outside_stays", integrity.TREATMENTS_OUTSIDE_STAYS_SQL),
+    ("trace_room_contacts", contacts.ROOM_CONTACTS_SQL),
     ("approx_treatment_heavy_hitters", approx.APPROX_TREATMENT_HEAVY_HITTERS_SQL),
     ("shared_contact_households", households.SHARED_CONTACT_HOUSEHOLDS_SQL),
     ("stay_fact_table", analysis.STAY_FACT_TABLE_SQL),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -171,11 +172,16 @@ def test_streaming_counts_count_nothing_twice(spark, delivery, scratch):
 
 
 def test_streaming_room_occupancy_matches_batch(spark, delivery, scratch):
-    _land(f"{scratch}/landing", [PERSON[:6], PERSON[6:12], PERSON[12:]], "person")
-    got = streams.streaming_room_occupancy(spark, f"{scratch}/landing", f"{scratch}/rooms", f"{scratch}/staging",
-                                           f"{scratch}/ckpt", max_files_per_trigger=1)
-    assert sorted(rows_of(got)) == [(5, 1, __import__("datetime").datetime(2031, 2, 1, 8)),
-                                    (9, 1, __import__("datetime").datetime(2032, 2, 29, 10))]
+    """However the feed is cut, in any order, and after a restart that repeats lines."""
+    expected = [(5, 1, datetime(2031, 2, 1, 8)), (9, 1, datetime(2032, 2, 29, 10))]
+    cuts = {"whole": [PERSON], "parts": [PERSON[:6], PERSON[6:12], PERSON[12:]], "backwards": [PERSON[8:], PERSON[3:8], PERSON[:8]]}
+    for name, parts in cuts.items():
+        folders = [f"{scratch}/{name}/{f}" for f in ("landing", "stays", "ckpt")]
+        _land(folders[0], parts[:1], "person")
+        streams.streaming_room_occupancy(spark, *folders, max_files_per_trigger=1)
+        _land(folders[0], parts[1:], "person", start=1)
+        got = streams.streaming_room_occupancy(spark, *folders, max_files_per_trigger=1)
+        assert sorted(rows_of(got)) == expected
 
 
 def test_a_replayed_streaming_batch_keeps_its_ids(spark, delivery, scratch, monkeypatch):

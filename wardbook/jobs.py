@@ -8,17 +8,22 @@ parameters. Nothing is collected; the caller decides what action to run.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.plans import analysis, clinical, patients, patterns, rooms, staff, survival
 from wardbook.operators import approx as _approx
 from wardbook.operators import consolidate as _consolidate
+from wardbook.operators import contacts as _contacts
+from wardbook.operators import daily as _daily
 from wardbook.operators import history as _history
 from wardbook.operators import households as _households
 from wardbook.operators import risk as _risk
 from wardbook.operators import integrity as _integrity
 from wardbook.operators import load as _load
 from wardbook.operators import names as _names
+from wardbook.operators import research as _research
 from wardbook.schema import Feeds, Hospital, read_feed
 from wardbook.session import scratch_folder
 from wardbook.sources import feeds as _feeds
@@ -434,3 +439,19 @@ def treatment_pathways(spark: SparkSession, folder: str) -> DataFrame:
 
 def treatment_surges(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.treatment_surges(_db(spark, folder))
+
+
+def trace_room_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    return _contacts.trace_room_contacts(_db(spark, folder))
+
+
+# Copies and loads by day -------------------------------------------------------------
+
+
+def export_research_copy(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Write the research copy to a new folder. Without a secret each copy gets one of its own, which nobody keeps."""
+    return _research.export_research_copy(_db(spark, folder), scratch_folder(spark, "research-copy"), secret or secrets.token_hex(32))
+
+
+def load_daily_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _daily.load_daily_files(_delivery(spark, folder), _db(spark, folder), scratch_folder(spark, "daily-load"))

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.operators.load import DeliveryLoad, take_over
+from wardbook.operators.load import DeliveryLoad, first_in_feed_order, take_over
 from wardbook.functions.text import name_key
 from wardbook.schema import FEED_SCHEMA, Feeds
-from wardbook.sources.feeds import parse_treatment_feed
+from wardbook.sources.feeds import STAY_TAG, parse_person_feed, parse_treatment_feed
 from wardbook.sources.tables import create_tables, path_exists, read_table, table_path, write_table
 
 _FACT = ["patient_id", "employee_id", "treatment_type", "treatment_name", "treated_at"]
@@ -94,31 +94,43 @@ def streaming_treatment_counts(spark: SparkSession, landing: str, person_feed: D
     return spark.read.schema("treatment_name string, occurrences bigint").parquet(sink)
 
 
-def streaming_room_occupancy(spark: SparkSession, landing: str, rooms_sink: str, staging: str,
-                             checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _first_stay_lines(lines: DataFrame) -> DataFrame:
+    """The first line in feed order per last name, first name and arrival; of several such results together, again the first."""
+    keyed = lines.withColumn("_key", name_key("lastname")).withColumn("_first", F.lower("firstname"))
+    return first_in_feed_order(keyed, ["_key", "_first", "arrival_date"], ["firstname", "lastname", "room_number", "discharge_date"])
+
+
+def room_occupancy(stay_lines: DataFrame) -> DataFrame:
+    """Open stays and latest arrival per room, from the lines that :func:`streaming_room_occupancy` keeps.
+
+    A last name belongs to the first name on its first line; lines with another one don't count.
+    """
+    lines = _first_stay_lines(stay_lines)
+    owners = lines.groupBy("_key").agg(F.min_by("_first", F.struct("feed_file", "line_no")).alias("_first"))
+    open_stays = lines.filter(F.col("discharge_date").isNull() & F.col("room_number").isNotNull())
+    return (open_stays.join(owners, ["_key", "_first"]).groupBy("room_number")
+            .agg(F.count(F.lit(1)).alias("open_stays"), F.max("arrival_date").alias("latest_arrival")))
+
+
+def streaming_room_occupancy(spark: SparkSession, landing: str, stays: str, checkpoint: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Open stays and latest arrival per room, kept current as person feed files arrive.
 
-    Which stays are accepted depends on the whole delivery (a staff line may
-    come after the stays that name its doctor), so each batch first appends
-    its lines to a staging table, skipping positions already staged, and then
-    rebuilds the per-room state from the staged lines with the batch loader.
+    Each batch reads its own lines only and adds each person's first line per arrival
+    to the folder ``stays``. The first of several firsts is the first of all, so batches may be
+    cut anywhere, come in any order and be repeated after a stop. The result
+    reads that folder; use :func:`room_occupancy` on it at any time between batches.
     """
-    spark.createDataFrame([], FEED_SCHEMA).write.mode("append").parquet(staging)
-
-    def refresh(batch: DataFrame, epoch_id: int) -> None:
-        staged = spark.read.schema(FEED_SCHEMA).parquet(staging)
-        fresh = batch.join(staged.select("feed_file", "line_no"), ["feed_file", "line_no"], "left_anti")
-        fresh.write.mode("append").parquet(staging)
-        everything = spark.read.schema(FEED_SCHEMA).parquet(staging)
-        empty = everything.limit(0)
-        stays = DeliveryLoad(Feeds(everything, empty, empty)).admissions
-        occupancy = (stays.filter(F.col("discharge_date").isNull() & F.col("room_number").isNotNull())
-                     .groupBy("room_number")
-                     .agg(F.count(F.lit(1)).alias("open_stays"), F.max("arrival_date").alias("latest_arrival")))
-        occupancy.write.mode("overwrite").parquet(rooms_sink)
-
-    _run(feed_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(refresh), checkpoint)
-    return spark.read.schema("room_number bigint, open_stays bigint, latest_arrival timestamp_ntz").parquet(rooms_sink)
+    schema = "feed_file string, line_no bigint, firstname string, lastname string, arrival_date timestamp_ntz, room_number bigint, discharge_date timestamp_ntz"
+    kept = spark.createDataFrame([], schema)
+    kept.write.mode("append").parquet(stays)
+
+    def keep_first_lines(batch: DataFrame, epoch_id: int) -> None:
+        lines = parse_person_feed(batch).filter(F.col("problem").isNull() & (F.col("tag") == STAY_TAG))
+        _first_stay_lines(lines).select(*kept.columns).write.mode("append").parquet(stays)
+
+    _run(feed_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(keep_first_lines), checkpoint)
+    return room_occupancy(spark.read.schema(schema).parquet(stays))
 
 
 def _epoch() -> F.Column:
