@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.helpers import duck
@@ -119,6 +120,14 @@ def test_discounted_shares_and_rests_sum_to_one(spark):
     assert total == {1: pytest.approx(1), 2: pytest.approx(1)}
 
 
+def test_words_are_restored_as_they_were_dealt():
+    random = np.random.default_rng(1)
+    for size in (1, 7, 5_000):
+        held = random.integers(0, 1 << 32, (5, size))
+        held[0].sort()
+        assert (context_mixing.restore_words(context_mixing.compress_words(held)) == held).all()
+
+
 def test_scores(spark, documents):
     texts = [" ".join(sentence(i % 60, 80)) for i in range(200)]
     source = table(spark, texts).unionByName(documents.select("doc_id", "text").where("doc_id IS NULL OR doc_id < 5"))

@@ -31,6 +31,7 @@ from math import ceil, log, log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -270,6 +271,27 @@ def text_costs(ranks: np.ndarray, contexts: np.ndarray, learned: np.ndarray, usu
     return costs
 
 
+def compress_words(held: np.ndarray) -> bytes:
+    """Rows of numbers below 2**32 (texts, rising; ranks; contexts, shortest first) as compressed byte planes.
+
+    Texts are kept as steps, and the shortest contexts, which repeat most, as places in a list.
+    """
+    shortest, place = np.unique(held[2], return_inverse=True)
+    rows = np.ascontiguousarray(np.vstack([np.diff(held[:1], prepend=0), held[1:2], place[None], held[3:]]), "<u4")
+    planes = rows.view(np.uint8).reshape(*rows.shape, 4).transpose(0, 2, 1)
+    return zstandard.compress(np.r_[len(shortest), shortest].astype("<u4").tobytes() + planes.tobytes(), 1)
+
+
+def restore_words(data: bytes) -> np.ndarray:
+    """What :func:`compress_words` was given."""
+    whole = np.frombuffer(zstandard.decompress(data), "<u4")
+    size = int(whole[0])
+    planes = whole[size + 1:].view(np.uint8).reshape(2 + len(REACH), 4, -1)
+    held = planes.transpose(0, 2, 1).copy().view("<u4")[..., 0]
+    held[0], held[2] = np.cumsum(held[0]), whole[1:size + 1][held[2]]
+    return held
+
+
 def score_documents(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte.
 
@@ -324,7 +346,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
             pieces = np.where(place > 0, np.roll(np.where(hit, counts[at], 0), 1), 0) // PART_WORDS + 1
             part = (mix(contexts[0] + contexts[1] % pieces.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
             learned = batch["learned"].to_numpy(zero_copy_only=False)
-            held = np.stack([text * 2 + learned[text], rank, *(c >> np.uint64(32) for c in contexts)]).astype(np.uint32)
+            held = np.stack([text * 2 + learned[text], rank, *(c >> np.uint64(32) for c in contexts)]).astype(np.int64)
             by_part = np.argsort(part, kind="stable")
             held, cuts = held[:, by_part], np.r_[0, np.flatnonzero(np.diff(part[by_part])) + 1, len(part)]
             add = lambda chosen, values: np.bincount(text[chosen], values[at[chosen]], batch.num_rows).astype(np.float64)
@@ -340,7 +362,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
             texts_of = pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], [*columns])
             yield texts_of
             dealt = {"row": pa.array(np.full(len(cuts) - 1, row)), "part": pa.array(part[by_part[cuts[:-1]]].astype(np.int32)),
-                     "words": pa.array([held[:, a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())}
+                     "words": pa.array([compress_words(held[:, a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())}
             yield pa.RecordBatch.from_arrays([dealt.get(f.name, pa.nulls(len(cuts) - 1, f.type)) for f in texts_of.schema], [*columns])
             row += batch.num_rows
 
@@ -354,8 +376,9 @@ def score_documents(documents: DataFrame) -> DataFrame:
                 held.setdefault(part, []).append((row, words))
         for part in sorted(held):
             pieces = sorted(held.pop(part))
-            found = np.concatenate([np.frombuffer(words, np.uint32).reshape(2 + len(REACH), -1) for _, words in pieces], axis=1)
-            rows = np.repeat([row for row, _ in pieces], [len(words) // (4 * len(found)) for _, words in pieces]) + (found[0] >> 1)
+            restored = [restore_words(words) for _, words in pieces]
+            found = np.concatenate(restored, axis=1)
+            rows = np.repeat([row for row, _ in pieces], [words.shape[1] for words in restored]) + (found[0] >> 1)
             costs = text_costs(found[1], found[2:], (found[0] & 1).astype(bool), frequent.value[-1])
             texts, place = np.unique(rows, return_inverse=True)
             sums = {"row": pa.array(texts), "score": pa.array(np.bincount(place, costs))}
