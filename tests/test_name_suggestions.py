@@ -63,3 +63,12 @@ def test_suggestions_per_role(spark):
         ("patient", "qwell", 1, "Quéll", 1, 2), ("patient", "qwell", 2, "QUELL", 1, 2), ("employee", "okafro", 7, "Okafor", 2, 1)}
     assert found.count() == 3
     assert suggest_name_matches(Feeds(none, none, none), stored).count() == 0
+
+
+def test_the_key_index_is_not_broadcast(spark):
+    """Each name has dozens of keys, so an index of few stored names may already be too large for one machine."""
+    people = Hospital(spark, tables={"patients": spark.createDataFrame([], PATIENTS), "employees": spark.createDataFrame([], EMPLOYEES)})
+    none = spark.createDataFrame([], FEED_SCHEMA)
+    plan = suggest_name_matches(Feeds(none, none, none), people)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_key#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)

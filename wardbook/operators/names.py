@@ -103,7 +103,8 @@ def suggest_name_matches(feeds: Feeds, stored: Hospital, max_distance: int = 2)
     wanted = unknown.select("*", F.explode(wanted_name_keys(F.col("lastname"), max_distance)).alias("_key"))
     index = known.select("*", F.explode(stored_name_keys(F.col("stored_name"), max_distance)).alias("_key"))
     distance = F.levenshtein("lastname", "stored_name")
-    near = (wanted.join(index, ["role", "_key"]).withColumn("distance", distance)
+    # A name has dozens of keys, which Spark's size estimates ignore: left to itself, it would broadcast the whole index.
+    near = (wanted.join(index.hint("merge"), ["role", "_key"]).withColumn("distance", distance)
             .filter(F.col("distance") <= max_distance)
             .select("role", "lastname", "stored_name", "distance", "lines").distinct())
     return near.join(persons, ["role", "stored_name"]).select(
