@@ -52,3 +52,10 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, data_dir, name):
 def test_late_lines_split_each_feed_line_once(spark, data_dir):
     plan = jobs.late_feed_lines(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(line#") == 2  # the person feed's and the treatment feed's
+
+
+@pytest.mark.parametrize("name", ["current_treatment_frequency"])
+def test_only_treatments_of_admitted_patients_are_searched_for_copies(spark, data_dir, name):
+    plan = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    grouped = plan[plan.index("treated_at#", plan.index("Aggregate")):]
+    assert "Join LeftSemi" in grouped and "Join LeftOuter" not in plan

@@ -91,22 +91,20 @@ def admitted_patient_ids(db: Hospital) -> DataFrame:
 
 
 def _current_treatment_counts(db: Hospital) -> DataFrame:
-    facts = treatment_facts(db.treatments)
-    flagged = facts.join(admitted_patient_ids(db).withColumn("_adm", F.lit(True)), "patient_id", "left")
-    adm = F.coalesce(F.col("_adm"), F.lit(False))
-    return (flagged.groupBy("treatment_name")
-            .agg(F.min("treatment_id").alias("treatment_code"),
-                 F.count_if(adm).alias("occurrences"),
-                 F.max(F.when(adm, F.col("treated_at"))).alias("last_seen"))
-            .filter(F.col("occurrences") > 0))
+    """Count and latest time per name of the facts of admitted patients, with the name's smallest id in the whole table.
 
+    Copies never change a smallest id, so only facts of admitted patients are compared with each other.
+    """
+    name = strip_ctl("treatment_name")
+    codes = db.treatments.groupBy(name.alias("_name")).agg(F.min("treatment_id").alias("treatment_code"))
+    given = db.treatments.join(admitted_patient_ids(db), "patient_id", "left_semi")
+    counts = treatment_facts(given).groupBy("treatment_name").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.max("treated_at").alias("last_seen"))
+    return counts.join(codes, F.col("treatment_name").eqNullSafe(F.col("_name"))).drop("_name")
 
-def current_treatment_frequency(db: Hospital) -> DataFrame:
-    """Treatments of currently admitted patients (any of their stays) by frequency.
 
-    Counting happens in the same aggregate that finds each name's smallest id,
-    so the fact table is scanned and shuffled once.
-    """
+def current_treatment_frequency(db: Hospital) -> DataFrame:
+    """Treatments of currently admitted patients (any of their stays) by frequency."""
     return (_current_treatment_counts(db).select("treatment_code", "treatment_name", "occurrences")
             .orderBy(F.desc("occurrences"), "treatment_name"))
 
