@@ -54,7 +54,7 @@ def test_late_lines_split_each_feed_line_once(spark, data_dir):
     assert plan.count("split(line#") == 2  # the person feed's and the treatment feed's
 
 
-@pytest.mark.parametrize("name", ["current_treatment_frequency"])
+@pytest.mark.parametrize("name", ["current_treatment_frequency", "treatment_frequency_by_recency"])
 def test_only_treatments_of_admitted_patients_are_searched_for_copies(spark, data_dir, name):
     plan = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     grouped = plan[plan.index("treated_at#", plan.index("Aggregate")):]
