@@ -8,6 +8,7 @@ import pytest
 
 from tests.helpers import duck, rows_of, sql_rows
 from wardbook import jobs
+from wardbook.operators.consolidate import mark_copies
 from wardbook.plans import clinical, patients, staff
 
 ORDERED = [
@@ -59,3 +60,13 @@ def test_only_treatments_of_admitted_patients_are_searched_for_copies(spark, dat
     plan = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     grouped = plan[plan.index("treated_at#", plan.index("Aggregate")):]
     assert "Join LeftSemi" in grouped and "Join LeftOuter" not in plan
+
+
+def test_copies_are_found_with_one_sort(spark):
+    """Invented rows: a whole repeated row, two ids of one stay, and nulls that are equal."""
+    rows = spark.createDataFrame([(1, 5, None), (1, 5, None), (2, 5, None), (3, 5, "x"), (4, None, "x"), (6, None, "x")],
+                                 "id long, patient long, room string")
+    marked = mark_copies(rows, "id", ["patient", "room"])
+    assert sorted(marked.select("id", "_kept").collect()) == [(1, 1), (2, 1), (3, 3), (4, 4), (6, 4)]
+    plan = marked._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" in plan and "Aggregate" not in plan

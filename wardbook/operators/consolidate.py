@@ -20,14 +20,22 @@ def _redirect(rows: DataFrame, column: str, replaced: DataFrame) -> DataFrame:
     return rows.join(ids, column, "left").withColumn(column, F.coalesce("kept_id", column)).drop("kept_id").select(*rows.columns)
 
 
-def _split(rows: DataFrame, table: str, id_col: str, same: list, known: str = "true") -> tuple[DataFrame, DataFrame]:
-    """The rows that stay, once each, and (table_name, old_id, kept_id) of the copies.
+def mark_copies(rows: DataFrame, id_col: str, same: list, known: str = "true") -> DataFrame:
+    """Each row once, with the lowest id of the rows that agree in ``same`` (nulls equal) as ``_kept``.
 
-    Rows that agree in ``same`` (nulls equal) are copies of the one with the
-    lowest id; rows for which the condition ``known`` fails are copies of none.
+    Rows for which the condition ``known`` fails agree with none. One sort brings copies and
+    whole repeated rows together, so neither needs a hash table of all rows.
     """
-    lowest = F.min(id_col).over(Window.partitionBy(*same, F.when(F.expr(known), 0).otherwise(F.col(id_col))))
-    marked = rows.distinct().withColumn("_kept", lowest).checkpoint()
+    group = Window.partitionBy(*same, F.when(F.expr(known), 0).otherwise(F.col(id_col)))
+    in_order = group.orderBy(id_col, *[c for c in rows.columns if c != id_col])
+    row = F.struct(*rows.columns)
+    marked = rows.select("*", F.min(id_col).over(in_order).alias("_kept"), F.lag(row).over(in_order).eqNullSafe(row).alias("_again"))
+    return marked.filter("NOT _again").drop("_again")
+
+
+def _split(rows: DataFrame, table: str, id_col: str, same: list, known: str = "true") -> tuple[DataFrame, DataFrame]:
+    """The rows that stay, once each, and (table_name, old_id, kept_id) of the copies; see :func:`mark_copies`."""
+    marked = mark_copies(rows, id_col, same, known).checkpoint()
     copies = marked.filter(F.col(id_col) > F.col("_kept")).select(
         F.lit(table).alias("table_name"), F.col(id_col).alias("old_id"), F.col("_kept").alias("kept_id")).distinct()
     return marked.filter(F.col(id_col) == F.col("_kept")).drop("_kept"), copies
