@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from wardbook.llm.whitening import whiten
+from wardbook.llm.whitening import total, whiten
 
 COLUMNS = "vec_id long, embedding array<double>, component string, N int"
 
@@ -43,3 +43,13 @@ def test_nothing_to_whiten(spark):
     one = spark.createDataFrame([(1, [1.0, 2.0], "a", 0), (2, [1.0, 2.0], "a", 0)], COLUMNS)
     assert whiten(one).count() == 0
     assert whiten(one.limit(0)).count() == 0
+
+
+def test_sums_over_many_partitions_take_no_shuffle(spark):
+    context = spark.sparkContext
+    context.setJobGroup("sum-of-blocks", "one pass over all blocks")
+    numbers = context.parallelize(range(100), 40)
+    assert total(numbers, lambda i: np.array([i, 1])).tolist() == [4950, 100]
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("sum-of-blocks")] == [1]
