@@ -111,6 +111,35 @@ def test_noise_is_rejected_and_trusted_text_kept(spark, documents, data_dir):
     assert all(r.kept for r in kneser_ney.judge(documents, labels.limit(0)).collect())
 
 
+def test_quality_is_learned_from_every_trusted_text(spark):
+    """Made-up texts: few and long trusted ones, then one of the same words and one of noise."""
+    chosen = random.Random(4)
+    line = lambda: f"the {chosen.choice(['old', 'new'])} ward has {chosen.choice(['many', 'few'])} beds ."
+    texts = [" ".join(line() for _ in range(2_500)) for _ in range(12)] + [" ".join(line() for _ in range(20)), "&x9 Q@! " * 3 + "#7z ?? ZZ-9 " * 40]
+    documents = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    judged = {r.doc_id: r for r in kneser_ney.judge(documents, spark.createDataFrame([(i, 1) for i in range(12)], "doc_id long, quality int")).collect()}
+    assert all(judged[i].kept and 0 < judged[i].log_perplexity < 1 for i in range(13)) and not judged[13].kept
+
+
+def test_each_part_gives_proper_probabilities(spark):
+    """After any two symbols that occurred, the probabilities of all symbols sum to one in the part that holds them."""
+    texts = spark.createDataFrame([(" ".join(random.Random(i).choices("abcde", k=50)),) for i in range(30)], "text string")
+    model = kneser_ney.train(texts)
+    held: dict[int, list] = {}
+    for row in kneser_ney.deal_terms(model).collect():
+        held.setdefault(row.part, [[] for _ in range(4)])[row.kind].append(kneser_ney.unpack(row.data))
+    symbols = np.flatnonzero(model.words)
+    checked = 0
+    for part, pieces in held.items():
+        tables = [kneser_ney.joined(p) for p in pieces]
+        for context in tables[kneser_ney.TRIGRAM_RESTS][0]:
+            keys = (context << kneser_ney.BITS) + symbols[:kneser_ney.FIRST_WORD + len(model.vocabulary)]
+            assert kneser_ney.probabilities(keys, model.words, tables).sum() == pytest.approx(1)
+            assert model.parts.of(context >> kneser_ney.BITS, context & (1 << kneser_ney.BITS) - 1) == part
+            checked += 1
+    assert checked > 25
+
+
 def test_discounted_shares_and_rests_sum_to_one(spark):
     counts = spark.createDataFrame([(1, 10, 1), (1, 11, 2), (1, 12, 5), (2, 20, 1), (2, 21, 3)], "context long, key long, n long")
     shares, rests = kneser_ney.discounted(counts)
