@@ -59,6 +59,15 @@ def test_assign_to_stays_matches_brute_force(spark):
             assert got[eid] == best, (seed, eid)
 
 
+def test_events_are_neither_sorted_nor_multiplied_to_find_their_stay(spark):
+    stays = spark.createDataFrame(_stays(1), "admit_id bigint, patient_id bigint, arrival_date timestamp_ntz, discharge_date timestamp_ntz")
+    events = spark.createDataFrame([(*e, "note") for e in _events(1, _stays(1))], "event_id bigint, patient_id bigint, t timestamp_ntz, name string")
+    twice = assign_to_stays(events.union(events), stays, "event_id", "t", ["name"])
+    assert twice.count() == events.count()
+    plan = twice._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+
+
 def test_overlapping_pairs_matches_brute_force(spark):
     for seed in range(3):
         stays = [s for s in _stays(seed) if s[3] is None or s[3] >= s[2]]

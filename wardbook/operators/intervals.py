@@ -9,7 +9,7 @@ history spreads over many join keys. An open stay reaches to the latest event.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,15 +21,28 @@ def _months_between(start: str, end: str) -> Column:
     return F.explode(F.sequence(_month(F.col(start)), _month(F.col(end)), F.expr("INTERVAL 1 MONTH")))
 
 
-def _join_holders(events: DataFrame, stays: DataFrame, time_col: str, how: str) -> DataFrame:
-    """Join events with the stays of their patient that hold their time, as columns ``_arrival`` and ``_admit``."""
+def _stays_by_month(stays: DataFrame, events: DataFrame, time_col: str) -> DataFrame:
+    """Stays once per calendar month ``_m`` that they touch; an open stay ends with the latest event."""
     latest = events.agg(F.max(time_col)).scalar()
     ended = stays.select(F.col("patient_id").alias("_patient"), F.col("admit_id").alias("_admit"),
                          F.col("arrival_date").alias("_arrival"), F.coalesce("discharge_date", latest).alias("_end"))
-    by_month = ended.filter(F.col("_end") >= F.col("_arrival")).select("*", _months_between("_arrival", "_end").alias("_m"))
+    return ended.filter(F.col("_end") >= F.col("_arrival")).select("*", _months_between("_arrival", "_end").alias("_m"))
+
+
+def with_stay(events: DataFrame, stays: DataFrame, time_col: str) -> DataFrame:
+    """Add ``admit_id`` and ``arrival_date`` of the stay of each event's patient that holds its time, and the event's ``_month``.
+
+    Each event meets one row, the list of its patient's stays in that month, so
+    no event is multiplied and the choice between stays needs no grouping.
+    """
+    listed = (_stays_by_month(stays, events, time_col).groupBy("_patient", "_m")
+              .agg(F.collect_list(F.struct("_arrival", "_admit", "_end")).alias("_stays")))
     t = F.col(time_col)
-    return events.join(by_month, (F.col("patient_id") == F.col("_patient")) & (_month(t) == F.col("_m"))
-                       & (F.col("_arrival") <= t) & (t <= F.col("_end")), how)
+    holders = F.filter("_stays", lambda s: (s["_arrival"] <= t) & (t <= s["_end"]))
+    return (events.withColumn("_month", _month(t))
+            .join(listed, (F.col("patient_id") == F.col("_patient")) & (F.col("_month") == F.col("_m")), "left")
+            .select(*events.columns, "_month", F.array_max(holders).alias("_stay"))
+            .select(*events.columns, "_month", F.col("_stay._admit").alias("admit_id"), F.col("_stay._arrival").alias("arrival_date")))
 
 
 def assign_to_stays(events: DataFrame, stays: DataFrame, event_id: str, time_col: str,
@@ -41,18 +54,20 @@ def assign_to_stays(events: DataFrame, stays: DataFrame, event_id: str, time_col
     highest admit_id, wins. Events held by no stay keep null admit_id and
     arrival_date. ``events`` needs ``event_id``, patient_id and ``time_col``;
     ``keep`` lists further event columns to carry through. Repeated rows of one
-    event come back as one.
+    event come back as one; they are compared where the join by patient and month put them.
     """
     cols = ["patient_id", time_col, *[c for c in (keep or []) if c not in (event_id, "patient_id", time_col)]]
-    held = _join_holders(events.select(event_id, *cols), stays, time_col, "left")
-    holder = F.when(F.col("_admit").isNotNull(), F.struct("_arrival", "_admit"))
-    best = held.groupBy(event_id).agg(F.max(holder).alias("_stay"), *[F.any_value(c).alias(c) for c in cols])
-    return best.select(event_id, *cols, F.col("_stay._admit").alias("admit_id"), F.col("_stay._arrival").alias("arrival_date"))
+    held = with_stay(events.select(event_id, *cols), stays, time_col)
+    copy = F.row_number().over(Window.partitionBy("patient_id", "_month", event_id).orderBy(time_col))
+    return held.withColumn("_copy", copy).filter("_copy = 1").drop("_copy", "_month")
 
 
 def outside_stays(events: DataFrame, stays: DataFrame, time_col: str) -> DataFrame:
     """The events whose time no stay of their patient holds."""
-    return _join_holders(events, stays, time_col, "left_anti")
+    t = F.col(time_col)
+    return events.join(_stays_by_month(stays, events, time_col),
+                       (F.col("patient_id") == F.col("_patient")) & (_month(t) == F.col("_m"))
+                       & (F.col("_arrival") <= t) & (t <= F.col("_end")), "left_anti")
 
 
 def overlapping_pairs(stays: DataFrame) -> DataFrame:
