@@ -58,6 +58,22 @@ def test_combinations_equal_brute_force(cared_for, share):
     assert all(found[k] == pytest.approx(expected[k]) for k in expected)
 
 
+def test_combinations_of_more_names_than_a_word_has_bits(spark):
+    """Invented stays: a few of 130 names, from all parts of their order, are given in the same two of four."""
+    groups = [range(0, 130, 65), range(62, 66), range(127, 130)]
+    stays = [(i, i, "Flu", START, None, 1, 1) for i in range(4)]
+    given = [(i, 1, f"N{n:03}", "M", START + timedelta(hours=n)) for n in range(130) for i in ((0, 1) if any(n in g for g in groups) else (2,))]
+    tables = {"admissions": spark.createDataFrame(stays, ADMISSIONS),
+              "treatments": spark.createDataFrame([(n, *row) for n, row in enumerate(given + given[-130:])], TREATMENTS)}
+    found = patterns.treatments_given_together(Hospital(spark, tables=tables), 0.5).collect()
+    names = {f"N{n:03}" for g in groups for n in g}
+    sets = {frozenset([*r.given, r.treatment_name]) for r in found}
+    assert len(sets) == 2 ** len(names) - len(names) - 1 and set().union(*sets) == names
+    assert all((r.stays, r.confidence, r.lift) == (2, 1, 2) for r in found)
+    nobody = Hospital(spark, tables=tables | {"admissions": spark.createDataFrame([], ADMISSIONS)})
+    assert patterns.treatments_given_together(nobody).count() == 0
+
+
 @pytest.mark.parametrize("share", [0.25, 0.5])
 def test_pathways_equal_brute_force(cared_for, share):
     followed = Counter()

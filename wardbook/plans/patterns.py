@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+import pyarrow as pa
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.stays import distinct_stays, stay_columns, treatment_facts
 from wardbook.functions.text import strip_ctl
-from wardbook.operators.intervals import assign_to_stays
+from wardbook.operators.intervals import with_stay
 from wardbook.schema import Hospital
 from wardbook.session import checkpoint_root
 
@@ -26,8 +28,8 @@ def _frequent_steps(db: Hospital, min_share: float) -> tuple[DataFrame, DataFram
     Names that fewer than ``min_share`` of all stays had are left out, as no frequent pattern holds them.
     """
     stays = distinct_stays(stay_columns(db.admissions, "discharge_date"))
-    given = db.treatments.select("treatment_id", "patient_id", strip_ctl("treatment_name").alias("treatment_name"), "treated_at")
-    held = assign_to_stays(given, stays, "treatment_id", "treated_at", keep=["treatment_name"])
+    given = db.treatments.select("patient_id", strip_ctl("treatment_name").alias("treatment_name"), "treated_at")
+    held = with_stay(given, stays, "treated_at")
     checkpoint_root(db.spark)
     steps = held.filter(F.col("admit_id").isNotNull()).select("admit_id", "treated_at", "treatment_name").distinct().checkpoint()
     total = stays.count()
@@ -36,20 +38,74 @@ def _frequent_steps(db: Hospital, min_share: float) -> tuple[DataFrame, DataFram
     return stays.select("admit_id"), steps.join(common, "treatment_name", "left_semi"), total
 
 
+def _larger_sets(found: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Sets with one more member all of whose subsets of the size of ``found`` are in it."""
+    known, by_start = set(found), {}
+    for items in sorted(found):
+        by_start.setdefault(items[:-1], []).append(items[-1])
+    return [(*start, *pair) for start, ends in by_start.items() for pair in combinations(ends, 2)
+            if all((*start[:i], *start[i + 1:], *pair) in known for i in range(len(start)))]
+
+
+def _count_sets(held: DataFrame, sets: list[tuple[int, ...]]) -> dict[tuple[int, ...], int]:
+    """How many rows of ``held`` have all bits of each set; the bits are numbered through its columns of 64."""
+    wanted = np.array(sets)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(wanted), np.int64)
+        for batch in batches:
+            words = np.stack([column.to_numpy() for column in batch.columns], axis=1).astype("<i8")
+            having = np.packbits(np.unpackbits(words.view(np.uint8), axis=1, bitorder="little").T, axis=1)
+            for first in range(0, len(wanted), 1000):
+                part = wanted[first:first + 1000]
+                common = having[part[:, 0]]
+                for members in part.T[1:]:
+                    common &= having[members]
+                totals[first:first + 1000] += np.bitwise_count(common).sum(axis=1, dtype=np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(wanted))), pa.array(totals)], ["place", "n"])
+
+    counted = held.mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n"))
+    return {sets[r.place]: r.n for r in counted.collect()}
+
+
 def treatments_given_together(db: Hospital, min_share: float = 0.05) -> DataFrame:
     """Sets of treatments that at least ``min_share`` of all stays hold, and how strongly they point to each member.
 
     One row per set and member: ``confidence`` is the share of stays with the
     ``given`` others that hold it too, ``lift`` compares that with all stays.
     Repeated treatments count once per stay; stays without any count among all stays.
+
+    A stay is kept as one bit per name that is common enough. Sets grow by one name a pass, from sets
+    that were frequent themselves; tasks count them in their own stays, and only sets and counts reach the driver.
     """
-    stays, steps, total = _frequent_steps(db, min_share)
-    baskets = steps.groupBy("admit_id").agg(F.collect_set("treatment_name").alias("items"))
-    everyone = stays.join(baskets, "admit_id", "left").select(F.coalesce("items", F.array().cast("array<string>")).alias("items"))
-    rules = FPGrowth(minSupport=min_share * ROUNDING, minConfidence=0.0).fit(everyone.checkpoint()).associationRules
-    together = F.round(F.col("support") * total).cast("long")
-    return rules.select(F.array_sort("antecedent").alias("given"), F.col("consequent")[0].alias("treatment_name"),
-                        together.alias("stays"), "confidence", "lift").filter(F.col("stays") / F.lit(total) >= min_share)
+    stays = distinct_stays(stay_columns(db.admissions, "discharge_date"))
+    total = max(1, stays.count())
+    name = strip_ctl("treatment_name").alias("treatment_name")
+    often = db.treatments.groupBy(name).count().filter(F.col("count") / F.lit(total) >= min_share)
+    names = sorted(r.treatment_name for r in often.collect())
+    found: dict[tuple[int, ...], int] = {}
+    if names:
+        bits = db.spark.createDataFrame(list(enumerate(names)), "bit int, treatment_name string")
+        given = db.treatments.select("patient_id", "treated_at", name).join(F.broadcast(bits), "treatment_name").drop("treatment_name")
+        words = [F.bit_or(F.when(F.floor(F.col("bit") / 64) == w, F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit") % 64))
+                          .otherwise(F.lit(0).cast("long"))).alias(f"word{w}") for w in range((len(names) + 63) // 64)]
+        checkpoint_root(db.spark)
+        held = (with_stay(given, stays, "treated_at").filter(F.col("admit_id").isNotNull())
+                .groupBy("admit_id").agg(*words).drop("admit_id").checkpoint())
+        sets = [(bit,) for bit in range(len(names))]
+        while sets:
+            frequent = {items: n for items, n in _count_sets(held, sets).items() if n / total >= min_share}
+            found |= frequent
+            sets = _larger_sets(list(frequent))
+    counts = db.spark.createDataFrame([([names[i] for i in items], n) for items, n in found.items()], "items array<string>, n bigint")
+    members = counts.filter(F.size("items") > 1).select("items", F.col("n").alias("stays"), F.explode("items").alias("treatment_name"))
+    others = counts.select(F.col("items").alias("given"), F.col("n").alias("_given"))
+    single = counts.filter(F.size("items") == 1).select(F.col("items")[0].alias("treatment_name"), F.col("n").alias("_single"))
+    confidence = F.col("stays") / F.col("_given")
+    return (members.withColumn("given", F.array_remove("items", F.col("treatment_name")))
+            .join(others, "given").join(single, "treatment_name")
+            .select("given", "treatment_name", "stays", confidence.alias("confidence"),
+                    (confidence / (F.col("_single") / F.lit(total))).alias("lift")))
 
 
 def treatment_pathways(db: Hospital, min_share: float = 0.1) -> DataFrame:
