@@ -86,6 +86,18 @@ def test_pathways_equal_brute_force(cared_for, share):
     assert all(r.share == r.stays / len(CARE) for r in found)
 
 
+def test_simultaneous_treatments_add_no_work_to_pathways(spark):
+    """Invented stays with 40 treatments at one time, whose 2 ** 40 sets are frequent, and one treatment before and after."""
+    stays = [(i, i, "Flu", START, None, 1, 1) for i in range(3)]
+    care = [(1, "First"), *[(2, f"N{n:02}") for n in range(40)], (3, "Last")]
+    given = [(i, 1, name, "M", START + timedelta(hours=hour)) for i in range(3) for hour, name in care]
+    db = Hospital(spark, tables={"admissions": spark.createDataFrame(stays, ADMISSIONS),
+                                 "treatments": spark.createDataFrame([(n, *row) for n, row in enumerate(given)], TREATMENTS)})
+    found = {tuple(r.pathway) for r in patterns.treatment_pathways(db, 0.9).collect()}
+    middle = {name for hour, name in care if hour == 2}
+    assert found == {("First", "Last")} | {p for m in middle for p in (("First", m), (m, "Last"), ("First", m, "Last"))}
+
+
 def slow_surges(counts: list[int]) -> list[tuple[int, int, int, int]]:
     level, run, found = 0.0, [], []
     for day in range(28, len(counts) + 1):

@@ -8,7 +8,6 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,24 +17,21 @@ from wardbook.operators.intervals import with_stay
 from wardbook.schema import Hospital
 from wardbook.session import checkpoint_root
 
-#: Support is passed on a little lower, so that rounding keeps no pattern out; the exact share is tested afterwards.
-ROUNDING = 1 - 1e-9
+def _common_treatments(db: Hospital, min_share: float) -> tuple[DataFrame, int, list[str]]:
+    """Treatments during stays as (admit_id, treated_at, bit), the number of stays, and the names that ``bit`` counts through.
 
-
-def _frequent_steps(db: Hospital, min_share: float) -> tuple[DataFrame, DataFrame, int]:
-    """All stays; names given per stay and time; and the number of stays.
-
-    Names that fewer than ``min_share`` of all stays had are left out, as no frequent pattern holds them.
+    Names with fewer treatments than ``min_share`` of all stays are left out, as no frequent pattern holds them.
     """
     stays = distinct_stays(stay_columns(db.admissions, "discharge_date"))
-    given = db.treatments.select("patient_id", strip_ctl("treatment_name").alias("treatment_name"), "treated_at")
-    held = with_stay(given, stays, "treated_at")
+    total = max(1, stays.count())
+    name = strip_ctl("treatment_name").alias("treatment_name")
+    often = db.treatments.groupBy(name).count().filter(F.col("count") / F.lit(total) >= min_share)
+    names = sorted(r.treatment_name for r in often.collect())
+    bits = db.spark.createDataFrame(list(enumerate(names)), "bit int, treatment_name string")
+    given = db.treatments.select("patient_id", "treated_at", name).join(F.broadcast(bits), "treatment_name").drop("treatment_name")
     checkpoint_root(db.spark)
-    steps = held.filter(F.col("admit_id").isNotNull()).select("admit_id", "treated_at", "treatment_name").distinct().checkpoint()
-    total = stays.count()
-    common = (steps.select("admit_id", "treatment_name").distinct().groupBy("treatment_name").count()
-              .filter(F.col("count") >= F.lit(total * min_share * ROUNDING)))
-    return stays.select("admit_id"), steps.join(common, "treatment_name", "left_semi"), total
+    held = with_stay(given, stays, "treated_at").filter(F.col("admit_id").isNotNull())
+    return held.select("admit_id", "treated_at", "bit"), total, names
 
 
 def _larger_sets(found: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
@@ -78,20 +74,12 @@ def treatments_given_together(db: Hospital, min_share: float = 0.05) -> DataFram
     A stay is kept as one bit per name that is common enough. Sets grow by one name a pass, from sets
     that were frequent themselves; tasks count them in their own stays, and only sets and counts reach the driver.
     """
-    stays = distinct_stays(stay_columns(db.admissions, "discharge_date"))
-    total = max(1, stays.count())
-    name = strip_ctl("treatment_name").alias("treatment_name")
-    often = db.treatments.groupBy(name).count().filter(F.col("count") / F.lit(total) >= min_share)
-    names = sorted(r.treatment_name for r in often.collect())
+    given, total, names = _common_treatments(db, min_share)
     found: dict[tuple[int, ...], int] = {}
     if names:
-        bits = db.spark.createDataFrame(list(enumerate(names)), "bit int, treatment_name string")
-        given = db.treatments.select("patient_id", "treated_at", name).join(F.broadcast(bits), "treatment_name").drop("treatment_name")
         words = [F.bit_or(F.when(F.floor(F.col("bit") / 64) == w, F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit") % 64))
                           .otherwise(F.lit(0).cast("long"))).alias(f"word{w}") for w in range((len(names) + 63) // 64)]
-        checkpoint_root(db.spark)
-        held = (with_stay(given, stays, "treated_at").filter(F.col("admit_id").isNotNull())
-                .groupBy("admit_id").agg(*words).drop("admit_id").checkpoint())
+        held = given.groupBy("admit_id").agg(*words).drop("admit_id").checkpoint()
         sets = [(bit,) for bit in range(len(names))]
         while sets:
             frequent = {items: n for items, n in _count_sets(held, sets).items() if n / total >= min_share}
@@ -108,23 +96,71 @@ def treatments_given_together(db: Hospital, min_share: float = 0.05) -> DataFram
                     (confidence / (F.col("_single") / F.lit(total))).alias("lift")))
 
 
+def _next_moments(moments: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each moment, the first later one of the same stay that is among ``wanted``; else the number of moments."""
+    none = len(end)
+    at = np.full(none + 1, none)
+    at[moments[wanted]] = moments[wanted]
+    later = np.minimum.accumulate(at[::-1])[::-1][1:]
+    return np.where(later < end, later, none)
+
+
+def _count_pathways(care: DataFrame, paths: list[tuple[int, ...]]) -> dict[tuple[int, ...], int]:
+    """How many stays follow each path; ``care`` has a stay's times in order and the bits given at them."""
+    paths = sorted(paths)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(paths), np.int64)
+        for batch in batches:
+            lengths = np.diff(batch["times"].offsets.to_numpy())
+            times, bits = (batch[c].flatten().to_numpy() for c in ("times", "bits"))
+            stay = np.repeat(np.arange(len(lengths)), lengths)
+            new = np.ones(len(stay), np.int64)
+            new[1:] = (np.diff(stay) > 0) | (np.diff(times) > 0)
+            # every stay begins with a moment without treatments, from which all paths start
+            moments = np.cumsum(new) + stay
+            sizes = np.bincount(stay, weights=new, minlength=len(lengths)).astype(np.int64) + 1
+            ends = np.cumsum(sizes)
+            end = np.repeat(ends, sizes)
+            later = {bit: _next_moments(moments, end, bits == bit) for bit in {bit for path in paths for bit in path}}
+            reached, before = [ends - sizes], ()
+            for place, path in enumerate(paths):
+                same = next((i for i, (x, y) in enumerate(zip(path, before)) if x != y), len(before))
+                del reached[same + 1:]
+                for bit in path[same:]:
+                    then = later[bit][reached[-1]]
+                    reached.append(then[then < len(end)])
+                totals[place] += len(reached[-1])
+                before = path
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(paths))), pa.array(totals)], ["place", "n"])
+
+    counted = care.mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n"))
+    return {paths[r.place]: r.n for r in counted.collect()}
+
+
 def treatment_pathways(db: Hospital, min_share: float = 0.1) -> DataFrame:
     """Sequences of two or more treatments that at least ``min_share`` of all stays go through in this order.
 
     Each step is later than the one before, and others may lie between.
     Treatments at the same time have no order. Stays without treatments count among all stays.
+
+    Paths grow by one step a pass, from paths that were frequent themselves. Tasks follow them
+    through their own stays, and only paths and counts reach the driver.
     """
-    stays, steps, total = _frequent_steps(db, min_share)
-    moments = steps.groupBy("admit_id", "treated_at").agg(F.sort_array(F.collect_set("treatment_name")).alias("names"))
-    ordered = F.sort_array(F.collect_list(F.struct("treated_at", "names")))["names"]
-    sequences = stays.join(moments.groupBy("admit_id").agg(ordered.alias("sequence")), "admit_id", "left").select(
-        F.coalesce("sequence", F.array().cast("array<array<string>>")).alias("sequence"))
-    mined = PrefixSpan(minSupport=min_share * ROUNDING, maxPatternLength=(1 << 31) - 1).findFrequentSequentialPatterns(
-        sequences.checkpoint())
-    single = (F.size("sequence") > 1) & F.forall("sequence", lambda names: F.size(names) == 1)
-    share = F.col("freq") / F.lit(total)
-    return mined.filter(single & (share >= min_share)).select(
-        F.flatten("sequence").alias("pathway"), F.col("freq").alias("stays"), share.alias("share"))
+    given, total, names = _common_treatments(db, min_share)
+    steps = F.sort_array(F.collect_set(F.struct(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("treated_at")).alias("time"), "bit")))
+    care = given.groupBy("admit_id").agg(steps.alias("steps")).select(F.col("steps.time").alias("times"), F.col("steps.bit").alias("bits")).checkpoint()
+    found: dict[tuple[int, ...], int] = {}
+    paths = [(bit,) for bit in range(len(names))]
+    while paths:
+        frequent = {path: n for path, n in _count_pathways(care, paths).items() if n / total >= min_share}
+        found |= frequent
+        steps_after = {}
+        for path in frequent:
+            steps_after.setdefault(path[:-1], []).append(path[-1])
+        paths = [(*path, bit) for path in frequent for bit in steps_after.get(path[1:], ())]
+    rows = [([names[bit] for bit in path], n, n / total) for path, n in found.items() if len(path) > 1]
+    return db.spark.createDataFrame(rows, "pathway array<string>, stays bigint, share double")
 
 
 def find_surges(counts: np.ndarray, window: int = 28, slack: float = 0.5, alarm: float = 5.0) -> Iterator[tuple[int, int, int, int]]:
