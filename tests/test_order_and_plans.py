@@ -62,6 +62,12 @@ def test_only_treatments_of_admitted_patients_are_searched_for_copies(spark, dat
     assert "Join LeftSemi" in grouped and "Join LeftOuter" not in plan
 
 
+@pytest.mark.parametrize("name", ["current_treatment_frequency", "treatment_frequency_by_recency"])
+def test_treatments_are_never_sorted_to_find_admitted_patients(spark, data_dir, name):
+    plan = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in next(line for line in plan.splitlines() if "Join LeftSemi" in line)
+
+
 def test_copies_are_found_with_one_sort(spark):
     """Invented rows: a whole repeated row, two ids of one stay, and nulls that are equal."""
     rows = spark.createDataFrame([(1, 5, None), (1, 5, None), (2, 5, None), (3, 5, "x"), (4, None, "x"), (6, None, "x")],

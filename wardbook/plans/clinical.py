@@ -94,10 +94,12 @@ def _current_treatment_counts(db: Hospital) -> DataFrame:
     """Count and latest time per name of the facts of admitted patients, with the name's smallest id in the whole table.
 
     Copies never change a smallest id, so only facts of admitted patients are compared with each other.
+    Every task gets the ids of admitted patients, of whom there are no more than the hospital can hold;
+    otherwise a join could sort all treatments.
     """
     name = strip_ctl("treatment_name")
     codes = db.treatments.groupBy(name.alias("_name")).agg(F.min("treatment_id").alias("treatment_code"))
-    given = db.treatments.join(admitted_patient_ids(db), "patient_id", "left_semi")
+    given = db.treatments.join(F.broadcast(admitted_patient_ids(db)), "patient_id", "left_semi")
     counts = treatment_facts(given).groupBy("treatment_name").agg(
         F.count(F.lit(1)).alias("occurrences"), F.max("treated_at").alias("last_seen"))
     return counts.join(codes, F.col("treatment_name").eqNullSafe(F.col("_name"))).drop("_name")
