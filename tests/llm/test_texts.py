@@ -149,6 +149,15 @@ def test_discounted_shares_and_rests_sum_to_one(spark):
     assert total == {1: pytest.approx(1), 2: pytest.approx(1)}
 
 
+def test_shares_and_rests_move_the_counts_once(spark):
+    counts = spark.range(1_000).selectExpr("id % 50 AS context", "id AS key", "id % 5 + 1 AS n")
+    shares, rests = kneser_ney.discounted(counts)
+    both = shares.select("key", "share").union(rests)
+    assert len(both.collect()) == 1_050
+    plan = both._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("- Exchange hashpartitioning") == 1
+
+
 def test_words_are_restored_as_they_were_dealt():
     random = np.random.default_rng(1)
     for size in (1, 7, 5_000):
